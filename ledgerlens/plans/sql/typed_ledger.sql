@@ -14,7 +14,10 @@ SELECT
   END AS value,
   CASE WHEN regexp_full_match(count_t, '[+-]?(\d+(\.\d*)?|\.\d+)')
        THEN TRY_CAST(regexp_replace(count_t, '^([+-]?)(\d*)(\.\d*)?$', '\10\2') AS BIGINT)
-  END AS txn_count
+  END AS txn_count,
+  txn_date AS raw_txn_date,
+  value AS raw_value,
+  txn_count AS raw_txn_count
 FROM (
   SELECT *,
     CASE WHEN regexp_full_match(date_t, '\d{4}(-\d{1,2}(-\d{1,2})?)?([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,9})?)?)?')
