@@ -66,10 +66,13 @@ def lenient_int(c: Column | str, dtype: str = "bigint") -> Column:
     outside ``dtype`` give NULL.
     """
     t = strip_ws(c)
-    # Keep the sign and the integer digits behind a literal zero, so that
-    # '-.5' reads as '-0' and '12.' as '012'.
-    whole = F.regexp_replace(t, r"^([+-]?)(\d*)(\.\d*)?$", "$10$2")
-    return F.when(t.rlike(INTEGER_TEXT), whole.try_cast(dtype))
+    # The digits before the point, with their sign; '.5' and '-.5' leave
+    # no digits and read as 0.
+    whole = F.substring_index(t, ".", 1)
+    value = F.when(whole.isin("", "+", "-"), F.lit(0).cast(dtype)).otherwise(
+        whole.try_cast(dtype)
+    )
+    return F.when(t.rlike(INTEGER_TEXT), value)
 
 
 def lenient_double(c: Column | str) -> Column:

@@ -15,33 +15,107 @@ from pyspark.sql import functions as F
 from ledgerlens.functions.parsing import lenient_double
 
 
+class ProfilePart:
+    """Aggregates of one profile and how to turn their one-row result into
+    the profile's rows.
+
+    Parts can be combined into a single ``agg`` so several profiles share
+    one read of the table; column names carry the part's prefix.
+    """
+
+    def __init__(self, aggs: list[Column], rows):
+        self.aggs = aggs
+        self.rows = rows
+
+    def on(self, df: DataFrame) -> DataFrame:
+        return self.rows(df.agg(*self.aggs))
+
+
+def shape_part(df: DataFrame, prefix: str = "shape_") -> ProfilePart:
+    n_cols = len(df.columns)
+    return ProfilePart(
+        [F.count(F.lit(1)).alias(f"{prefix}rows")],
+        lambda stats: stats.select(
+            F.col(f"{prefix}rows").alias("row_count"),
+            F.lit(n_cols).cast("int").alias("column_count"),
+        ),
+    )
+
+
+def schema_part(df: DataFrame, prefix: str = "schema_") -> ProfilePart:
+    fields = df.schema.fields
+    aggs = [F.count(F.col(f"`{f.name}`")).alias(f"{prefix}{i}") for i, f in enumerate(fields)]
+
+    def rows(stats: DataFrame) -> DataFrame:
+        structs = F.array(
+            *[
+                F.struct(
+                    F.lit(i + 1).cast("int").alias("position"),
+                    F.lit(f.name).alias("column_name"),
+                    F.lit(f.dataType.simpleString()).alias("data_type"),
+                    F.lit(bool(f.nullable)).alias("nullable"),
+                    F.col(f"{prefix}{i}").alias("non_null"),
+                )
+                for i, f in enumerate(fields)
+            ]
+        )
+        return stats.select(F.inline(structs))
+
+    return ProfilePart(aggs, rows)
+
+
+def _describe_part(cols: Sequence[str], prefix: str, value, as_text: bool) -> ProfilePart:
+    aggs: list[Column] = []
+    for i, c in enumerate(cols):
+        num = value(c)
+        aggs += [
+            F.count(F.col(c)).alias(f"{prefix}n{i}"),
+            F.avg(num).alias(f"{prefix}m{i}"),
+            F.stddev_samp(num).alias(f"{prefix}s{i}"),
+            F.min(F.col(c)).alias(f"{prefix}lo{i}"),
+            F.max(F.col(c)).alias(f"{prefix}hi{i}"),
+        ]
+
+    def bound(name: str) -> Column:
+        return F.col(name).cast("string") if as_text else F.col(name)
+
+    def rows(stats: DataFrame) -> DataFrame:
+        structs = F.array(
+            *[
+                F.struct(
+                    F.lit(c).alias("column_name"),
+                    F.col(f"{prefix}n{i}").alias("count"),
+                    F.col(f"{prefix}m{i}").alias("mean"),
+                    F.col(f"{prefix}s{i}").alias("stddev"),
+                    bound(f"{prefix}lo{i}").alias("min"),
+                    bound(f"{prefix}hi{i}").alias("max"),
+                )
+                for i, c in enumerate(cols)
+            ]
+        )
+        return stats.select(F.inline(structs))
+
+    return ProfilePart(aggs, rows)
+
+
+def describe_text_part(cols: Sequence[str], prefix: str = "text_") -> ProfilePart:
+    return _describe_part(cols, prefix, lenient_double, as_text=True)
+
+
+def describe_part(cols: Sequence[str], prefix: str = "num_") -> ProfilePart:
+    return _describe_part(cols, prefix, F.col, as_text=False)
+
+
 def table_shape(df: DataFrame) -> DataFrame:
     """One row: the number of rows (NULLs and repeats included) and of
     columns."""
-    return df.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.lit(len(df.columns)).cast("int").alias("column_count"),
-    )
+    return shape_part(df).on(df)
 
 
 def schema_profile(df: DataFrame) -> DataFrame:
     """One row per column: 1-based position, name, Spark's simple type name,
     declared nullability and the number of non-NULL values."""
-    fields = df.schema.fields
-    counts = df.agg(*[F.count(F.col(f"`{f.name}`")).alias(f"c{i}") for i, f in enumerate(fields)])
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(i + 1).cast("int").alias("position"),
-                F.lit(f.name).alias("column_name"),
-                F.lit(f.dataType.simpleString()).alias("data_type"),
-                F.lit(bool(f.nullable)).alias("nullable"),
-                F.col(f"c{i}").alias("non_null"),
-            )
-            for i, f in enumerate(fields)
-        ]
-    )
-    return counts.select(F.inline(rows))
+    return schema_part(df).on(df)
 
 
 def describe_text_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -52,60 +126,13 @@ def describe_text_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     ``min`` and ``max`` compare the texts themselves in code point order,
     so ``'10'`` sorts before ``'9'``.
     """
-    aggs: list[Column] = []
-    for i, c in enumerate(cols):
-        num = lenient_double(c)
-        aggs += [
-            F.count(F.col(c)).alias(f"n{i}"),
-            F.avg(num).alias(f"m{i}"),
-            F.stddev_samp(num).alias(f"s{i}"),
-            F.min(F.col(c)).alias(f"lo{i}"),
-            F.max(F.col(c)).alias(f"hi{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("stddev"),
-                F.col(f"lo{i}").cast("string").alias("min"),
-                F.col(f"hi{i}").cast("string").alias("max"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return stats.select(F.inline(rows))
+    return describe_text_part(cols).on(df)
 
 
 def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of numeric
     columns, one row per column; min and max keep the column's type."""
-    aggs: list[Column] = []
-    for i, c in enumerate(cols):
-        aggs += [
-            F.count(F.col(c)).alias(f"n{i}"),
-            F.avg(F.col(c)).alias(f"m{i}"),
-            F.stddev_samp(F.col(c)).alias(f"s{i}"),
-            F.min(F.col(c)).alias(f"lo{i}"),
-            F.max(F.col(c)).alias(f"hi{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.col(f"n{i}").alias("count"),
-                F.col(f"m{i}").alias("mean"),
-                F.col(f"s{i}").alias("stddev"),
-                F.col(f"lo{i}").alias("min"),
-                F.col(f"hi{i}").alias("max"),
-            )
-            for i, c in enumerate(cols)
-        ]
-    )
-    return stats.select(F.inline(rows))
+    return describe_part(cols).on(df)
 
 
 def pearson(x: Column, y: Column) -> Column:
@@ -121,6 +148,29 @@ def pearson(x: Column, y: Column) -> Column:
     return F.try_divide(sxy, F.sqrt(sxx * syy))
 
 
+def correlation_part(x: Column, y: Column, nulls: str = "zero", prefix: str = "corr_") -> ProfilePart:
+    """Pearson correlation of two columns as a profile part; see
+    :func:`correlation`."""
+    if nulls == "zero":
+        xs = F.coalesce(x, F.lit(0)).cast("double")
+        ys = F.coalesce(y, F.lit(0)).cast("double")
+        aggs = [F.count(F.lit(1)).alias(f"{prefix}n"), pearson(xs, ys).alias(f"{prefix}r")]
+        label = "rows"
+    elif nulls == "skip":
+        xs, ys = x.cast("double"), y.cast("double")
+        both = xs.isNotNull() & ys.isNotNull()
+        aggs = [F.count_if(both).alias(f"{prefix}n"), pearson(xs, ys).alias(f"{prefix}r")]
+        label = "pairs"
+    else:
+        raise ValueError(f"nulls must be 'zero' or 'skip', not {nulls!r}")
+    return ProfilePart(
+        aggs,
+        lambda stats: stats.select(
+            F.col(f"{prefix}n").alias(label), F.col(f"{prefix}r").alias("correlation")
+        ),
+    )
+
+
 def correlation(df: DataFrame, x: str, y: str, nulls: str = "zero") -> DataFrame:
     """Pearson correlation of two columns as one row.
 
@@ -129,17 +179,7 @@ def correlation(df: DataFrame, x: str, y: str, nulls: str = "zero") -> DataFrame
     rows where both are present count; the result has ``pairs`` and
     ``correlation``.
     """
-    if nulls == "zero":
-        xs = F.coalesce(F.col(x), F.lit(0)).cast("double")
-        ys = F.coalesce(F.col(y), F.lit(0)).cast("double")
-        return df.agg(F.count(F.lit(1)).alias("rows"), pearson(xs, ys).alias("correlation"))
-    if nulls == "skip":
-        xs, ys = F.col(x).cast("double"), F.col(y).cast("double")
-        both = xs.isNotNull() & ys.isNotNull()
-        return df.agg(
-            F.count_if(both).alias("pairs"), pearson(xs, ys).alias("correlation")
-        )
-    raise ValueError(f"nulls must be 'zero' or 'skip', not {nulls!r}")
+    return correlation_part(F.col(x), F.col(y), nulls).on(df)
 
 
 def correlation_by(df: DataFrame, by: str, x: str, y: str) -> DataFrame:

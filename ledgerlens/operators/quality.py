@@ -180,7 +180,8 @@ def resent_files(rows: DataFrame) -> DataFrame:
         "_n",
     )
     mine = content.join(cand.select("src_file", "first_file"), "src_file")
-    theirs = content.select(
+    first_files = cand.select(F.col("first_file").alias("src_file")).distinct()
+    theirs = content.join(first_files, "src_file", "left_semi").select(
         F.col("src_file").alias("_of"), *[F.col(c).alias(f"_t_{c}") for c in _CONTENT]
     )
     cond = [mine["first_file"] == theirs["_of"]] + [

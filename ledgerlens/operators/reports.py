@@ -279,3 +279,70 @@ def report_totals_reconciliation(typed: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# --- The seven reports from one shared aggregate ---------------------------
+
+GRAIN = ["txn_date", "domain", "location"]
+
+
+def grain_totals(typed: DataFrame) -> DataFrame:
+    """Sums and counts per (date, category, city), the finest grain any of
+    the seven reports groups by.
+
+    Every report's sums, counts and per-line means can be rebuilt exactly
+    from these partial sums, so a run that publishes all seven reports
+    reads the ledger once and then works on this much smaller table.
+    """
+    return typed.groupBy(*GRAIN).agg(
+        F.sum("value").alias("sum_value"),
+        F.count("value").alias("n_value"),
+        F.sum("txn_count").alias("sum_count"),
+        F.count("txn_count").alias("n_count"),
+    )
+
+
+def _mean(total: str, n: str) -> Column:
+    return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
+
+
+# Published order of each of the seven reports.
+REPORT_ORDER = {
+    "location_totals": [_desc("total_value"), _asc("location")],
+    "location_domain_totals": [_desc("location"), _desc("total_value"), _asc("domain")],
+    "domain_totals": [_desc("total_value"), _asc("domain")],
+    "daily_domain_avg_value": [_asc("txn_date"), _asc("domain")],
+    "location_avg_value": [_asc("location")],
+    "domain_priority": [_desc("total_transactions"), _asc("domain")],
+    "location_avg_count": [_asc("location")],
+}
+
+
+def reports_from_grain(grain: DataFrame, sort: bool = True) -> dict[str, DataFrame]:
+    """The seven published reports, with their names and columns, computed
+    from :func:`grain_totals`; in their published order unless ``sort`` is
+    false."""
+    def sums(keys: list[str], *aggs: Column) -> DataFrame:
+        return grain.groupBy(*keys).agg(*aggs)
+
+    total_txn = F.sum("sum_count").alias("total_transactions")
+    total_value = F.sum("sum_value").alias("total_value")
+    bundles = F.sum("n_count").cast("bigint").alias("number_of_transactions")
+    out = {
+        "location_totals": sums(["location"], total_txn, total_value, bundles),
+        "location_domain_totals": sums(["location", "domain"], total_value),
+        "domain_totals": sums(["domain"], total_value, bundles),
+        "daily_domain_avg_value": sums(
+            ["txn_date", "domain"], _mean("sum_value", "n_value").alias("avg_transaction_value")
+        ),
+        "location_avg_value": sums(
+            ["location"], _mean("sum_value", "n_value").alias("avg_transaction_value")
+        ),
+        "domain_priority": sums(["domain"], total_txn, total_value),
+        "location_avg_count": sums(
+            ["location"], _mean("sum_count", "n_count").alias("avg_transaction_count")
+        ),
+    }
+    if sort:
+        out = {name: df.orderBy(*REPORT_ORDER[name]) for name, df in out.items()}
+    return out
