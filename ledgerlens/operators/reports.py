@@ -306,18 +306,24 @@ def _mean(total: str, n: str) -> Column:
     return F.try_divide(F.sum(total).cast("double"), F.sum(n).cast("double"))
 
 
-# Published order of each of the seven reports.
+# Published order of each of the seven reports: (column, direction), NULLs
+# first when ascending and last when descending.
 REPORT_ORDER = {
-    "location_totals": [_desc("total_value"), _asc("location")],
-    "location_domain_totals": [_desc("location"), _desc("total_value"), _asc("domain")],
-    "domain_totals": [_desc("total_value"), _asc("domain")],
-    "daily_domain_avg_value": [_asc("txn_date"), _asc("domain")],
-    "location_avg_value": [_asc("location")],
-    "domain_priority": [_desc("total_transactions"), _asc("domain")],
-    "location_avg_count": [_asc("location")],
+    "location_totals": [("total_value", "desc"), ("location", "asc")],
+    "location_domain_totals": [("location", "desc"), ("total_value", "desc"), ("domain", "asc")],
+    "domain_totals": [("total_value", "desc"), ("domain", "asc")],
+    "daily_domain_avg_value": [("txn_date", "asc"), ("domain", "asc")],
+    "location_avg_value": [("location", "asc")],
+    "domain_priority": [("total_transactions", "desc"), ("domain", "asc")],
+    "location_avg_count": [("location", "asc")],
 }
 
 
+def report_order(name: str) -> list[Column]:
+    """Sort keys of a published report."""
+    return [_asc(c) if d == "asc" else _desc(c) for c, d in REPORT_ORDER[name]]
+
+
 def reports_from_grain(grain: DataFrame, sort: bool = True) -> dict[str, DataFrame]:
     """The seven published reports, with their names and columns, computed
     from :func:`grain_totals`; in their published order unless ``sort`` is
@@ -344,5 +350,5 @@ def reports_from_grain(grain: DataFrame, sort: bool = True) -> dict[str, DataFra
         ),
     }
     if sort:
-        out = {name: df.orderBy(*REPORT_ORDER[name]) for name, df in out.items()}
+        out = {name: df.orderBy(*report_order(name)) for name, df in out.items()}
     return out

@@ -35,7 +35,7 @@ REPORTS = [
 
 def publish_insights(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Compute the profile, the correlation and the seven reports of the
-    ledger in ``data_dir`` and write each as a Parquet table under
+    ledger in ``data_dir`` and write each as a new Parquet table under
     ``out_dir``; return the table paths by name."""
     raw = ledger_rows(spark, data_dir)
     parts = {
@@ -47,23 +47,23 @@ def publish_insights(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
         ),
     }
     stats_path = os.path.join(out_dir, "_profile_stats")
-    raw.agg(*[a for p in parts.values() for a in p.aggs]).write.mode("overwrite").parquet(
+    raw.agg(*[a for p in parts.values() for a in p.aggs]).write.parquet(
         stats_path
     )
     stats = spark.read.parquet(stats_path)
     paths: dict[str, str] = {}
     for name, part in parts.items():
         paths[name] = os.path.join(out_dir, name)
-        part.rows(stats).coalesce(1).write.mode("overwrite").parquet(paths[name])
+        part.rows(stats).coalesce(1).write.parquet(paths[name])
 
     grain_path = os.path.join(out_dir, "_grain")
-    R.grain_totals(type_ledger(raw)).write.mode("overwrite").parquet(grain_path)
+    R.grain_totals(type_ledger(raw)).write.parquet(grain_path)
     grain = spark.read.parquet(grain_path)
     # Parquet keeps no row order, so reports are stored unsorted and sorted
-    # by their readers (see REPORT_ORDER).
+    # by their readers (see report_order).
     for name, report in R.reports_from_grain(grain, sort=False).items():
         paths[name] = os.path.join(out_dir, name)
-        report.write.mode("overwrite").parquet(paths[name])
+        report.write.parquet(paths[name])
     return paths
 
 
@@ -72,4 +72,4 @@ def ledger_insights_run(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint folder and return the domain priority list it published."""
     paths = publish_insights(spark, data_dir, scratch_path(spark, "insights"))
     priority = spark.read.parquet(paths["domain_priority"])
-    return priority.orderBy(*R.REPORT_ORDER["domain_priority"])
+    return priority.orderBy(*R.report_order("domain_priority"))

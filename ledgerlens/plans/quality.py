@@ -20,24 +20,20 @@ def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_ledger_split(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Judge every line once and write the quarantine and the clean ledger.
 
-    Returns the paths of the two tables.  The judged lines are written once,
-    partitioned by outcome; the quarantine is then deduplicated from the
-    bad partition only.
+    Returns the paths of the two tables, which must not exist yet.  The
+    judged lines are written once, partitioned by outcome; the quarantine is
+    then deduplicated from the bad partition only.
     """
     judged = Q.judge_lines(ledger_rows(spark, data_dir), domain_codes(spark, data_dir))
     lines_path = f"{out_dir}/judged_lines"
     judged.withColumn(
         "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    ).write.mode("overwrite").partitionBy("outcome").parquet(lines_path)
+    ).write.partitionBy("outcome").parquet(lines_path)
     stored = spark.read.parquet(lines_path)
     quarantine_path = f"{out_dir}/quarantine"
     clean_path = f"{out_dir}/clean_ledger"
-    Q.quarantine(stored.where(F.col("outcome") == "quarantine")).write.mode(
-        "overwrite"
-    ).parquet(quarantine_path)
-    Q.clean_lines(stored.where(F.col("outcome") == "clean")).write.mode("overwrite").parquet(
-        clean_path
-    )
+    Q.quarantine(stored.where(F.col("outcome") == "quarantine")).write.parquet(quarantine_path)
+    Q.clean_lines(stored.where(F.col("outcome") == "clean")).write.parquet(clean_path)
     return {"quarantine": quarantine_path, "clean_ledger": clean_path}
 
 
