@@ -30,39 +30,48 @@ def directory_forms(directory: DataFrame) -> DataFrame:
     )
 
 
-def city_of_text(texts: DataFrame, directory: DataFrame) -> DataFrame:
-    """The directory city named by each distinct non-NULL ``location`` of
-    ``texts``: one row per text with ``city_id`` and ``city``.
+def attach_city(rows: DataFrame, directory: DataFrame) -> DataFrame:
+    """``rows`` with the directory ``city_id`` and ``city`` that each row's
+    ``location`` text names.
 
     A text names a city when its matching form (NFC, trimmed, lower case)
     equals the form of the city's name or of one of its aliases.  When no
-    city or several cities match, ``city_id`` and ``city`` are NULL.
+    city or several cities match, or the text is NULL, ``city_id`` and
+    ``city`` are NULL.  ``rows`` must hold no two equal rows (it is meant
+    for aggregated rows, one per text or per text and key); the directory
+    side is small and is joined once per row.
     """
-    distinct = texts.where(F.col("location").isNotNull()).select("location").distinct()
-    formed = distinct.withColumn("_form", matching_form(F.col("location")))
+    cols = rows.columns
+    formed = rows.withColumn("_form", matching_form(F.col("location")))
     matched = formed.join(directory_forms(directory), "_form", "left")
-    per = matched.groupBy("location").agg(
+    per = matched.groupBy(*cols).agg(
         F.count_distinct("city_id").alias("_k"),
         F.min(F.struct("city_id", "city")).alias("_c"),
     )
     single = F.col("_k") == 1
     return per.select(
-        "location",
+        *cols,
         F.when(single, F.col("_c.city_id")).alias("city_id"),
         F.when(single, F.col("_c.city")).alias("city"),
     )
 
 
+def city_of_text(texts: DataFrame, directory: DataFrame) -> DataFrame:
+    """One row per distinct non-NULL ``location`` of ``texts`` with the
+    city it names (see :func:`attach_city`)."""
+    distinct = texts.where(F.col("location").isNotNull()).select("location").distinct()
+    return attach_city(distinct, directory)
+
+
 def location_label_map(raw: DataFrame, directory: DataFrame) -> DataFrame:
     """One row per distinct non-NULL location text: the directory city it
-    names (see :func:`city_of_text`) and how many lines carry it."""
+    names (see :func:`attach_city`) and how many lines carry it."""
     texts = (
         raw.where(F.col("location").isNotNull())
         .groupBy("location")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
-    cities = city_of_text(texts, directory)
-    return texts.join(cities, "location").select("location", "city_id", "city", "lines")
+    return attach_city(texts, directory).select("location", "city_id", "city", "lines")
 
 
 def domain_label_variants(raw: DataFrame, codes: DataFrame) -> DataFrame:
@@ -89,9 +98,7 @@ def _line_totals(typed: DataFrame, keys: list[str]) -> DataFrame:
 def clean_location_totals(typed: DataFrame, directory: DataFrame) -> DataFrame:
     """Totals per directory city; lines whose city text is NULL or names no
     single city form one NULL group."""
-    per_text = _line_totals(typed, ["location"])
-    cities = city_of_text(per_text, directory)
-    joined = per_text.join(cities, "location", "left")
+    joined = attach_city(_line_totals(typed, ["location"]), directory)
     return joined.groupBy("city_id", "city").agg(
         F.sum("total_transactions").alias("total_transactions"),
         F.sum("total_value").alias("total_value"),
@@ -103,11 +110,9 @@ def clean_location_totals(typed: DataFrame, directory: DataFrame) -> DataFrame:
 def state_domain_totals(typed: DataFrame, directory: DataFrame) -> DataFrame:
     """Totals per state and cleaned category code; lines of no single
     directory city, or of a city without a state, have a NULL state."""
-    per_pair = _line_totals(typed, ["location", "domain"])
-    states = city_of_text(per_pair, directory).select("location", "city_id").join(
-        directory.select("city_id", "state"), "city_id"
-    )
-    joined = per_pair.join(states, "location", "left").withColumn(
+    per_pair = attach_city(_line_totals(typed, ["location", "domain"]), directory)
+    states = directory.select("city_id", "state")
+    joined = per_pair.join(states, "city_id", "left").withColumn(
         "clean_domain", clean_label(F.col("domain"))
     )
     return joined.groupBy("state", "clean_domain").agg(

@@ -144,20 +144,21 @@ def resent_files(rows: DataFrame) -> DataFrame:
     """Files whose distinct lines repeat an earlier-landed file exactly.
 
     A file's content is the set of its distinct (line_no, raw texts) rows.
-    Files are grouped by a fingerprint made of the number of distinct rows
-    and two sums of independent 64-bit row hashes; the first file of a
-    group is the earliest landed (then the smaller name).  Each later file
-    is confirmed against the first one by a null-safe join of their rows,
-    so a fingerprint collision cannot report a false copy.
+    Each row is reduced to two independent 64-bit hashes before anything
+    moves, and files are grouped by a fingerprint made of the number of
+    distinct rows and the two hash sums; the first file of a group is the
+    earliest landed (then the smaller name).  Each later file is then
+    confirmed against its first file by a null-safe join of the actual rows
+    of those two files only, so a fingerprint collision cannot report a
+    false copy and no group is expanded into pairs.
     """
-    content = rows.select("src_file", "landed_at", *_CONTENT).distinct()
-    hashed = content.select(
+    hashed = rows.select(
         "src_file",
         "landed_at",
         "line_no",
         _line_hash([F.lit("a")]).alias("_h1"),
         _line_hash([F.lit("b")]).alias("_h2"),
-    )
+    ).distinct()
     files = hashed.groupBy("src_file").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("_n"),
@@ -179,9 +180,10 @@ def resent_files(rows: DataFrame) -> DataFrame:
         "lines",
         "_n",
     )
-    mine = content.join(cand.select("src_file", "first_file"), "src_file")
+    content = rows.select("src_file", *_CONTENT)
+    mine = content.join(cand.select("src_file", "first_file"), "src_file").distinct()
     first_files = cand.select(F.col("first_file").alias("src_file")).distinct()
-    theirs = content.join(first_files, "src_file", "left_semi").select(
+    theirs = content.join(first_files, "src_file", "left_semi").distinct().select(
         F.col("src_file").alias("_of"), *[F.col(c).alias(f"_t_{c}") for c in _CONTENT]
     )
     cond = [mine["first_file"] == theirs["_of"]] + [
