@@ -13,6 +13,8 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import join_summary, sized_side
+
 # Quartile positions of a box plot.
 QUARTILES = [0.25, 0.5, 0.75]
 
@@ -88,14 +90,14 @@ def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
 def box_outliers(df: DataFrame, by: str, col: str, keep: list[str]) -> DataFrame:
     """The rows whose value lies strictly outside their group's fences.
 
-    The fence table has one row per group; Spark broadcasts it when it is
-    small at run time and otherwise joins by group, splitting a hot group
-    across tasks.
+    The fence table has one row per group; it is broadcast when its row
+    count is under the limit of :func:`ledgerlens.session.join_summary`,
+    so the rows are filtered where they are read.
     """
     fences = box_fences(df, by, col).select(by, "lower_fence", "upper_fence")
     kept = df.where(F.col(by).isNotNull() & F.col(col).isNotNull())
     v = F.col(col)
-    out = kept.join(fences, by).where(
+    out = join_summary(kept, fences, [by]).where(
         (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
     )
     return out.select(*keep, by, col, "lower_fence", "upper_fence")
@@ -138,6 +140,7 @@ def violin_density(
             "_hi": F.col("_max") + F.lit(cut) * F.col("_h"),
         }
     ).withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(grid - 1)))
+    stats = sized_side(stats)
 
     hist = kept.groupBy(by, "_x").agg(F.count(F.lit(1)).alias("_w"))
     reach = F.lit(KERNEL_REACH) * F.col("_h")
