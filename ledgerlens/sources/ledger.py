@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlens.session import join_summary
+
 LEDGER_ROWS = "ledger_rows"
 LEDGER_UPLOADS = "ledger_uploads"
 CITY_DIRECTORY = "city_directory"
@@ -88,3 +90,64 @@ def csv_scan(spark: SparkSession, path: str) -> DataFrame:
     src_file = F.element_at(F.split(F.input_file_name(), "/"), -1)
     out = raw.select(src_file.alias("src_file"), *cols, *missing)
     return out.select("src_file", *RAW_TEXT_COLUMNS)
+
+
+def read_uploads(
+    spark: SparkSession, path: str, width: int = 5, null_value: str | None = None
+) -> DataFrame:
+    """Read uploaded CSV files whose headers differ from file to file.
+
+    Spark's CSV reader takes the first file's header for all files, so a
+    file that orders its columns differently would be read into the wrong
+    columns.  Here every line is read by position, each file's header line
+    is recognized by its names, and the file's data lines are bound to the
+    columns its own header names (``Date``, ``Domain``, ``Location``,
+    ``Value``, ``Transaction_count`` or ``Txn_Count``, any order and case).
+    A column a header lacks, or names in a way not listed, is NULL.
+
+    Texts are kept exactly: surrounding spaces stay.  An empty field is
+    NULL unless ``null_value`` names the text that marks NULL, in which
+    case empty fields are empty texts.  ``src_file`` is
+    the upload's name: the ``src_file=<name>`` folder the file sits in, or
+    else the file's own name.
+    """
+    positions = [f"_c{i}" for i in range(width)]
+    reader = spark.read
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    raw = (
+        reader.option("header", False)
+        .option("recursiveFileLookup", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("escape", '"')
+        .schema(", ".join(f"{c} string" for c in positions))
+        .csv(path)
+        .withColumn("_path", F.input_file_name())
+    )
+    names = HEADER_NAMES
+    known = F.array(*[F.lit(n) for n in names])
+
+    def name_of(c: str):
+        return F.lower(F.trim(F.col(c)))
+
+    is_header = F.lit(True)
+    for c in positions:
+        is_header = is_header & F.coalesce(F.array_contains(known, name_of(c)), F.lit(False))
+    headers = raw.where(is_header).select(
+        "_path", *[name_of(c).alias(f"_h{i}") for i, c in enumerate(positions)]
+    )
+    data = raw.where(~is_header)
+    bound = join_summary(data, headers, ["_path"])
+    cols = []
+    for target in RAW_TEXT_COLUMNS:
+        sources = [n for n, t in names.items() if t == target]
+        picks = [
+            F.when(F.col(f"_h{i}").isin(sources), F.col(c)) for i, c in enumerate(positions)
+        ]
+        cols.append(F.coalesce(*picks).alias(target))
+    folder = F.regexp_extract(F.col("_path"), r"/src_file=([^/]+)/[^/]*$", 1)
+    src_file = F.when(folder != "", F.url_decode(folder)).otherwise(
+        F.element_at(F.split(F.col("_path"), "/"), -1)
+    )
+    return bound.select(src_file.alias("src_file"), *cols)

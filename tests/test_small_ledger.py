@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports as R
 from ledgerlens.operators.typing import type_ledger
-from ledgerlens.sources.ledger import csv_scan
+from ledgerlens.sources.ledger import csv_scan, read_uploads
 
 SMALL_LEDGER = """Date,Domain,Location,Value,Transaction_count
 2022-01-01,RETAIL,North,100,10
@@ -124,3 +124,20 @@ def test_reading_the_folder_twice_counts_twice(spark, tmp_path):
     assert raw.count() == 14
     assert sorted(r[0] for r in raw.select("src_file").distinct().collect()) == ["a.csv", "b.csv"]
     assert os.path.exists(tmp_path / "a.csv")
+
+
+def test_read_uploads_binds_each_file_by_its_own_header(spark, tmp_path):
+    # Two made-up uploads with different column orders and header spellings.
+    (tmp_path / "src_file=first.csv").mkdir()
+    (tmp_path / "src_file=first.csv" / "part-0.csv").write_text(
+        "Date,Domain,Location,Value,Transaction_count\n2022-01-01,FUEL, North ,10,5\n2022-01-02,,South,\"\",7\n"
+    )
+    (tmp_path / "second.csv").write_text(
+        "location,VALUE,date,txn_count,domain\nEast,99.5,2022-01-03,n/a,DINING\n"
+    )
+    got = sorted(tuple(r) for r in read_uploads(spark, str(tmp_path)).collect())
+    assert got == [
+        ("first.csv", "2022-01-01", "FUEL", " North ", "10", "5"),
+        ("first.csv", "2022-01-02", None, "South", None, "7"),
+        ("second.csv", "2022-01-03", "DINING", "East", "99.5", "n/a"),
+    ]
