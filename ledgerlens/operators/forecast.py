@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+
 SERIES = ["city_id", "city", "clean_domain"]
 
 
@@ -46,11 +47,11 @@ def fit_and_forecast(
     lines.  Series shorter than ``min_trend_days`` get a flat level (their
     mean) instead of a trend, so a few early points are not extrapolated.
     """
-    last = daily.agg(F.max("txn_date").alias("_last"))
-    cutoff = F.date_sub(F.col("_last"), settle_days)
-    dated = daily.crossJoin(F.broadcast(last))
+    last = daily.agg(F.max("txn_date")).scalar()
+    cutoff = F.date_sub(last, settle_days)
     spans = (
-        dated.where(F.col("txn_date") <= cutoff)
+        daily.withColumn("_last", last)
+        .where(F.col("txn_date") <= cutoff)
         .groupBy(*SERIES)
         .agg(F.min("txn_date").alias("_first"), F.first("_last").alias("_last"))
     )

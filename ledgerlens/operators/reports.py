@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+
 def _asc(c: str) -> Column:
     return F.col(c).asc_nulls_first()
 
@@ -164,21 +165,18 @@ def domain_avg_ticket(typed: DataFrame) -> DataFrame:
 def location_volume_share(typed: DataFrame) -> DataFrame:
     """Each city's share of all transactions in the ledger.
 
-    The grand total is an aggregate over the per-city totals, which Spark
-    joins back as a one-row side, so no window runs over all rows.
+    The grand total is a scalar subquery over the per-city totals: Spark
+    computes it once and inlines the value, so no window or join runs over
+    all rows.
     """
     per = typed.groupBy("location").agg(F.sum("txn_count").alias("total_transactions"))
-    grand = per.agg(F.sum("total_transactions").alias("_all"))
-    return (
-        per.crossJoin(F.broadcast(grand))
-        .select(
-            "location",
-            "total_transactions",
-            F.try_divide(
-                F.col("total_transactions").cast("double"),
-                F.col("_all").cast("double"),
-            ).alias("share"),
-        )
+    grand = per.agg(F.sum("total_transactions")).scalar()
+    return per.select(
+        "location",
+        "total_transactions",
+        F.try_divide(F.col("total_transactions").cast("double"), grand.cast("double")).alias(
+            "share"
+        ),
     )
 
 

@@ -1,8 +1,8 @@
 """Tables behind the project's charts: series, matrices and scaled sizes.
 
-Whole-report scalars (a maximum, a minimum) are computed as one-row
-aggregates and joined back as a broadcast side of exactly one row, so no
-window runs over all rows.
+Whole-report scalars (a maximum, a minimum) are scalar subqueries: Spark
+computes each once and inlines the value, so no window or join runs over
+all rows.
 """
 
 from __future__ import annotations
@@ -59,11 +59,9 @@ def grouped_matrix(
 def scale_to_max(df: DataFrame, col: str, out: str, scale: float = 1000.0) -> DataFrame:
     """Append ``col / max(col) * scale``; NULL when the value is NULL or the
     maximum is NULL or 0."""
-    top = df.agg(F.max(col).alias("_max"))
-    scaled = F.try_divide(F.col(col).cast("double"), F.col("_max").cast("double")) * F.lit(
-        float(scale)
-    )
-    return df.crossJoin(F.broadcast(top)).select(*df.columns, scaled.alias(out))
+    top = df.agg(F.max(col)).scalar()
+    scaled = F.try_divide(F.col(col).cast("double"), top.cast("double")) * F.lit(float(scale))
+    return df.select(*df.columns, scaled.alias(out))
 
 
 def bubble_sizes(
@@ -72,12 +70,12 @@ def bubble_sizes(
     """Map ``col`` linearly onto ``sizes``; the lower size when all values
     are equal, NULL when the value is NULL."""
     small, large = float(sizes[0]), float(sizes[1])
-    span = df.agg(F.min(col).alias("_lo"), F.max(col).alias("_hi"))
-    v, lo, hi = F.col(col), F.col("_lo"), F.col("_hi")
+    v = F.col(col)
+    lo, hi = df.agg(F.min(col)).scalar(), df.agg(F.max(col)).scalar()
     mapped = F.when(v.isNull(), F.lit(None).cast("double")).when(
         hi == lo, F.lit(small)
     ).otherwise(F.lit(small) + F.lit(large - small) * (v - lo) / (hi - lo))
-    return df.crossJoin(F.broadcast(span)).select(*df.columns, mapped.alias(out))
+    return df.select(*df.columns, mapped.alias(out))
 
 
 def dual_measure_series(

@@ -81,3 +81,4 @@ def join_summary(
     """Join fact rows with a per-group summary table (one row per group, so
     usually small); when it is broadcast the fact rows are not shuffled."""
     return facts.join(sized_side(summary, max_rows), on, how)
+
