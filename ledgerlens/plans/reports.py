@@ -180,3 +180,20 @@ def ledger_preview_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1000 typed lines by file name and line number: a small,
     repeatable sample for local inspection."""
     return O.bounded_subset(typed_ledger(spark, data_dir), 1000, ["src_file", "line_no"])
+
+
+def write_typed_ledger(
+    spark: SparkSession, data_dir: str, path: str, tasks_per_month: int = 16
+) -> DataFrame:
+    """Write the typed ledger as a Parquet table partitioned by business
+    year and month, and return the table as read back.
+
+    Each month is spread over ``tasks_per_month`` writer tasks by a hash of
+    the line's file and number, so a busy month is not written by one task
+    and a quiet one does not leave many small files.  ``path`` must not
+    exist yet.
+    """
+    typed = typed_ledger(spark, data_dir)
+    spread = F.pmod(F.xxhash64("src_file", "line_no"), F.lit(tasks_per_month))
+    typed.repartition("year", "month", spread).write.partitionBy("year", "month").parquet(path)
+    return spark.read.parquet(path).select(*typed.columns)

@@ -41,3 +41,12 @@ def test_report_plans_have_no_python_and_one_scan(spark, small_dir, name):
 def test_scan_reads_only_needed_columns(spark, small_dir):
     plan = R.domain_priority(typed_ledger(spark, small_dir))._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<domain:string,value:string,txn_count:string>" in plan
+
+
+def test_written_typed_ledger_round_trips(spark, small_dir, scratch_dir):
+    path = os.path.join(scratch_dir, "typed")
+    back = jobs.write_typed_ledger(spark, small_dir, path, tasks_per_month=4)
+    want = [tuple(r) for r in typed_ledger(spark, small_dir).collect()]
+    got = [tuple(r) for r in back.collect()]
+    assert rows_match(got, want) is None
+    assert any(name.startswith("year=") for name in os.listdir(path))
