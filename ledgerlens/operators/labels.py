@@ -137,3 +137,23 @@ def clean_domain_priority(typed: DataFrame, codes: DataFrame) -> DataFrame:
         "total_transactions",
         "total_value",
     ).orderBy(F.col("total_transactions").desc_nulls_last(), F.col("clean_domain").asc_nulls_first())
+
+
+def clean_daily_totals(typed: DataFrame, codes: DataFrame) -> DataFrame:
+    """Per business day and cleaned category code: total value, total
+    transactions and lines, with whether the code is known."""
+    per = typed.groupBy("txn_date", clean_label(F.col("domain")).alias("clean_domain")).agg(
+        F.sum("value").alias("total_value"),
+        F.sum("txn_count").alias("total_transactions"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    known = codes.select(F.col("domain").alias("_code")).distinct()
+    joined = per.join(known, per["clean_domain"] == known["_code"], "left")
+    return joined.select(
+        "txn_date",
+        "clean_domain",
+        F.col("_code").isNotNull().alias("known"),
+        "total_value",
+        "total_transactions",
+        "lines",
+    )

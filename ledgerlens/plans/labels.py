@@ -28,3 +28,9 @@ def state_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_domain_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.clean_domain_priority(typed_ledger(spark, data_dir), domain_codes(spark, data_dir))
+
+
+def clean_daily_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per cleaned category code, the clean counterpart of the
+    daily totals for category trend charts."""
+    return L.clean_daily_totals(typed_ledger(spark, data_dir), domain_codes(spark, data_dir))
