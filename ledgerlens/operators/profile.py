@@ -19,16 +19,26 @@ class ProfilePart:
     """Aggregates of one profile and how to turn their one-row result into
     the profile's rows.
 
-    Parts can be combined into a single ``agg`` so several profiles share
-    one read of the table; column names carry the part's prefix.
+    ``inputs`` are derived columns the aggregates read; they are computed
+    once per row in a projection below the aggregate, so an expensive parse
+    is not repeated in every aggregate that uses it.  Parts can be combined
+    into a single ``agg`` so several profiles share one read of the table;
+    column names carry the part's prefix.
     """
 
-    def __init__(self, aggs: list[Column], rows):
+    def __init__(self, aggs: list[Column], rows, inputs: dict[str, Column] | None = None):
         self.aggs = aggs
         self.rows = rows
+        self.inputs = inputs or {}
 
     def on(self, df: DataFrame) -> DataFrame:
-        return self.rows(df.agg(*self.aggs))
+        return self.rows(with_inputs(df, [self]).agg(*self.aggs))
+
+
+def with_inputs(df: DataFrame, parts: Sequence[ProfilePart]) -> DataFrame:
+    """``df`` with the derived input columns of all ``parts``."""
+    inputs = {k: v for p in parts for k, v in p.inputs.items()}
+    return df.withColumns(inputs) if inputs else df
 
 
 def shape_part(df: DataFrame, prefix: str = "shape_") -> ProfilePart:
@@ -66,8 +76,10 @@ def schema_part(df: DataFrame, prefix: str = "schema_") -> ProfilePart:
 
 def _describe_part(cols: Sequence[str], prefix: str, value, as_text: bool) -> ProfilePart:
     aggs: list[Column] = []
+    inputs: dict[str, Column] = {}
     for i, c in enumerate(cols):
-        num = value(c)
+        inputs[f"{prefix}x{i}"] = value(c)
+        num = F.col(f"{prefix}x{i}")
         aggs += [
             F.count(F.col(c)).alias(f"{prefix}n{i}"),
             F.avg(num).alias(f"{prefix}m{i}"),
@@ -95,7 +107,7 @@ def _describe_part(cols: Sequence[str], prefix: str, value, as_text: bool) -> Pr
         )
         return stats.select(F.inline(structs))
 
-    return ProfilePart(aggs, rows)
+    return ProfilePart(aggs, rows, inputs)
 
 
 def describe_text_part(cols: Sequence[str], prefix: str = "text_") -> ProfilePart:
@@ -152,12 +164,16 @@ def correlation_part(x: Column, y: Column, nulls: str = "zero", prefix: str = "c
     """Pearson correlation of two columns as a profile part; see
     :func:`correlation`."""
     if nulls == "zero":
-        xs = F.coalesce(x, F.lit(0)).cast("double")
-        ys = F.coalesce(y, F.lit(0)).cast("double")
+        inputs = {
+            f"{prefix}x": F.coalesce(x, F.lit(0)).cast("double"),
+            f"{prefix}y": F.coalesce(y, F.lit(0)).cast("double"),
+        }
+        xs, ys = F.col(f"{prefix}x"), F.col(f"{prefix}y")
         aggs = [F.count(F.lit(1)).alias(f"{prefix}n"), pearson(xs, ys).alias(f"{prefix}r")]
         label = "rows"
     elif nulls == "skip":
-        xs, ys = x.cast("double"), y.cast("double")
+        inputs = {f"{prefix}x": x.cast("double"), f"{prefix}y": y.cast("double")}
+        xs, ys = F.col(f"{prefix}x"), F.col(f"{prefix}y")
         both = xs.isNotNull() & ys.isNotNull()
         aggs = [F.count_if(both).alias(f"{prefix}n"), pearson(xs, ys).alias(f"{prefix}r")]
         label = "pairs"
@@ -168,6 +184,7 @@ def correlation_part(x: Column, y: Column, nulls: str = "zero", prefix: str = "c
         lambda stats: stats.select(
             F.col(f"{prefix}n").alias(label), F.col(f"{prefix}r").alias("correlation")
         ),
+        inputs,
     )
 
 

@@ -47,9 +47,8 @@ def publish_insights(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
         ),
     }
     stats_path = os.path.join(out_dir, "_profile_stats")
-    raw.agg(*[a for p in parts.values() for a in p.aggs]).write.parquet(
-        stats_path
-    )
+    prepared = P.with_inputs(raw, list(parts.values()))
+    prepared.agg(*[a for p in parts.values() for a in p.aggs]).write.parquet(stats_path)
     stats = spark.read.parquet(stats_path)
     paths: dict[str, str] = {}
     for name, part in parts.items():
