@@ -79,3 +79,21 @@ def test_resent_files_exact_copies_only(spark):
 def test_duplicate_lines(spark):
     rows = _raw(spark, [("a", 2, T1, None, None, None, None, None)] * 3 + [("b", 2, T1, None, None, None, None, None)])
     assert [tuple(r) for r in Q.duplicate_lines(rows).collect()] == [("a", 2, 3)]
+
+
+def test_write_ledger_split_writes_both_tables_once(spark, small_dir, scratch_dir):
+    import os
+
+    from ledgerlens.plans import quality as plan_quality
+    from ledgerlens.plans.reports import typed_ledger
+
+    out = os.path.join(scratch_dir, "split")
+    paths = plan_quality.write_ledger_split(spark, small_dir, out)
+    quarantined = spark.read.parquet(paths["quarantine"])
+    clean = spark.read.parquet(paths["clean_ledger"])
+    want_bad = plan_quality.ledger_quarantine(spark, small_dir)
+    assert sorted(map(tuple, quarantined.collect()), key=repr) == sorted(map(tuple, want_bad.collect()), key=repr)
+    # Every line is either set aside or clean; copies of clean lines stay.
+    bad_keys = {(r.src_file, r.line_no) for r in quarantined.collect()}
+    typed = typed_ledger(spark, small_dir).collect()
+    assert clean.count() == sum(1 for r in typed if (r.src_file, r.line_no) not in bad_keys)

@@ -131,3 +131,23 @@ def test_odd_copy_density_has_full_grids(spark, data_root):
     dens = plan_dist.location_value_density(spark, odd)
     counts = {r[1] for r in dens.groupBy("location").count().collect()}
     assert counts == {100}
+
+
+def test_hot_group_box_and_density_match_brute_force(spark):
+    # A made-up ledger where one city holds a third of the lines, spread
+    # over many partitions.
+    rng = np.random.default_rng(5)
+    rows = [("hot", float(v)) for v in rng.integers(100, 2000, 3000)]
+    for i in range(20):
+        rows += [(f"c{i}", float(v)) for v in rng.integers(100, 2000, 300)]
+    rows.append(("hot", 50000.0))
+    df = spark.createDataFrame(rows, "g string, v double").repartition(16)
+    box = {r.g: r for r in D.box_stats(df, "g", "v").collect()}
+    hot = np.array([v for g, v in rows if g == "hot"])
+    q1, med, q3 = np.percentile(hot, [25, 50, 75])
+    assert (box["hot"].n, box["hot"].q1, box["hot"].median, box["hot"].q3) == (len(hot), q1, med, q3)
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    assert box["hot"].outliers == int(((hot < lo) | (hot > hi)).sum())
+    dens = sorted((r.grid_index, r.density) for r in D.violin_density(df, "g", "v").collect() if r.g == "hot")
+    _, want = _density_brute(hot)
+    assert np.allclose([d for _, d in dens], want, rtol=1e-9, atol=1e-300)
