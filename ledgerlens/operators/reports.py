@@ -23,6 +23,23 @@ def _desc(c: str) -> Column:
     return F.col(c).desc_nulls_last()
 
 
+def conditional_sums(
+    df: DataFrame, keys: list[str], cond: Column, sums: dict[str, str]
+) -> DataFrame:
+    """Sums per ``keys`` over the rows meeting ``cond``; groups without
+    such a row are left out.
+
+    Equal to filtering first and then grouping, but the condition is
+    evaluated inside the aggregate: a filter on parsed columns would be
+    pushed below the parsing projection and parse every line twice.
+    """
+    agg = df.groupBy(*keys).agg(
+        *[F.sum(F.when(cond, F.col(src))).alias(out) for out, src in sums.items()],
+        F.count_if(cond).alias("_n"),
+    )
+    return agg.where(F.col("_n") > 0).drop("_n")
+
+
 # --- The seven published reports -------------------------------------------
 
 
@@ -220,12 +237,12 @@ def top_locations_per_domain(typed: DataFrame, k: int = 3) -> DataFrame:
     limit before the shuffle, so at most ``k`` rows per category and task
     reach the window.
     """
-    kept = typed.where(
-        F.col("domain").isNotNull()
-        & F.col("location").isNotNull()
-        & F.col("value").isNotNull()
+    pairs = conditional_sums(
+        typed,
+        ["domain", "location"],
+        F.col("domain").isNotNull() & F.col("location").isNotNull() & F.col("value").isNotNull(),
+        {"total_value": "value"},
     )
-    pairs = kept.groupBy("domain", "location").agg(F.sum("value").alias("total_value"))
     w = Window.partitionBy("domain").orderBy(
         F.col("total_value").desc(), F.col("location").asc()
     )
@@ -238,8 +255,12 @@ def top_locations_per_domain(typed: DataFrame, k: int = 3) -> DataFrame:
 
 def location_avg_daily_transactions(typed: DataFrame) -> DataFrame:
     """Mean over active days of each day's summed transaction count."""
-    dated = typed.where(F.col("txn_date").isNotNull() & F.col("txn_count").isNotNull())
-    days = dated.groupBy("location", "txn_date").agg(F.sum("txn_count").alias("day_total"))
+    days = conditional_sums(
+        typed,
+        ["location", "txn_date"],
+        F.col("txn_date").isNotNull() & F.col("txn_count").isNotNull(),
+        {"day_total": "txn_count"},
+    )
     return (
         days.groupBy("location")
         .agg(

@@ -36,10 +36,15 @@ def series_mean(
     """Mean and count of ``y`` per ``x`` and optional series ``hue``; rows
     with a NULL key or measure are left out."""
     keys = [x] + ([hue] if hue else [])
-    kept = df.where(F.col(y).isNotNull())
+    present = F.col(y).isNotNull()
     for k in keys:
-        kept = kept.where(F.col(k).isNotNull())
-    return kept.groupBy(*keys).agg(F.avg(y).alias(mean), F.count(y).alias(n))
+        present = present & F.col(k).isNotNull()
+    # The condition sits inside the aggregate so that parsed columns are
+    # not parsed again by a pushed-down filter.
+    out = df.groupBy(*keys).agg(
+        F.avg(F.when(present, F.col(y))).alias(mean), F.count_if(present).alias(n)
+    )
+    return out.where(F.col(n) > 0)
 
 
 def grouped_matrix(

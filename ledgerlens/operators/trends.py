@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.reports import conditional_sums
 
-def _dated_values(typed: DataFrame) -> DataFrame:
-    return typed.where(
-        F.col("domain").isNotNull() & F.col("txn_date").isNotNull() & F.col("value").isNotNull()
-    )
+
+def _value_sums(typed: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Sum of values per ``keys`` over lines with a category, a date and a
+    value; groups without such a line are left out."""
+    dated = F.col("domain").isNotNull() & F.col("txn_date").isNotNull() & F.col("value").isNotNull()
+    return conditional_sums(typed, keys, dated, {name: "value"})
 
 
 def monthly_growth(typed: DataFrame) -> DataFrame:
@@ -23,9 +26,7 @@ def monthly_growth(typed: DataFrame) -> DataFrame:
     The previous month is the calendar month just before; when that month
     has no row, the previous total is NULL rather than an older month's.
     """
-    months = _dated_values(typed).groupBy("domain", "year", "month").agg(
-        F.sum("value").alias("total_value")
-    )
+    months = _value_sums(typed, ["domain", "year", "month"], "total_value")
     idx = F.col("year") * 12 + F.col("month")
     w = Window.partitionBy("domain").orderBy(idx)
     prev_idx = F.lag(idx).over(w)
@@ -49,9 +50,7 @@ def monthly_growth(typed: DataFrame) -> DataFrame:
 def rolling_value(typed: DataFrame, days: int = 7) -> DataFrame:
     """Per category and day: the day's value and the sum over the ``days``
     calendar days ending on it (days without lines add nothing)."""
-    daily = _dated_values(typed).groupBy("domain", "txn_date").agg(
-        F.sum("value").alias("day_value")
-    )
+    daily = _value_sums(typed, ["domain", "txn_date"], "day_value")
     w = (
         Window.partitionBy("domain")
         .orderBy(F.unix_date("txn_date"))
@@ -65,9 +64,7 @@ def rolling_value(typed: DataFrame, days: int = 7) -> DataFrame:
 def value_trend(typed: DataFrame) -> DataFrame:
     """Least-squares slope of each category's daily total value against
     the date in days, with the number of days and the mean daily total."""
-    daily = _dated_values(typed).groupBy("domain", "txn_date").agg(
-        F.sum("value").alias("y")
-    )
+    daily = _value_sums(typed, ["domain", "txn_date"], "y")
     x = F.unix_date("txn_date").cast("double")
     y = F.col("y").cast("double")
     return daily.groupBy("domain").agg(

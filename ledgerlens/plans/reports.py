@@ -162,10 +162,12 @@ def daily_domain_count_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_days_by_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten busiest business days by summed transaction count."""
-    typed = typed_ledger(spark, data_dir).where(
-        F.col("txn_date").isNotNull() & F.col("txn_count").isNotNull()
+    days = R.conditional_sums(
+        typed_ledger(spark, data_dir),
+        ["txn_date"],
+        F.col("txn_date").isNotNull() & F.col("txn_count").isNotNull(),
+        {"total_transactions": "txn_count"},
     )
-    days = typed.groupBy("txn_date").agg(F.sum("txn_count").alias("total_transactions"))
     order = [F.col("total_transactions").desc(), F.col("txn_date").asc()]
     top = O.preview_top_n(days, order, n=10)
     return top.select("position", "txn_date", "total_transactions")
