@@ -24,8 +24,17 @@ KERNEL_REACH = 40.0
 
 
 def _histogram(df: DataFrame, by: str, col: str) -> DataFrame:
-    kept = df.where(F.col(by).isNotNull() & F.col(col).isNotNull())
-    return kept.groupBy(by, col).agg(F.count(F.lit(1)).alias("_w"))
+    """(group, value, weight) rows for non-NULL groups and values.
+
+    The NULL test is an aggregate over each group rather than a filter, so
+    an expensive parse behind ``col`` is not repeated by a pushed-down
+    filter.
+    """
+    present = F.col(by).isNotNull() & F.col(col).isNotNull()
+    hist = df.groupBy(by, col).agg(
+        F.count(F.lit(1)).alias("_w"), F.count_if(present).alias("_ok")
+    )
+    return hist.where(F.col("_ok") > 0).drop("_ok")
 
 
 def box_fences(df: DataFrame, by: str, col: str, hist: DataFrame | None = None) -> DataFrame:
@@ -95,9 +104,9 @@ def box_outliers(df: DataFrame, by: str, col: str, keep: list[str]) -> DataFrame
     so the rows are filtered where they are read.
     """
     fences = box_fences(df, by, col).select(by, "lower_fence", "upper_fence")
-    kept = df.where(F.col(by).isNotNull() & F.col(col).isNotNull())
     v = F.col(col)
-    out = join_summary(kept, fences, [by]).where(
+    # The join drops NULL groups and the comparisons drop NULL values.
+    out = join_summary(df, fences, [by]).where(
         (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
     )
     return out.select(*keep, by, col, "lower_fence", "upper_fence")
@@ -119,13 +128,12 @@ def violin_density(
     ``KERNEL_REACH`` bandwidths; the terms it skips are exactly zero in
     double precision.
     """
-    kept = df.where(F.col(by).isNotNull() & F.col(col).isNotNull()).select(
-        by, F.col(col).cast("double").alias("_x")
-    )
+    kept = df.select(by, F.col(col).cast("double").alias("_x"))
     stats = (
-        kept.groupBy(by)
+        kept.where(F.col(by).isNotNull())
+        .groupBy(by)
         .agg(
-            F.count(F.lit(1)).alias("_n"),
+            F.count("_x").alias("_n"),
             F.stddev_samp("_x").alias("_s"),
             F.min("_x").alias("_min"),
             F.max("_x").alias("_max"),
@@ -142,7 +150,7 @@ def violin_density(
     ).withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(grid - 1)))
     stats = sized_side(stats)
 
-    hist = kept.groupBy(by, "_x").agg(F.count(F.lit(1)).alias("_w"))
+    hist = _histogram(kept, by, "_x")
     reach = F.lit(KERNEL_REACH) * F.col("_h")
     first = F.greatest(F.ceil((F.col("_x") - reach - F.col("_lo")) / F.col("_step")), F.lit(0))
     last = F.least(F.floor((F.col("_x") + reach - F.col("_lo")) / F.col("_step")), F.lit(grid - 1))
@@ -178,10 +186,14 @@ def approx_quartiles(df: DataFrame, by: str, col: str, accuracy: int = 10000) ->
     Each returned value is one of the group's values, and its rank is
     within about ``n / accuracy`` of the exact rank.
     """
-    kept = df.where(F.col(by).isNotNull() & F.col(col).isNotNull())
-    q = kept.groupBy(by).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx(col, QUARTILES, accuracy).alias("_q"),
+    q = (
+        df.where(F.col(by).isNotNull())
+        .groupBy(by)
+        .agg(
+            F.count(col).alias("n"),
+            F.percentile_approx(col, QUARTILES, accuracy).alias("_q"),
+        )
+        .where(F.col("n") > 0)
     )
     return q.select(
         by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3")

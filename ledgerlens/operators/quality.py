@@ -197,12 +197,16 @@ def resent_files(rows: DataFrame) -> DataFrame:
 
 
 def late_lines(typed: DataFrame, threshold_days: int = 7) -> DataFrame:
-    """Per file: how far its lines' business dates lag behind landing."""
-    dated = typed.where(F.col("txn_date").isNotNull())
+    """Per file: how far its lines' business dates lag behind landing.
+
+    Lines without a date have a NULL lag, which the aggregates skip; files
+    without any dated line give no row.
+    """
     lag = F.datediff(F.to_date(F.col("landed_at")), F.col("txn_date"))
-    return dated.groupBy("src_file").agg(
+    per = typed.groupBy("src_file").agg(
         F.max("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("dated_lines"),
+        F.count("txn_date").alias("dated_lines"),
         F.max(lag).cast("int").alias("max_lag_days"),
         F.count_if(lag > threshold_days).alias("lines_over_7_days"),
     )
+    return per.where(F.col("dated_lines") > 0)
