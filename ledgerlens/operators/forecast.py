@@ -38,20 +38,26 @@ def daily_series(lines: DataFrame) -> DataFrame:
 
 
 def fit_and_forecast(
-    daily: DataFrame, horizon: int = 28, settle_days: int = 7, min_trend_days: int = 28
+    daily: DataFrame,
+    horizon: int = 28,
+    settle_days: int = 7,
+    min_trend_days: int = 28,
+    fit_days: int | None = None,
 ) -> DataFrame:
     """Fit every series and forecast the ``horizon`` days after the last
     date of the data.
 
-    A series runs from its first day to the cutoff, with 0 on days without
-    lines.  Series shorter than ``min_trend_days`` get a flat level (their
-    mean) instead of a trend, so a few early points are not extrapolated.
+    A series runs from its first day (or, with ``fit_days``, from that many
+    days before the cutoff) to the cutoff, with 0 on days without lines.
+    Series shorter than ``min_trend_days`` get a flat level (their mean)
+    instead of a trend, so a few early points are not extrapolated.
     """
     last = daily.agg(F.max("txn_date")).scalar()
     cutoff = F.date_sub(last, settle_days)
+    recent = F.lit(True) if fit_days is None else F.col("txn_date") > F.date_sub(cutoff, fit_days)
     spans = (
         daily.withColumn("_last", last)
-        .where(F.col("txn_date") <= cutoff)
+        .where((F.col("txn_date") <= cutoff) & recent)
         .groupBy(*SERIES)
         .agg(F.min("txn_date").alias("_first"), F.first("_last").alias("_last"))
     )
@@ -109,3 +115,41 @@ def fit_and_forecast(
         F.greatest(level, F.lit(0.0)).alias("forecast_transactions"),
         "history_days",
     )
+
+
+def backtest(
+    daily: DataFrame,
+    horizon: int = 28,
+    settle_days: int = 7,
+    min_trend_days: int = 28,
+    fit_days: int | None = None,
+) -> DataFrame:
+    """Held-out accuracy of :func:`fit_and_forecast` per series.
+
+    The last ``settle_days`` days are left out as still incomplete; the
+    ``horizon`` days before them are held out.  The model is fitted on the
+    days before the held-out ones and its forecasts are compared with the
+    actual daily totals (0 on days without lines).  ``mae`` is the mean
+    absolute error of the model, ``baseline_mae`` that of the series' mean
+    over the fitting days, the simplest alternative.
+    """
+    last = daily.agg(F.max("txn_date")).scalar()
+    fit_end = F.date_sub(last, settle_days + horizon)
+    held_end = F.date_sub(last, settle_days)
+    train = daily.where(F.col("txn_date") <= fit_end)
+    forecast = fit_and_forecast(train, horizon, 0, min_trend_days, fit_days)
+    actual = daily.where((F.col("txn_date") > fit_end) & (F.col("txn_date") <= held_end))
+    compared = forecast.join(
+        actual.withColumnRenamed("txn_date", "forecast_date"), [*SERIES, "forecast_date"], "left"
+    ).withColumn("_y", F.coalesce(F.col("y"), F.lit(0)).cast("double"))
+    level = train.groupBy(*SERIES).agg(
+        F.sum("y").alias("_sum"), F.min("txn_date").alias("_first")
+    )
+    days_fitted = F.datediff(fit_end, F.col("_first")) + 1
+    mean_level = level.select(*SERIES, (F.col("_sum") / days_fitted).alias("_mean"))
+    scored = compared.join(mean_level, SERIES)
+    return scored.groupBy(*SERIES).agg(
+        F.count(F.lit(1)).alias("days"),
+        F.avg(F.abs(F.col("forecast_transactions") - F.col("_y"))).alias("mae"),
+        F.avg(F.abs(F.col("_mean") - F.col("_y"))).alias("baseline_mae"),
+    )

@@ -76,3 +76,24 @@ def test_segments_recover_separated_profiles(spark):
         by_group.setdefault(r.city_id % 3, set()).add(r.segment)
     assert all(len(s) == 1 for s in by_group.values())
     assert len({next(iter(s)) for s in by_group.values()}) == 3
+
+
+def test_backtest_beats_flat_mean_on_a_trending_weekly_series(spark):
+    start = dt.date(2023, 1, 1)
+    rows = [
+        (1, "A", "FUEL", start + dt.timedelta(days=d), 100 + 2 * d + (80 if (start + dt.timedelta(days=d)).weekday() == 5 else 0))
+        for d in range(200)
+    ]
+    df = spark.createDataFrame(rows, "city_id long, city string, clean_domain string, txn_date date, y long")
+    (row,) = FC.backtest(df, horizon=28, settle_days=7).collect()
+    assert row.days == 28
+    assert row.mae < 0.01 * row.baseline_mae
+
+
+def test_backtest_counts_missing_days_as_zero(spark):
+    start = dt.date(2023, 1, 1)
+    rows = [(1, "A", "FUEL", start + dt.timedelta(days=d), 10) for d in range(0, 100, 2)]
+    df = spark.createDataFrame(rows, "city_id long, city string, clean_domain string, txn_date date, y long")
+    (row,) = FC.backtest(df, horizon=28, settle_days=7, min_trend_days=1000).collect()
+    assert row.days == 28
+    assert row.baseline_mae == pytest.approx(5.0, rel=0.05)
