@@ -1,4 +1,4 @@
-"""Tables behind the project's charts: series, matrices and scaled sizes.
+"""Tables behind the ledger charts: series, matrices and scaled sizes.
 
 Whole-report scalars (a maximum, a minimum) are scalar subqueries: Spark
 computes each once and inlines the value, so no window or join runs over

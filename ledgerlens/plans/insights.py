@@ -1,4 +1,4 @@
-"""The project's whole run: profile the raw ledger, correlate value with
+"""The whole analysis run: profile the raw ledger, correlate value with
 transaction count, and publish the seven reports.
 
 The run reads the ledger twice.  The first read computes every profile and

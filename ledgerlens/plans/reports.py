@@ -16,7 +16,7 @@ from ledgerlens.operators import series as S
 from ledgerlens.operators.typing import type_ledger
 from ledgerlens.sources.ledger import ledger_rows
 
-# The slice the project charts as grouped bars: three days and two
+# The slice charted as grouped bars: three days and two
 # categories, matched exactly as written.
 SLICE_START = "2022-01-01"
 SLICE_END = "2022-01-03"

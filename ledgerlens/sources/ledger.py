@@ -3,7 +3,7 @@
 The ledger arrives as text: every data line of every uploaded file is one
 row of ``ledger_rows``, bound to its columns by header name and kept exactly
 as read.  ``ledger_uploads`` has one row per file, ``city_directory`` and
-``domain_codes`` are the reference lists the cleaning jobs match against.
+``domain_codes`` are the master lists the cleaning jobs match against.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Report shaping and the small typing helpers.
 
-The priority and average-count tables are the ones printed by the original
-analysis; the expected sizes follow from them."""
+Inputs are a priority list of seven categories and the average counts of
+eighteen cities; the expected sizes follow from them."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ from ledgerlens.operators import ordering as O
 from ledgerlens.operators import series as S
 from ledgerlens.operators import typing as T
 
-# The domain priority list as printed by the original analysis.
+# A priority list of seven categories: transactions and value.
 PRIORITY = [
     ("PUBLIC", 212214482, 107791432924),
     ("INTERNATIONAL", 212147527, 107724396447),
@@ -25,7 +25,7 @@ PRIORITY = [
     ("RETAIL", 210643016, 107129506265),
 ]
 
-# Average transactions per bundle by city as printed by the original analysis.
+# Average transactions per bundle for eighteen cities.
 AVG_COUNT = [
     ("Akola", 1469.96), ("Ambala", 1469.83), ("Amritsar", 1474.15), ("Ara", 1470.29),
     ("Banglore", 1475.76), ("Betul", 1479.90), ("Bhind", 1478.66), ("Bhopal", 1468.42),

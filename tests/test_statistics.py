@@ -1,5 +1,5 @@
 """Profiles, correlations and distributions on small built inputs and on
-the project's tables, against brute-force versions."""
+the ledger tables, against brute-force versions."""
 
 from __future__ import annotations
 
