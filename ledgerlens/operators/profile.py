@@ -42,6 +42,7 @@ def with_inputs(df: DataFrame, parts: Sequence[ProfilePart]) -> DataFrame:
 
 
 def shape_part(df: DataFrame, prefix: str = "shape_") -> ProfilePart:
+    """Row and column count of ``df``."""
     n_cols = len(df.columns)
     return ProfilePart(
         [F.count(F.lit(1)).alias(f"{prefix}rows")],
@@ -53,6 +54,7 @@ def shape_part(df: DataFrame, prefix: str = "shape_") -> ProfilePart:
 
 
 def schema_part(df: DataFrame, prefix: str = "schema_") -> ProfilePart:
+    """Position, name, type, nullability and non-NULL count of every column of ``df``."""
     fields = df.schema.fields
     aggs = [F.count(F.col(f"`{f.name}`")).alias(f"{prefix}{i}") for i, f in enumerate(fields)]
 
@@ -111,10 +113,12 @@ def _describe_part(cols: Sequence[str], prefix: str, value, as_text: bool) -> Pr
 
 
 def describe_text_part(cols: Sequence[str], prefix: str = "text_") -> ProfilePart:
+    """Statistics of text columns: see :func:`describe_text_columns`."""
     return _describe_part(cols, prefix, lenient_double, as_text=True)
 
 
 def describe_part(cols: Sequence[str], prefix: str = "num_") -> ProfilePart:
+    """Statistics of numeric columns: see :func:`describe_columns`."""
     return _describe_part(cols, prefix, F.col, as_text=False)
 
 

@@ -155,10 +155,12 @@ def monthly_totals(typed: DataFrame, by: str) -> DataFrame:
 
 
 def monthly_domain_totals(typed: DataFrame) -> DataFrame:
+    """Totals per calendar year, month and category as written."""
     return monthly_totals(typed, "domain")
 
 
 def location_monthly_totals(typed: DataFrame) -> DataFrame:
+    """Totals per calendar year, month and city as written."""
     return monthly_totals(typed, "location")
 
 

@@ -46,6 +46,7 @@ def committed_runs(spark: SparkSession, root: str, table: str) -> DataFrame | No
 
 
 def next_run(spark: SparkSession, root: str, table: str) -> int:
+    """The number of the next run of ``table`` (1 for the first)."""
     log = committed_runs(spark, root, table)
     if log is None:
         return 1
@@ -197,6 +198,7 @@ def upsert_run(spark: SparkSession, data_dir: str, root: str, max_files: int = 6
 
 
 def upsert_all(spark: SparkSession, data_dir: str, root: str, files_per_run: int = 64) -> int:
+    """Merge runs until no file is pending; return the number of runs."""
     runs = 0
     while upsert_run(spark, data_dir, root, files_per_run):
         runs += 1

@@ -11,22 +11,27 @@ from ledgerlens.sources.ledger import city_directory, domain_codes, ledger_rows
 
 
 def location_label_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct city text of the ledger with the directory city it names."""
     return L.location_label_map(ledger_rows(spark, data_dir), city_directory(spark, data_dir))
 
 
 def domain_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct category text with its cleaned code and whether it is known."""
     return L.domain_label_variants(ledger_rows(spark, data_dir), domain_codes(spark, data_dir))
 
 
 def clean_location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per directory city; unmatched city texts form one NULL group."""
     return L.clean_location_totals(typed_ledger(spark, data_dir), city_directory(spark, data_dir))
 
 
 def state_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per state and cleaned category code."""
     return L.state_domain_totals(typed_ledger(spark, data_dir), city_directory(spark, data_dir))
 
 
 def clean_domain_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The priority list on cleaned category codes, most transactions first."""
     return L.clean_domain_priority(typed_ledger(spark, data_dir), domain_codes(spark, data_dir))
 
 

@@ -15,6 +15,7 @@ TYPED = "typed_ledger"
 
 
 def read_sql(name: str) -> str:
+    """The text of ``sql/<name>.sql``."""
     return (SQL_DIR / f"{name}.sql").read_text().strip().rstrip(";")
 
 
@@ -30,4 +31,5 @@ def oracle_query(name: str) -> str:
 
 
 def oracle_names() -> list[str]:
+    """Names of the jobs that have a statement."""
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != TYPED)

@@ -10,10 +10,12 @@ from ledgerlens.sources.ledger import RAW_TEXT_COLUMNS, ledger_rows
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column count of the raw ledger."""
     return P.table_shape(ledger_rows(spark, data_dir))
 
 
 def schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw ledger's columns as rows, with how many values each holds."""
     return P.schema_profile(ledger_rows(spark, data_dir))
 
 
@@ -23,6 +25,7 @@ def describe_raw_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_typed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of the typed amount and count columns."""
     return P.describe_columns(typed_ledger(spark, data_dir), ["value", "txn_count"])
 
 
@@ -37,4 +40,5 @@ def value_count_correlation_skip_nulls(spark: SparkSession, data_dir: str) -> Da
 
 
 def value_count_correlation_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: complete value-count pairs and their correlation."""
     return P.correlation_by(typed_ledger(spark, data_dir), "location", "value", "txn_count")

@@ -38,16 +38,20 @@ def write_ledger_split(spark: SparkSession, data_dir: str, out_dir: str) -> dict
 
 
 def upload_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each uploaded file against its manifest and the expected header."""
     return Q.manifest_check(ledger_uploads(spark, data_dir), ledger_rows(spark, data_dir))
 
 
 def duplicate_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines read more than once from the same file."""
     return Q.duplicate_lines(ledger_rows(spark, data_dir))
 
 
 def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Files that repeat an earlier-landed file line for line."""
     return Q.resent_files(ledger_rows(spark, data_dir))
 
 
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file: how far business dates lag behind landing."""
     return Q.late_lines(typed_ledger(spark, data_dir))

@@ -29,70 +29,87 @@ def typed_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per city: total transactions, total value and bundles with a count."""
     return R.location_totals(typed_ledger(spark, data_dir))
 
 
 def location_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total value per city and category."""
     return R.location_domain_totals(typed_ledger(spark, data_dir))
 
 
 def domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category: total value and bundles with a count, by value."""
     return R.domain_totals(typed_ledger(spark, data_dir))
 
 
 def daily_domain_avg_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean bundle value per business day and category."""
     return R.daily_domain_avg_value(typed_ledger(spark, data_dir))
 
 
 def location_avg_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean bundle value per city over the whole period."""
     return R.location_avg_value(typed_ledger(spark, data_dir))
 
 
 def domain_priority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Categories by activity: total transactions and value, most transactions first."""
     return R.domain_priority(typed_ledger(spark, data_dir))
 
 
 def location_avg_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean transactions per bundle for every city."""
     return R.location_avg_count(typed_ledger(spark, data_dir))
 
 
 def daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total value, transactions and lines per business day."""
     return R.daily_totals(typed_ledger(spark, data_dir))
 
 
 def monthly_domain_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per category."""
     return R.monthly_domain_totals(typed_ledger(spark, data_dir))
 
 
 def location_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly totals per city."""
     return R.location_monthly_totals(typed_ledger(spark, data_dir))
 
 
 def domain_avg_ticket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average amount per card transaction in each category."""
     return R.domain_avg_ticket(typed_ledger(spark, data_dir))
 
 
 def location_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's share of all transactions."""
     return R.location_volume_share(typed_ledger(spark, data_dir))
 
 
 def domain_share_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of its city's total value."""
     return R.domain_share_by_location(typed_ledger(spark, data_dir))
 
 
 def location_domain_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of each category within its city by total value."""
     return R.location_domain_rank(typed_ledger(spark, data_dir))
 
 
 def top_locations_per_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three cities with the largest total value in each category."""
     return R.top_locations_per_domain(typed_ledger(spark, data_dir), k=3)
 
 
 def location_avg_daily_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean over active days of each city's daily transactions."""
     return R.location_avg_daily_transactions(typed_ledger(spark, data_dir))
 
 
 def report_totals_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grand totals of the reports that carry totals, to check they agree."""
     return R.report_totals_reconciliation(typed_ledger(spark, data_dir))
 
 

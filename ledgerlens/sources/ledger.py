@@ -36,6 +36,7 @@ HEADER_NAMES = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of table ``name`` in ``data_dir``."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
@@ -45,18 +46,22 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def ledger_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of every upload, as text."""
     return read_table(spark, data_dir, LEDGER_ROWS)
 
 
 def ledger_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per uploaded file: landing time, header and manifest."""
     return read_table(spark, data_dir, LEDGER_UPLOADS)
 
 
 def city_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The directory of cities with their states and aliases."""
     return read_table(spark, data_dir, CITY_DIRECTORY)
 
 
 def domain_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The list of known category codes."""
     return read_table(spark, data_dir, DOMAIN_CODES)
 
 

@@ -95,6 +95,7 @@ def update_location_totals(lines: DataFrame, out_dir: str, checkpoint: str) -> N
 
 
 def location_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The per-city totals as the sink holds them now."""
     rows = batch_rows(spark, out_dir, "location_totals")
     out = latest_per_key(rows, ["location"])
     return out.orderBy(F.col("total_value").desc_nulls_last(), F.col("location").asc_nulls_first())
@@ -111,6 +112,7 @@ def update_domain_priority(lines: DataFrame, out_dir: str, checkpoint: str) -> N
 
 
 def domain_priority_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The priority list as the sink holds it now."""
     rows = batch_rows(spark, out_dir, "domain_priority")
     out = latest_per_key(rows, ["domain"])
     return out.orderBy(
@@ -129,6 +131,7 @@ def update_daily_domain_avg(lines: DataFrame, out_dir: str, checkpoint: str) ->
 
 
 def daily_domain_avg_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The per-day, per-category mean value as the sink holds it now."""
     rows = batch_rows(spark, out_dir, "daily_domain")
     latest = latest_per_key(rows, ["txn_date", "domain"])
     avg = F.try_divide(F.col("total_value").cast("double"), F.col("value_lines").cast("double"))
