@@ -52,3 +52,19 @@ def test_upsert_restates_only_touched_groups(spark, small_dir, scratch_dir):
         .select("txn_date", "domain").distinct()
     )
     assert second.count() == touched.count()
+
+
+def test_report_merge_resumes_after_a_stop(spark, small_dir, scratch_dir):
+    root = os.path.join(scratch_dir, "report_stop")
+    assert I.upsert_run(spark, small_dir, root, max_files=1) == 1
+    # A run that stops after writing restated groups but before recording
+    # its files: its rows must not count.
+    run = I.next_run(spark, root, I.REPORT_TABLE)
+    stopped = os.path.join(root, I.REPORT_TABLE, f"run={run}", f"attempt=a{uuid.uuid4().hex}")
+    bogus = spark.createDataFrame(
+        [(None, "FUEL", 10**12, 1)], "txn_date date, domain string, total_value long, value_lines long"
+    )
+    bogus.write.parquet(stopped)
+    I.upsert_all(spark, small_dir, root, files_per_run=2)
+    got = I.current_report(spark, root).select("txn_date", "domain", "avg_transaction_value")
+    assert _rows(got) == _rows(daily_domain_avg_value(spark, small_dir))
