@@ -18,6 +18,7 @@ from ledgerlens.functions.parsing import (
     parse_ledger_date,
     present_text,
 )
+from ledgerlens.session import materialize
 from ledgerlens.sources.ledger import RAW_TEXT_COLUMNS
 
 # Reasons a line is set aside, in the order they are checked.
@@ -180,10 +181,16 @@ def resent_files(rows: DataFrame) -> DataFrame:
         "lines",
         "_n",
     )
-    content = rows.select("src_file", *_CONTENT)
-    mine = content.join(cand.select("src_file", "first_file"), "src_file").distinct()
-    first_files = cand.select(F.col("first_file").alias("src_file")).distinct()
-    theirs = content.join(first_files, "src_file", "left_semi").distinct().select(
+    # The rows of the files involved (candidates and their first files),
+    # read once and written to the checkpoint folder for both sides.
+    involved = cand.select("src_file").union(
+        cand.select(F.col("first_file").alias("src_file"))
+    ).distinct()
+    content = materialize(
+        rows.select("src_file", *_CONTENT).join(involved, "src_file", "left_semi").distinct()
+    )
+    mine = content.join(cand.select("src_file", "first_file"), "src_file")
+    theirs = content.select(
         F.col("src_file").alias("_of"), *[F.col(c).alias(f"_t_{c}") for c in _CONTENT]
     )
     cond = [mine["first_file"] == theirs["_of"]] + [

@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 
 
 def _asc(c: str) -> Column:
@@ -279,22 +281,25 @@ def location_avg_daily_transactions(typed: DataFrame) -> DataFrame:
 def report_totals_reconciliation(typed: DataFrame) -> DataFrame:
     """Grand totals of the four reports that carry totals, side by side.
 
-    Each report is built from the same lines and its total columns summed;
-    equal totals show the reports are consistent before they are published.
+    The reports are built from one shared (date, category, city) aggregate,
+    written to the checkpoint folder, so the ledger is read once; equal
+    totals show the reports are consistent before they are published.
     """
-    def summed(report: DataFrame, name: str, has_txn: bool) -> DataFrame:
+    reports = reports_from_grain(materialize(grain_totals(typed)), sort=False)
+
+    def summed(name: str, has_txn: bool) -> DataFrame:
         txn = F.sum("total_transactions") if has_txn else F.lit(None).cast("bigint")
-        return report.agg(
+        return reports[name].agg(
             F.lit(name).alias("report"),
             F.sum("total_value").alias("total_value"),
             txn.alias("total_transactions"),
         )
 
     parts = [
-        summed(location_totals(typed), "location_totals", True),
-        summed(location_domain_totals(typed), "location_domain_totals", False),
-        summed(domain_totals(typed), "domain_totals", False),
-        summed(domain_priority(typed), "domain_priority", True),
+        summed("location_totals", True),
+        summed("location_domain_totals", False),
+        summed("domain_totals", False),
+        summed("domain_priority", True),
     ]
     out = parts[0]
     for p in parts[1:]:
