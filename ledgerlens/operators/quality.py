@@ -171,15 +171,19 @@ def resent_files(rows: DataFrame) -> DataFrame:
         F.min(F.struct("landed_at", "src_file")).alias("_first"),
         F.count(F.lit(1)).alias("_copies"),
     ).where(F.col("_copies") > 1)
-    cand = files.join(firsts, ["_n", "_s1", "_s2"]).where(
-        F.col("src_file") != F.col("_first.src_file")
-    ).select(
-        "src_file",
-        "landed_at",
-        F.col("_first.src_file").alias("first_file"),
-        F.col("_first.landed_at").alias("first_landed_at"),
-        "lines",
-        "_n",
+    # One row per candidate copy, written once: both the confirmation and
+    # the result read it.
+    cand = materialize(
+        files.join(firsts, ["_n", "_s1", "_s2"])
+        .where(F.col("src_file") != F.col("_first.src_file"))
+        .select(
+            "src_file",
+            "landed_at",
+            F.col("_first.src_file").alias("first_file"),
+            F.col("_first.landed_at").alias("first_landed_at"),
+            "lines",
+            "_n",
+        )
     )
     # The rows of the files involved (candidates and their first files),
     # read once and written to the checkpoint folder for both sides.
