@@ -10,7 +10,9 @@ line is counted however late it arrives; the state holds one row per group
 Each micro-batch's output goes through ``foreachBatch`` into its own folder
 ``batch=<id>/attempt=<id>``.  A batch that is replayed after a restart
 writes a second attempt with the same rows; readers take one attempt per
-batch, so the sink is exactly-once without deleting anything.
+batch, so the sink is exactly-once without deleting anything.  Readers of
+the totals take the latest row per key; :func:`compact` writes that state
+as a snapshot now and then, so reads need only the batches after it.
 """
 
 from __future__ import annotations
@@ -80,6 +82,47 @@ def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
 
 
+def _snapshot_root(out_dir: str, name: str) -> str:
+    return os.path.join(out_dir, f"{name}_snapshot")
+
+
+def current_rows(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
+    """The rows needed to know a sink's current state: its newest snapshot
+    (see :func:`compact`), as of its batch, and the batches written after
+    it.  The filter on ``batch`` prunes older batch folders unread."""
+    rows = batch_rows(spark, out_dir, name)
+    try:
+        snaps = spark.read.parquet(_snapshot_root(out_dir, name))
+    except AnalysisException:
+        return rows
+    upto = snaps.agg(F.max("upto")).first()[0]
+    chosen = snaps.where(F.col("upto") == upto)
+    first_attempt = chosen.agg(F.min("attempt")).first()[0]
+    snapshot = (
+        chosen.where(F.col("attempt") == first_attempt)
+        .drop("attempt", "upto")
+        .withColumn("batch", F.lit(upto).cast(rows.schema["batch"].dataType))
+    )
+    return snapshot.unionByName(rows.where(F.col("batch") > upto))
+
+
+def compact(spark: SparkSession, out_dir: str, name: str, keys: list[str]) -> int | None:
+    """Write the latest row of every key of a sink as a snapshot, so later
+    reads skip the batches it covers; return the last batch it covers.
+
+    Nothing is deleted: batch folders stay, and a snapshot written twice
+    for the same batch is read once.
+    """
+    rows = current_rows(spark, out_dir, name)
+    if rows is None:
+        return None
+    upto = rows.agg(F.max("batch")).first()[0]
+    latest = latest_per_key(rows, keys)
+    path = os.path.join(_snapshot_root(out_dir, name), f"upto={upto}", f"attempt=a{uuid.uuid4().hex}")
+    latest.write.parquet(path)
+    return int(upto)
+
+
 # --- Streaming totals ------------------------------------------------------
 
 
@@ -96,7 +139,7 @@ def update_location_totals(lines: DataFrame, out_dir: str, checkpoint: str) -> N
 
 def location_totals_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-city totals as the sink holds them now."""
-    rows = batch_rows(spark, out_dir, "location_totals")
+    rows = current_rows(spark, out_dir, "location_totals")
     out = latest_per_key(rows, ["location"])
     return out.orderBy(F.col("total_value").desc_nulls_last(), F.col("location").asc_nulls_first())
 
@@ -113,7 +156,7 @@ def update_domain_priority(lines: DataFrame, out_dir: str, checkpoint: str) -> N
 
 def domain_priority_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The priority list as the sink holds it now."""
-    rows = batch_rows(spark, out_dir, "domain_priority")
+    rows = current_rows(spark, out_dir, "domain_priority")
     out = latest_per_key(rows, ["domain"])
     return out.orderBy(
         F.col("total_transactions").desc_nulls_last(), F.col("domain").asc_nulls_first()
@@ -132,7 +175,7 @@ def update_daily_domain_avg(lines: DataFrame, out_dir: str, checkpoint: str) ->
 
 def daily_domain_avg_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-day, per-category mean value as the sink holds it now."""
-    rows = batch_rows(spark, out_dir, "daily_domain")
+    rows = current_rows(spark, out_dir, "daily_domain")
     latest = latest_per_key(rows, ["txn_date", "domain"])
     avg = F.try_divide(F.col("total_value").cast("double"), F.col("value_lines").cast("double"))
     return latest.select("txn_date", "domain", avg.alias("avg_transaction_value")).orderBy(

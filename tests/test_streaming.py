@@ -68,3 +68,22 @@ def test_replayed_batch_is_read_once(spark, scratch_dir):
     first = spark.read.parquet(os.path.join(out, "domain_priority", "batch=0"))
     first.drop("attempt").write.parquet(os.path.join(out, "domain_priority", "batch=0", "attempt=zzz"))
     assert _rows(S.domain_priority_result(spark, out)) == _rows(R.domain_priority(type_ledger(lines)))
+
+
+def test_compaction_keeps_results_and_covers_earlier_batches(spark, scratch_dir):
+    landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ckpt"))
+    lines = []
+    for day in (1, 2, 3):
+        wave = _wave(day)
+        lines += wave
+        spark.createDataFrame(wave, SCHEMA).write.parquet(os.path.join(landing, f"wave_{day}"))
+        S.update_location_totals(S.read_landing(spark, landing, 1), out, ckpt)
+        if day == 2:
+            upto = S.compact(spark, out, "location_totals", ["location"])
+            assert upto is not None
+            # A second snapshot of the same batch is harmless.
+            assert S.compact(spark, out, "location_totals", ["location"]) == upto
+    all_lines = spark.createDataFrame(lines, SCHEMA)
+    assert _rows(S.location_totals_result(spark, out)) == _rows(R.location_totals(type_ledger(all_lines)))
+    newer = S.current_rows(spark, out, "location_totals")
+    assert newer.where(newer.batch < upto).count() == 0
