@@ -50,3 +50,12 @@ def test_written_typed_ledger_round_trips(spark, small_dir, scratch_dir):
     got = [tuple(r) for r in back.collect()]
     assert rows_match(got, want) is None
     assert any(name.startswith("year=") for name in os.listdir(path))
+
+
+def test_reports_on_the_written_typed_table_equal_reports_on_raw_text(spark, small_dir, scratch_dir):
+    typed_table = jobs.write_typed_ledger(spark, small_dir, os.path.join(scratch_dir, "typed"), 2)
+    raw_typed = typed_ledger(spark, small_dir)
+    for report in (R.domain_priority, R.location_totals, R.daily_domain_avg_value):
+        got = [tuple(r) for r in report(typed_table).collect()]
+        want = [tuple(r) for r in report(raw_typed).collect()]
+        assert got == want, report.__name__
