@@ -221,3 +221,21 @@ def late_lines(typed: DataFrame, threshold_days: int = 7) -> DataFrame:
         F.count_if(lag > threshold_days).alias("lines_over_7_days"),
     )
     return per.where(F.col("dated_lines") > 0)
+
+
+def late_share_by_day(typed: DataFrame, threshold_days: int = 7) -> DataFrame:
+    """Per business day: its lines, how many landed more than
+    ``threshold_days`` after the day, that share, and the largest lag.
+
+    The date test is a count inside the aggregate, so the date is parsed
+    once per line.
+    """
+    lag = F.datediff(F.to_date(F.col("landed_at")), F.col("txn_date"))
+    per = typed.groupBy("txn_date").agg(
+        F.count("txn_date").alias("lines"),
+        F.count_if(lag > threshold_days).alias("late_lines"),
+        F.max(lag).cast("int").alias("max_lag_days"),
+    )
+    return per.where(F.col("lines") > 0).withColumn(
+        "late_share", F.col("late_lines") / F.col("lines").cast("double")
+    )

@@ -55,3 +55,9 @@ def resent_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per file: how far business dates lag behind landing."""
     return Q.late_lines(typed_ledger(spark, data_dir))
+
+
+def late_line_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per business day, the share of its lines that landed more than seven
+    days later: how long a day's figures keep changing after it."""
+    return Q.late_share_by_day(typed_ledger(spark, data_dir))
