@@ -43,6 +43,9 @@ def box_fences(df: DataFrame, by: str, col: str, hist: DataFrame | None = None)
 
     ``percentile`` with a frequency runs over the histogram, so a group's
     aggregation buffer holds one entry per distinct value, not per row.
+    That suits measures with a bounded set of values, such as transaction
+    counts; for a measure whose values are nearly all distinct, use
+    :func:`approx_quartiles`, whose sketch has a fixed size per group.
     """
     h = hist if hist is not None else _histogram(df, by, col)
     q = h.groupBy(by).agg(
