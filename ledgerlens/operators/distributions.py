@@ -9,6 +9,7 @@ share of the rows is spread over many tasks by its values.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -99,7 +100,9 @@ def box_stats(df: DataFrame, by: str, col: str) -> DataFrame:
     )
 
 
-def box_outliers(df: DataFrame, by: str, col: str, keep: list[str]) -> DataFrame:
+def box_outliers(
+    df: DataFrame, by: str, col: str, keep: Sequence[str] = ()
+) -> DataFrame:
     """The rows whose value lies strictly outside their group's fences.
 
     The fence table has one row per group; it is broadcast when its row
@@ -112,7 +115,7 @@ def box_outliers(df: DataFrame, by: str, col: str, keep: list[str]) -> DataFrame
     out = join_summary(df, fences, [by]).where(
         (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
     )
-    return out.select(*keep, by, col, "lower_fence", "upper_fence")
+    return out.select(*list(keep), by, col, "lower_fence", "upper_fence")
 
 
 def violin_density(

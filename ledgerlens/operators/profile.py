@@ -11,6 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from ledgerlens.functions.parsing import lenient_double
 
@@ -134,20 +135,25 @@ def schema_profile(df: DataFrame) -> DataFrame:
     return schema_part(df).on(df)
 
 
-def describe_text_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def describe_text_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Descriptive statistics of text columns, before any typing.
 
     ``count`` is the number of non-NULL texts, junk included.  ``mean`` and
     ``stddev`` (sample) cover the texts that read as decimal numbers.
     ``min`` and ``max`` compare the texts themselves in code point order,
-    so ``'10'`` sorts before ``'9'``.
+    so ``'10'`` sorts before ``'9'``.  By default all text columns.
     """
+    if cols is None:
+        cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     return describe_text_part(cols).on(df)
 
 
-def describe_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+def describe_columns(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, min and max of numeric
-    columns, one row per column; min and max keep the column's type."""
+    columns (by default all of them), one row per column; min and max keep
+    the column's type, so the columns must share one type."""
+    if cols is None:
+        cols = [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
     return describe_part(cols).on(df)
 
 

@@ -61,19 +61,21 @@ def grouped_matrix(
     return wide.select(x, *[F.col(f"`{lv}`").alias(name) for lv, name in levels.items()])
 
 
-def scale_to_max(df: DataFrame, col: str, out: str, scale: float = 1000.0) -> DataFrame:
-    """Append ``col / max(col) * scale``; NULL when the value is NULL or the
-    maximum is NULL or 0."""
+def scale_to_max(
+    df: DataFrame, col: str, scale: float = 1000.0, out: str = "scaled"
+) -> DataFrame:
+    """Append ``col / max(col) * scale`` as ``out``; NULL when the value is
+    NULL or the maximum is NULL or 0."""
     top = df.agg(F.max(col)).scalar()
     scaled = F.try_divide(F.col(col).cast("double"), top.cast("double")) * F.lit(float(scale))
     return df.select(*df.columns, scaled.alias(out))
 
 
 def bubble_sizes(
-    df: DataFrame, col: str, out: str, sizes: tuple[float, float] = (100.0, 1000.0)
+    df: DataFrame, col: str, sizes: tuple[float, float] = (100.0, 1000.0), out: str = "size"
 ) -> DataFrame:
-    """Map ``col`` linearly onto ``sizes``; the lower size when all values
-    are equal, NULL when the value is NULL."""
+    """Map ``col`` linearly onto ``sizes`` as ``out``; the lower size when
+    all values are equal, NULL when the value is NULL."""
     small, large = float(sizes[0]), float(sizes[1])
     v = F.col(col)
     lo, hi = df.agg(F.min(col)).scalar(), df.agg(F.max(col)).scalar()

@@ -149,13 +149,13 @@ def location_count_dot_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def domain_value_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priority list with each total value scaled against the largest."""
     report = R.domain_priority(typed_ledger(spark, data_dir))
-    return S.scale_to_max(report, "total_value", "bubble_size", 1000.0)
+    return S.scale_to_max(report, "total_value", 1000.0, out="bubble_size")
 
 
 def domain_bubble_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Marker sizes 100 to 1000 for the priority bubble chart."""
     scaled = domain_value_scaled(spark, data_dir)
-    sized = S.bubble_sizes(scaled, "bubble_size", "marker_size", (100.0, 1000.0))
+    sized = S.bubble_sizes(scaled, "bubble_size", (100.0, 1000.0), out="marker_size")
     return sized.select("domain", "total_transactions", "bubble_size", "marker_size")
 
 

@@ -41,15 +41,15 @@ def priority(spark):
 
 
 def test_scale_to_max(spark, priority):
-    got = {r.domain: r.bubble_size for r in S.scale_to_max(priority, "total_value", "bubble_size").collect()}
+    got = {r.domain: r.bubble_size for r in S.scale_to_max(priority, "total_value", out="bubble_size").collect()}
     assert got["PUBLIC"] == pytest.approx(1000.0)
     assert got["MEDICAL"] == pytest.approx(999.9958, abs=1e-4)
     assert got["RETAIL"] == pytest.approx(993.8592, abs=1e-4)
 
 
 def test_bubble_sizes(spark, priority):
-    scaled = S.scale_to_max(priority, "total_value", "bubble_size")
-    got = {r.domain: r.marker_size for r in S.bubble_sizes(scaled, "bubble_size", "marker_size").collect()}
+    scaled = S.scale_to_max(priority, "total_value", out="bubble_size")
+    got = {r.domain: r.marker_size for r in S.bubble_sizes(scaled, "bubble_size", out="marker_size").collect()}
     assert got["PUBLIC"] == pytest.approx(1000.0)
     assert got["MEDICAL"] == pytest.approx(999.3852, abs=1e-4)
     assert got["RETAIL"] == pytest.approx(100.0)
@@ -57,9 +57,9 @@ def test_bubble_sizes(spark, priority):
 
 def test_scaling_edge_cases(spark):
     df = spark.createDataFrame([("a", 0), ("b", 0), ("c", None)], "k string, v long")
-    assert [r.s for r in S.scale_to_max(df, "v", "s").orderBy("k").collect()] == [None, None, None]
+    assert [r.s for r in S.scale_to_max(df, "v", out="s").orderBy("k").collect()] == [None, None, None]
     same = spark.createDataFrame([("a", 5.0), ("b", 5.0), ("c", None)], "k string, v double")
-    assert [r.m for r in S.bubble_sizes(same, "v", "m").orderBy("k").collect()] == [100.0, 100.0, None]
+    assert [r.m for r in S.bubble_sizes(same, "v", out="m").orderBy("k").collect()] == [100.0, 100.0, None]
 
 
 def test_dual_measure_series_in_priority_order(spark, priority):

@@ -151,3 +151,14 @@ def test_hot_group_box_and_density_match_brute_force(spark):
     dens = sorted((r.grid_index, r.density) for r in D.violin_density(df, "g", "v").collect() if r.g == "hot")
     _, want = _density_brute(hot)
     assert np.allclose([d for _, d in dens], want, rtol=1e-9, atol=1e-300)
+
+
+def test_describe_defaults_to_columns_of_the_right_kind(spark):
+    df = spark.createDataFrame([("1", 2, 3), ("x", 4, 5)], "t string, a long, b long")
+    assert [r.column_name for r in P.describe_text_columns(df).collect()] == ["t"]
+    assert [r.column_name for r in P.describe_columns(df).collect()] == ["a", "b"]
+
+
+def test_box_outliers_without_extra_columns(spark):
+    df = spark.createDataFrame([("a", float(v)) for v in [1, 2, 3, 4, 100]], "g string, v double")
+    assert [tuple(r) for r in D.box_outliers(df, "g", "v").collect()] == [("a", 100.0, -1.0, 7.0)]
