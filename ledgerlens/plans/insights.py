@@ -1,16 +1,18 @@
 """The whole analysis run: profile the raw ledger, correlate value with
 transaction count, and publish the seven reports.
 
-The run reads the ledger twice.  The first read computes every profile and
-the correlation in one aggregate; the second builds the per (date,
-category, city) partial sums from which all seven reports are derived.
-Both intermediate results are written before they are used, so each report
-reads a small table instead of repeating the scan.
+The run reads the ledger twice, in two concurrent jobs.  The first read
+computes every profile and the correlation in one aggregate; the second
+builds the per (date, category, city) partial sums from which all seven
+reports are derived.  Both intermediate results are written before they
+are used, so each report reads a small table instead of repeating the
+scan; the eleven published tables are then written concurrently.
 """
 
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +35,19 @@ REPORTS = [
 ]
 
 
+def _write_all(tables: dict[str, DataFrame], paths: dict[str, str]) -> None:
+    """Write several tables as concurrent Spark jobs.
+
+    The jobs are independent, so the scheduler can run their tasks side by
+    side instead of leaving executors idle between small jobs; an error in
+    any of them is raised here.
+    """
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        futures = [pool.submit(df.write.parquet, paths[name]) for name, df in tables.items()]
+        for f in futures:
+            f.result()
+
+
 def publish_insights(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Compute the profile, the correlation and the seven reports of the
     ledger in ``data_dir`` and write each as a new Parquet table under
@@ -46,23 +61,22 @@ def publish_insights(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
             lenient_int("value"), lenient_int("txn_count"), nulls="zero"
         ),
     }
-    stats_path = os.path.join(out_dir, "_profile_stats")
     prepared = P.with_inputs(raw, list(parts.values()))
-    prepared.agg(*[a for p in parts.values() for a in p.aggs]).write.parquet(stats_path)
-    stats = spark.read.parquet(stats_path)
-    paths: dict[str, str] = {}
-    for name, part in parts.items():
-        paths[name] = os.path.join(out_dir, name)
-        part.rows(stats).coalesce(1).write.parquet(paths[name])
+    inner = {
+        "_profile_stats": prepared.agg(*[a for p in parts.values() for a in p.aggs]),
+        "_grain": R.grain_totals(type_ledger(raw)),
+    }
+    inner_paths = {name: os.path.join(out_dir, name) for name in inner}
+    _write_all(inner, inner_paths)
 
-    grain_path = os.path.join(out_dir, "_grain")
-    R.grain_totals(type_ledger(raw)).write.parquet(grain_path)
-    grain = spark.read.parquet(grain_path)
+    stats = spark.read.parquet(inner_paths["_profile_stats"])
+    grain = spark.read.parquet(inner_paths["_grain"])
+    outputs = {name: part.rows(stats).coalesce(1) for name, part in parts.items()}
     # Parquet keeps no row order, so reports are stored unsorted and sorted
     # by their readers (see report_order).
-    for name, report in R.reports_from_grain(grain, sort=False).items():
-        paths[name] = os.path.join(out_dir, name)
-        report.write.parquet(paths[name])
+    outputs.update(R.reports_from_grain(grain, sort=False))
+    paths = {name: os.path.join(out_dir, name) for name in outputs}
+    _write_all(outputs, paths)
     return paths
 
 
