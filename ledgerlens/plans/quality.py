@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +34,15 @@ def write_ledger_split(spark: SparkSession, data_dir: str, out_dir: str) -> dict
     stored = spark.read.parquet(lines_path)
     quarantine_path = f"{out_dir}/quarantine"
     clean_path = f"{out_dir}/clean_ledger"
-    Q.quarantine(stored.where(F.col("outcome") == "quarantine")).write.parquet(quarantine_path)
-    Q.clean_lines(stored.where(F.col("outcome") == "clean")).write.parquet(clean_path)
+    tables = {
+        quarantine_path: Q.quarantine(stored.where(F.col("outcome") == "quarantine")),
+        clean_path: Q.clean_lines(stored.where(F.col("outcome") == "clean")),
+    }
+    # The two tables read different partitions of the judged lines, so they
+    # are written as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for f in [pool.submit(df.write.parquet, path) for path, df in tables.items()]:
+            f.result()
     return {"quarantine": quarantine_path, "clean_ledger": clean_path}
 
 
