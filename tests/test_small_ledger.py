@@ -141,3 +141,23 @@ def test_read_uploads_binds_each_file_by_its_own_header(spark, tmp_path):
         ("first.csv", "2022-01-02", None, "South", None, "7"),
         ("second.csv", "2022-01-03", "DINING", "East", "99.5", "n/a"),
     ]
+
+
+def test_read_uploads_binds_lines_of_a_file_split_across_tasks(spark, tmp_path):
+    # A made-up upload large enough to be read in several splits; only the
+    # first split holds the header line.
+    lines = ["Location,Value,Date,Transaction_count,Domain"]
+    lines += [f"City{i % 7},{i},2022-01-{1 + i % 28:02d},{i % 13},FUEL" for i in range(3000)]
+    (tmp_path / "big.csv").write_text("\n".join(lines) + "\n")
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "8192")
+    try:
+        df = read_uploads(spark, str(tmp_path))
+        assert df.rdd.getNumPartitions() > 1
+        got = df.collect()
+    finally:
+        spark.conf.set(key, before)
+    assert len(got) == 3000
+    assert all(r.domain == "FUEL" and r.location.startswith("City") for r in got)
+    assert sorted(int(r.value) for r in got) == list(range(3000))
