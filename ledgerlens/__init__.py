@@ -6,6 +6,7 @@ Raw ledger lines are typed (:mod:`ledgerlens.operators.typing`), profiled
 reported (:mod:`ledgerlens.operators.reports` and the chart tables in
 :mod:`ledgerlens.operators.series` and
 :mod:`ledgerlens.operators.distributions`).  :mod:`ledgerlens.plans` holds the
-ready-made jobs that read a data folder, and :mod:`ledgerlens.streaming` keeps
-reports current as upload files land.
+ready-made jobs that read a data folder, :mod:`ledgerlens.streaming` keeps
+reports current as upload files land, and ``python -m ledgerlens`` runs a job
+by name.
 """
