@@ -59,6 +59,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under the checkpoint folder and read it back.
+
+    Like :func:`materialize`, but compressed, readable by column, and of a
+    size Spark knows when it chooses how to join it.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 # Largest number of rows a join side may have to be broadcast to every task.
 BROADCAST_ROW_LIMIT = 1_000_000
 
