@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import credentials, fingerprints, mixing, sharding, simhash
+from ledgerlens.llm import (
+    credentials,
+    decontamination,
+    fingerprints,
+    lattice,
+    mixing,
+    quality,
+    sharding,
+    simhash,
+    toxicity,
+)
 from ledgerlens.session import stored
 
 
@@ -87,3 +99,55 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed.select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
     )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document's labels or words are kept from learning."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % folds == fold, F.lit(True))
+
+
+def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return _table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, learnt on four fifths of the labels."""
+    docs = _table(spark, data_dir, "documents")
+    model = toxicity.train(docs, _labels(spark, data_dir, "toxic"), ~_held_out(5, 0))
+    scored = toxicity.score_documents(docs, model.score)
+    return scored.select(
+        "doc_id",
+        _held_out(5, 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learnt on three quarters of the labels."""
+    scored = quality.score_quality(
+        _table(spark, data_dir, "documents"), _labels(spark, data_dir, "quality"), ~_held_out(4, 2)
+    )
+    return scored.select(
+        "doc_id",
+        _held_out(4, 2).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"),
+    )
+
+
+def lattice_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability of every document under a subword lattice and under
+    word counts, learnt on six sevenths of the documents.  ``TOKENIZER_DIR``
+    names the folder of the vocabulary."""
+    pieces = lattice.read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    docs = _table(spark, data_dir, "documents")
+    scored = lattice.score_documents(docs, ~_held_out(7, 2), pieces)
+    return scored.withColumn("held_out", _held_out(7, 2))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items found in each document."""
+    return decontamination.find_leaks(
+        _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
+    )
