@@ -14,6 +14,7 @@ from ledgerlens.llm import (
     lattice,
     mixing,
     quality,
+    repeats,
     sharding,
     simhash,
     toxicity,
@@ -110,11 +111,18 @@ def _labels(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return _table(spark, data_dir, "labels").select("doc_id", F.col(name).alias("label"))
 
 
+def toxicity_model(
+    spark: SparkSession, docs: DataFrame, data_dir: str
+) -> toxicity.FactorizationMachine:
+    """A model learnt from the labelled documents among ``docs``, without the
+    fifth that is held out."""
+    return toxicity.train(docs, _labels(spark, data_dir, "toxic"), ~_held_out(5, 0))
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of every document, learnt on four fifths of the labels."""
     docs = _table(spark, data_dir, "documents")
-    model = toxicity.train(docs, _labels(spark, data_dir, "toxic"), ~_held_out(5, 0))
-    scored = toxicity.score_documents(docs, model.score)
+    scored = toxicity.score_documents(docs, toxicity_model(spark, docs, data_dir).score)
     return scored.select(
         "doc_id",
         _held_out(5, 0).alias("held_out"),
@@ -151,3 +159,16 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.find_leaks(
         _table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark")
     )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses and keeps when repeated passages go."""
+    cleaned = repeats.remove_repeats(_table(spark, data_dir, "documents"))
+    removed = F.transform("spans", lambda span: (span["stop"] - span["start"]).cast("bigint"))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate(removed, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
