@@ -24,10 +24,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import text_blocks
+from ledgerlens.session import stored
 
 LENGTH = 400
 # Bytes of an anchor.
@@ -36,6 +37,8 @@ ANCHOR = 16
 # of stretches that it sorts at once.
 STRETCHES = 2000
 SORTED_BYTES = 1 << 20
+# Stretches that a task counts before it sends them on.
+COUNTED_ROWS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _HIGH = np.uint64(0xFFFFFFFF00000000)
 
@@ -81,34 +84,88 @@ def anchors(
     return hashed[place], place, first[real], last[real]
 
 
+_ROWS = {
+    "anchor": pa.int64(),
+    "around": pa.int64(),
+    "doc_id": pa.int64(),
+    "text_id": pa.int64(),
+    "start": pa.int32(),
+    "strings": pa.int32(),
+}
+_ROW_SCHEMA = "anchor bigint, around bigint, doc_id bigint, text_id bigint, start int, strings int"
+
+
+def _anchor_batches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    for rows, data, ends in text_blocks(batches, max_bytes=1 << 20):
+        key, place, first, last = anchors(data, ends, length)
+        whole = memoryview(data)
+        around = [
+            xxhash.xxh3_64_intdigest(whole[a : b + length], at - a)
+            for at, a, b in zip(place.tolist(), first.tolist(), last.tolist())
+        ]
+        owner = np.searchsorted(ends, first, "right") - 1
+        columns = [
+            pa.array(key.view(np.int64)),
+            pa.array(np.array(around, np.uint64).view(np.int64)),
+            rows.column(0).take(pa.array(owner)),
+            rows.column(1).take(pa.array(owner)),
+            pa.array((first - ends[owner]).astype(np.int32)),
+            pa.array((last - first + 1).astype(np.int32)),
+        ]
+        yield pa.RecordBatch.from_arrays(columns, list(_ROWS))
+
+
 def _anchor_rows(docs: DataFrame, length: int) -> DataFrame:
     """``anchor`` and ``around`` (hashes of the run and of the stretch),
     ``doc_id``, ``text_id``, and the stretch's ``start`` and number of strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, ends in text_blocks(batches, max_bytes=1 << 20):
-            key, place, first, last = anchors(data, ends, length)
-            whole = memoryview(data)
-            around = [
-                xxhash.xxh3_64_intdigest(whole[a : b + length], at - a)
-                for at, a, b in zip(place.tolist(), first.tolist(), last.tolist())
-            ]
-            owner = np.searchsorted(ends, first, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array(key.view(np.int64)),
-                    pa.array(np.array(around, np.uint64).view(np.int64)),
-                    rows.column(0).take(pa.array(owner)),
-                    rows.column(1).take(pa.array(owner)),
-                    pa.array((first - ends[owner]).astype(np.int32)),
-                    pa.array((last - first + 1).astype(np.int32)),
-                ],
-                ["anchor", "around", "doc_id", "text_id", "start", "strings"],
-            )
+        return _anchor_batches(batches, length)
+
+    return docs.select("doc_id", "text_id", "text").mapInArrow(run, _ROW_SCHEMA)
+
+
+def _anchor_kinds(docs: DataFrame, length: int) -> DataFrame:
+    """The different stretches of each anchor, with their ``copies`` and ``one``
+    of them: that of the smallest document id.
+
+    Equal stretches are counted within each task first, so one passage in very
+    many documents sends few rows to its anchor's task.
+    """
+
+    def count(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(held, pa.schema(list(_ROWS.items())))
+        anchor, around, doc_id = (table[i].to_numpy() for i in range(3))
+        order = np.lexsort((np.nan_to_num(doc_id), around, anchor))
+        new = np.ones(len(order), bool)
+        new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(around[order]) != 0)
+        first = np.flatnonzero(new)
+        copies = pa.array(np.diff(np.append(first, len(order))))
+        one = table.take(pa.array(order[first])).combine_chunks()
+        return pa.RecordBatch.from_arrays(
+            [*[column.combine_chunks() for column in one.columns], copies], [*_ROWS, "copies"]
+        )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = [], 0
+        for batch in _anchor_batches(batches, length):
+            held.append(batch)
+            rows += len(batch)
+            if rows > COUNTED_ROWS:
+                yield count(held)
+                held, rows = [], 0
+        if rows:
+            yield count(held)
 
-    return docs.select("doc_id", "text_id", "text").mapInArrow(
-        run,
-        "anchor bigint, around bigint, doc_id bigint, text_id bigint, start int, strings int",
+    return (
+        docs.select("doc_id", "text_id", "text")
+        .mapInArrow(run, f"{_ROW_SCHEMA}, copies bigint")
+        .repartition("anchor")
+        .groupBy("anchor", "around")
+        .agg(
+            F.sum("copies").alias("copies"),
+            F.min(F.struct("doc_id", "text_id", "start", "strings")).alias("one"),
+        )
     )
 
 
@@ -239,49 +296,54 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``text_id``, ``start`` and ``stop`` of stretches of bytes that together
     cover every repeated string.  ``docs`` has ``doc_id``, ``text_id`` and
     ``text``; texts with one id are equal."""
-    rows = _anchor_rows(docs, length)
-    kinds = rows.groupBy("anchor", "around").agg(
-        F.count("*").alias("copies"),
-        F.min(F.struct("doc_id", "text_id", "start", "strings")).alias("one"),
+    anchor = Window.partitionBy("anchor")
+    kinds = (
+        _anchor_kinds(docs, length)
+        .withColumn("kinds", F.count("*").over(anchor))
+        .withColumn("fewest", F.min("copies").over(anchor))
     )
+    # Stretches that repeat as a whole, or that differ from others of their anchor.
+    kinds = stored(kinds.where("copies > 1 OR kinds > 1"), "stretches")
     copied = kinds.where("copies > 1").select(
         F.col("anchor").alias("of_anchor"), F.col("around").alias("of_around")
     )
-    whole = rows.join(
-        copied, (F.col("anchor") == F.col("of_anchor")) & (F.col("around") == F.col("of_around"))
-    ).select("text_id", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop"))
-    mixed = (
-        kinds.groupBy("anchor")
-        .agg(F.count("*").alias("kinds"), F.min("copies").alias("fewest"))
-        .where("kinds > 1 AND fewest = 1")
-        .select(F.col("anchor").alias("of_anchor"), "kinds")
+    whole = (
+        _anchor_rows(docs, length)
+        .join(copied, (F.col("anchor") == F.col("of_anchor")) & (F.col("around") == F.col("of_around")))
+        .select("text_id", "start", (F.col("start") + F.col("strings") - 1 + length).alias("stop"))
+        .distinct()
     )
-    wanted = (
-        kinds.join(mixed, F.col("anchor") == F.col("of_anchor"))
-        .groupBy(F.col("one.text_id").alias("of_text"))
-        .agg(
-            F.min("one.doc_id").alias("of_doc"),
-            F.collect_list(
-                F.struct("anchor", "around", "copies", "kinds", "one.start", "one.strings")
-            ).alias("wanted"),
-        )
+    mixed = kinds.where("kinds > 1 AND fewest = 1")
+    few, many = mixed.where(F.col("kinds") <= STRETCHES), mixed.where(F.col("kinds") > STRETCHES)
+    spans = whole.union(_sorted_spans(_cut(docs, few, length), length))
+    if not many.isEmpty():
+        spans = spans.union(_counted_spans(_cut(docs, many, length), length))
+    return spans
+
+
+def _cut(docs: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
+    """The bytes of each stretch, taken from the text of ``one``."""
+    wanted = kinds.groupBy(F.col("one.text_id").alias("of_text")).agg(
+        F.min("one.doc_id").alias("of_doc"),
+        F.collect_list(F.struct("anchor", "around", "copies", "one.start", "one.strings")).alias(
+            "wanted"
+        ),
     )
-    cut = (
-        docs.select("doc_id", "text_id", "text")
-        .join(wanted, F.col("text_id") == F.col("of_text"))
-        .where(F.col("doc_id").eqNullSafe(F.col("of_doc")))
-        .select("text_id", F.col("text").cast("binary").alias("bytes"), F.explode("wanted").alias("at"))
+    return (
+        docs.join(wanted, F.col("text_id") == F.col("of_text"))
+        .select(
+            "text_id",
+            F.col("text").cast("binary").alias("bytes"),
+            # Of equal texts one is cut.  Only text_id joins, as in
+            # remove_repeats(), so that both share one shuffle of the texts.
+            F.explode(F.when(F.col("doc_id").eqNullSafe(F.col("of_doc")), F.col("wanted"))).alias("at"),
+        )
         .select(
             "text_id",
             "at.*",
             F.substring("bytes", F.col("at.start") + 1, F.col("at.strings") - 1 + length).alias("stretch"),
         )
     )
-    return (
-        whole.distinct()
-        .union(_sorted_spans(cut.where(F.col("kinds") <= STRETCHES), length))
-        .union(_counted_spans(cut.where(F.col("kinds") > STRETCHES), length))
-    )
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
