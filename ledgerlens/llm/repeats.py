@@ -33,10 +33,9 @@ from ledgerlens.session import stored
 LENGTH = 400
 # Bytes of an anchor.
 ANCHOR = 16
-# Different stretches of one anchor that a task puts in suffix order, and bytes
-# of stretches that it sorts at once.
-STRETCHES = 2000
-SORTED_BYTES = 1 << 20
+# Bytes of one anchor's stretches that a task puts in suffix order; anchors with
+# more have their strings counted.
+SORTED_BYTES = 1_500_000
 # Stretches that a task counts before it sends them on.
 COUNTED_ROWS = 500_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -170,39 +169,42 @@ def _anchor_kinds(docs: DataFrame, length: int) -> DataFrame:
 
 
 def _ranks(keys: np.ndarray) -> np.ndarray:
-    return np.unique(keys, return_inverse=True)[1].astype(np.int64) + 1
+    """The place of each key among the different keys, from 1."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), np.int64)
+    new[1:] = ordered[1:] != ordered[:-1]
+    ranks = np.empty(len(keys), np.int64)
+    ranks[order] = np.cumsum(new)
+    return ranks
 
 
-def repeated_strings(stretches: list[bytes], groups: np.ndarray, length: int) -> list[np.ndarray]:
+def repeated_strings(stretches: list[bytes], length: int) -> list[np.ndarray]:
     """For each stretch, which of its strings of ``length`` bytes start at
-    another place of the same group too.
+    another place too.
 
-    Suffixes are ranked by their first 8 bytes, then by twice as many each
-    round, as far as the length asks.  Equal strings stand side by side in the
-    order of their places, so the previous smaller position of each is the one
-    before it.
+    Suffixes are ranked by their first 8 bytes, then by three times as many
+    each round, as far as the length asks.  Equal strings stand side by side in
+    the order of their places, so the previous smaller position of each is the
+    one before it.  There must be less than two million bytes.
     """
     sizes = np.array([len(stretch) for stretch in stretches])
     ends = np.cumsum(sizes)
+    count = int(ends[-1])
     data = np.frombuffer(b"".join(stretches) + bytes(8), np.uint8)
-    count = len(data) - 8
-    end_of = np.repeat(ends, sizes)
-    places = np.arange(count)
     words = np.lib.stride_tricks.sliding_window_view(data, 8)[:count]
-    first = np.ascontiguousarray(words).view(">u8").ravel().astype(np.uint64)
-    rank = _ranks(_ranks(first) * (len(stretches) + 1) + np.repeat(groups, sizes))
-
-    def joined(rank: np.ndarray, at: np.ndarray, step: int) -> np.ndarray:
-        after = at + step
-        inside = after < end_of[at]
-        return rank[at] * (count + 1) + np.where(inside, rank[np.where(inside, after, 0)], 0)
-
+    # Beyond the last byte every rank is 0.
+    rank = np.zeros(count + length, np.int64)
+    rank[:count] = _ranks(np.ascontiguousarray(words).view(">u8").ravel().astype(np.uint64))
     span = 8
-    while span * 2 <= length:
-        rank = _ranks(joined(rank, places, span))
-        span *= 2
-    starts = places[places + length <= end_of]
-    key = joined(rank, starts, length - span)
+    while span * 3 <= length:
+        key = rank[:count] * (count + 1) + rank[span : count + span]
+        rank[:count] = _ranks(key * (count + 1) + rank[2 * span : count + 2 * span])
+        span *= 3
+    starts = np.flatnonzero(np.arange(count) + length <= np.repeat(ends, sizes))
+    middle = min(span, length - span)
+    key = rank[starts] * (count + 1) + rank[starts + middle]
+    key = key * (count + 1) + rank[starts + length - span]
     order = np.argsort(key, kind="stable")
     same = key[order][1:] == key[order][:-1]
     repeated = np.zeros(count, bool)
@@ -226,8 +228,7 @@ def _sorted_spans(stretches: DataFrame, length: int) -> DataFrame:
 
     def spans(held: dict) -> pa.RecordBatch:
         out = []
-        groups = np.unique(np.array([anchor for anchor, _ in held]), return_inverse=True)[1]
-        flags = repeated_strings([row[3] for row in held.values()], groups, length)
+        flags = repeated_strings([row[3] for row in held.values()], length)
         for (copies, text_id, start, _), own in zip(held.values(), flags):
             if copies == 1:
                 out += [(text_id, start + a, start + b - 1 + length) for a, b in runs_of(own).tolist()]
@@ -241,7 +242,7 @@ def _sorted_spans(stretches: DataFrame, length: int) -> DataFrame:
         held, size, last = {}, 0, None
         for batch in batches:
             for anchor, around, *row in zip(*(column.to_pylist() for column in batch.columns)):
-                if anchor != last and size > SORTED_BYTES:
+                if anchor != last and size > SORTED_BYTES // 8:
                     yield spans(held)
                     held, size = {}, 0
                 last = anchor
@@ -314,7 +315,9 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         .distinct()
     )
     mixed = kinds.where("kinds > 1 AND fewest = 1")
-    few, many = mixed.where(F.col("kinds") <= STRETCHES), mixed.where(F.col("kinds") > STRETCHES)
+    # A stretch has less than twice the length.
+    most = SORTED_BYTES // (2 * length)
+    few, many = mixed.where(F.col("kinds") <= most), mixed.where(F.col("kinds") > most)
     spans = whole.union(_sorted_spans(_cut(docs, few, length), length))
     if not many.isEmpty():
         spans = spans.union(_counted_spans(_cut(docs, many, length), length))
