@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import text_blocks, texts_of
+from ledgerlens.session import stored
 
 # Most labelled documents that a model is fitted on, chosen by hash.
 TRAINING_DOCUMENTS = 20_000
@@ -59,39 +60,43 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-(self.bias + self.weights[known].sum() + pairs))))
 
 
-def telling_terms(rows: np.ndarray, terms: np.ndarray, labels: np.ndarray) -> np.ndarray:
+def telling_terms(documents: DataFrame) -> np.ndarray:
     """The up to ``TERMS`` terms whose share of documents differs most between
     the classes, measured in standard errors; rare terms tell nothing."""
-    known, at = np.unique(terms, return_inverse=True)
-    seen = np.bincount(at, minlength=len(known))
-    toxic = np.bincount(at, weights=labels[rows], minlength=len(known))
-    share = labels.mean()
-    apart = np.abs(toxic - seen * share) / np.sqrt(seen * share * (1 - share) + 1)
-    chosen = np.argsort(-apart, kind="stable")[:TERMS]
-    return np.sort(known[chosen[(apart[chosen] > 3) & (seen[chosen] >= 4)]])
-
-
-def fit(texts_terms: list[np.ndarray], labels: np.ndarray) -> FactorizationMachine:
-    """Fit on the terms of each document and labels 0 or 1, by gradient steps
-    of adaptive size on shuffled batches.  Without two classes or telling
-    terms the model gives every text the label's share."""
+    count, toxic = documents.agg(F.count("*"), F.sum("label")).first()
+    share = (toxic or 0) / max(count, 1)
+    seen, expected = F.count("*"), F.count("*") * share
+    found = (
+        documents.select("label", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(
+            seen.alias("seen"),
+            (F.abs(F.sum("label") - expected) / F.sqrt(expected * (1 - share) + 1)).alias("apart"),
+        )
+        .where("seen >= 4 AND apart > 3")
+        .orderBy(F.desc("apart"), "term")
+        .limit(TERMS)
+    )
+    return np.array(sorted(row["term"] for row in found.collect()), np.int64)
+
+
+def fit(
+    known: np.ndarray, at: np.ndarray, ends: np.ndarray, labels: np.ndarray
+) -> FactorizationMachine:
+    """Fit on documents with labels 0 or 1, by gradient steps of adaptive size on
+    shuffled batches.
+
+    ``at`` has the places in ``known`` of the terms of one document after
+    another, ``ends`` where each document's end, after a 0.  Without two
+    classes or known terms the model gives every text the label's share.
+    """
     labels = np.asarray(labels, np.float64)
     share = (labels.sum() + 1) / (len(labels) + 2)
     bias = np.log(share / (1 - share))
-    empty = FactorizationMachine(
-        np.zeros(0, np.int64), float(bias), np.zeros(0), np.zeros((0, FACTORS))
-    )
-    if not 0 < labels.sum() < len(labels):
-        return empty
-    rows = np.repeat(np.arange(len(labels)), [len(terms) for terms in texts_terms])
-    terms = np.concatenate(texts_terms)
-    known = telling_terms(rows, terms, labels)
-    if not len(known):
-        return empty
-    at = np.searchsorted(known, terms).clip(max=len(known) - 1)
-    hit = known[at] == terms
-    rows, at = rows[hit], at[hit]
-    first = np.searchsorted(rows, np.arange(len(labels) + 1))
+    if not len(known) or not 0 < labels.sum() < len(labels):
+        return FactorizationMachine(
+            np.zeros(0, np.int64), float(bias), np.zeros(0), np.zeros((0, FACTORS))
+        )
     rng = np.random.RandomState(1)
     parts = [np.array([bias]), np.zeros(len(known)), rng.normal(0, 0.01, (len(known), FACTORS))]
     means = [np.zeros_like(part) for part in parts]
@@ -103,7 +108,7 @@ def fit(texts_terms: list[np.ndarray], labels: np.ndarray) -> FactorizationMachi
             chosen = order[start : start + BATCH]
             x = np.zeros((len(chosen), len(known)), np.float32)
             for i, row in enumerate(chosen):
-                x[i, at[first[row] : first[row + 1]]] = 1
+                x[i, at[ends[row] : ends[row + 1]]] = 1
             b, w, v = parts
             sums = x @ v
             raw = b + x @ w + ((sums**2) - x @ (v**2)).sum(axis=1) / 2
@@ -142,18 +147,29 @@ def train(docs: DataFrame, labels: DataFrame, may_train: Column) -> Factorizatio
             terms = pa.array([sorted(terms_of(t)) for t in texts_of(data, ends)], pa.list_(pa.int64()))
             yield pa.RecordBatch.from_arrays([rows.column(1), terms], ["label", "terms"])
 
-    found = (
+    documents = stored(
         docs.join(F.broadcast(sample), docs["doc_id"] == F.col("id"))
         .select(docs["text"], "label")
-        .mapInArrow(run, "label int, terms array<bigint>")
-        .toArrow()
-    )
-    terms = found["terms"].combine_chunks()
-    values, ends = terms.values.to_numpy(), terms.offsets.to_numpy()
-    return fit(
-        [values[a:b] for a, b in zip(ends[:-1], ends[1:])] or [np.zeros(0, np.int64)],
-        found["label"].to_numpy() if len(found) else np.zeros(1),
+        .mapInArrow(run, "label int, terms array<bigint>"),
+        "training-terms",
     )
+    known = telling_terms(documents)
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [
+                np.flatnonzero(np.isin(known, terms, assume_unique=True))
+                for terms in batch.column("terms").to_pylist()
+            ]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("label"), pa.array(found, pa.list_(pa.int32()))], ["label", "places"]
+            )
+
+    # A few places for each of the sampled documents.
+    found = documents.mapInArrow(places, "label int, places array<int>").toPandas()
+    ends = np.cumsum([0, *map(len, found["places"])])
+    at = np.concatenate([np.zeros(0, np.int64), *found["places"]]).astype(np.int64)
+    return fit(known, at, ends, found["label"].to_numpy())
 
 
 def score_documents(docs: DataFrame, score: Callable[[bytes], float]) -> DataFrame:
