@@ -106,10 +106,11 @@ def _in_blocks(docs: DataFrame, partitions: int) -> DataFrame:
         F.coalesce("text", F.lit("")).alias("text"),
         F.coalesce(-F.col("doc_id").cast("double"), F.lit(float("inf"))).alias("place"),
     )
-    starts[0] = float("-inf")
-    placed = Bucketizer(
-        splits=[*starts, float("inf")], inputCol="place", outputCol="block"
-    ).transform(placed)
+    if last:
+        splits = [float("-inf"), *starts[1:], float("inf")]
+        placed = Bucketizer(splits=splits, inputCol="place", outputCol="block").transform(placed)
+    else:
+        placed = placed.withColumn("block", F.lit(0))
     first = F.lit([-float(cut) for cut in sorted(set(cuts or [0]), reverse=True)])
     heads = F.array_contains(first, F.col("place"))
     own = F.struct(F.col("block").cast("int").alias("block"), F.lit(False).alias("guest"))
