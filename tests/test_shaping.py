@@ -1,7 +1,7 @@
 """Report shaping and the small typing helpers.
 
-Inputs are a priority list of seven categories and the average counts of
-eighteen cities; the expected sizes follow from them."""
+Inputs are a short priority list and the average counts of a few towns; the
+expected sizes follow from them."""
 
 from __future__ import annotations
 
@@ -14,25 +14,11 @@ from ledgerlens.operators import ordering as O
 from ledgerlens.operators import series as S
 from ledgerlens.operators import typing as T
 
-# A priority list of seven categories: transactions and value.
-PRIORITY = [
-    ("PUBLIC", 212214482, 107791432924),
-    ("INTERNATIONAL", 212147527, 107724396447),
-    ("INVESTMENTS", 211532374, 107613592821),
-    ("EDUCATION", 211454073, 107658704394),
-    ("RESTRAUNT", 211232735, 107498499345),
-    ("MEDICAL", 211186104, 107790980756),
-    ("RETAIL", 210643016, 107129506265),
-]
-
-# Average transactions per bundle for eighteen cities.
-AVG_COUNT = [
-    ("Akola", 1469.96), ("Ambala", 1469.83), ("Amritsar", 1474.15), ("Ara", 1470.29),
-    ("Banglore", 1475.76), ("Betul", 1479.90), ("Bhind", 1478.66), ("Bhopal", 1468.42),
-    ("Bhuj", 1472.66), ("Bidar", 1476.32), ("Bikaner", 1471.83), ("Bokaro", 1469.92),
-    ("Bombay", 1471.61), ("Buxar", 1475.75), ("Daman", 1471.84), ("Delhi", 1471.64),
-    ("Doda", 1472.42), ("Durg", 1469.95),
-]
+# A made-up priority list: transactions and value.
+PRIORITY = [("GROCERY", 900, 4000), ("TRAVEL", 800, 5000), ("FUEL", 700, 3000)]
+
+# Made-up average transactions per bundle.
+AVG_COUNT = [("Easton", 12.5), ("Norwick", 40.0), ("Westby", 12.0), ("Sutley", 33.3)]
 
 
 @pytest.fixture()
@@ -42,17 +28,13 @@ def priority(spark):
 
 def test_scale_to_max(spark, priority):
     got = {r.domain: r.bubble_size for r in S.scale_to_max(priority, "total_value", out="bubble_size").collect()}
-    assert got["PUBLIC"] == pytest.approx(1000.0)
-    assert got["MEDICAL"] == pytest.approx(999.9958, abs=1e-4)
-    assert got["RETAIL"] == pytest.approx(993.8592, abs=1e-4)
+    assert got == pytest.approx({"GROCERY": 800.0, "TRAVEL": 1000.0, "FUEL": 600.0})
 
 
 def test_bubble_sizes(spark, priority):
     scaled = S.scale_to_max(priority, "total_value", out="bubble_size")
     got = {r.domain: r.marker_size for r in S.bubble_sizes(scaled, "bubble_size", out="marker_size").collect()}
-    assert got["PUBLIC"] == pytest.approx(1000.0)
-    assert got["MEDICAL"] == pytest.approx(999.3852, abs=1e-4)
-    assert got["RETAIL"] == pytest.approx(100.0)
+    assert got == pytest.approx({"GROCERY": 550.0, "TRAVEL": 1000.0, "FUEL": 100.0})
 
 
 def test_scaling_edge_cases(spark):
@@ -66,15 +48,15 @@ def test_dual_measure_series_in_priority_order(spark, priority):
     order = [F.col("total_transactions").desc(), F.col("domain").asc()]
     out = S.dual_measure_series(priority, "domain", ["total_transactions", "total_value"], order)
     rows = {(r.domain, r.measure): (r.position, r.amount) for r in out.collect()}
-    assert len(rows) == 14
-    assert rows[("PUBLIC", "total_value")] == (1, 107791432924)
-    assert rows[("MEDICAL", "total_transactions")] == (6, 211186104)
+    assert len(rows) == 6
+    assert rows[("GROCERY", "total_value")] == (1, 4000)
+    assert rows[("FUEL", "total_transactions")] == (3, 700)
 
 
 def test_rank_by_measure_dot_plot(spark):
     df = spark.createDataFrame(AVG_COUNT, "location string, avg_transaction_count double")
     got = [r.location for r in O.rank_by_measure(df, "location", "avg_transaction_count").orderBy("position").collect()]
-    assert got[0] == "Bhopal" and got[-1] == "Betul" and len(got) == 18
+    assert got == ["Westby", "Easton", "Sutley", "Norwick"]
 
 
 def test_sort_report_direction_and_ties(spark):
