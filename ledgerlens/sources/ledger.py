@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import join_summary
+from ledgerlens.session import stored
 
 LEDGER_ROWS = "ledger_rows"
 LEDGER_UPLOADS = "ledger_uploads"
@@ -65,94 +65,69 @@ def domain_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, DOMAIN_CODES)
 
 
-def csv_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Read uploaded CSV files with a header line, every column as text.
+def csv_scan(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
+    """Every data line of uploaded CSV files, whatever their headers.
 
-    Columns are bound by header name, not position: ``Date``, ``Domain``,
-    ``Location``, ``Value`` and ``Transaction_count`` (or ``Txn_Count``), in
-    any order and case, become ``txn_date``, ``domain``, ``location``,
-    ``value`` and ``txn_count``.  A column the header lacks is NULL.  Empty
-    fields read as NULL.  ``src_file`` is the name of the file each line
-    came from.
-    """
-    raw = (
-        spark.read.option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    renamed = {}
-    for name in raw.columns:
-        target = HEADER_NAMES.get(name.strip().lower())
-        if target is not None and target not in renamed.values():
-            renamed[name] = target
-    cols = [F.col(f"`{src}`").alias(dst) for src, dst in renamed.items()]
-    missing = [
-        F.lit(None).cast("string").alias(c)
-        for c in RAW_TEXT_COLUMNS
-        if c not in renamed.values()
-    ]
-    src_file = F.element_at(F.split(F.input_file_name(), "/"), -1)
-    out = raw.select(src_file.alias("src_file"), *cols, *missing)
-    return out.select("src_file", *RAW_TEXT_COLUMNS)
-
-
-def read_uploads(
-    spark: SparkSession, path: str, width: int = 5, null_value: str | None = None
-) -> DataFrame:
-    """Read uploaded CSV files whose headers differ from file to file.
-
-    Spark's CSV reader takes the first file's header for all files, so a
-    file that orders its columns differently would be read into the wrong
-    columns.  Here every line is read by position, each file's header line
-    is recognized by its names, and the file's data lines are bound to the
-    columns its own header names (``Date``, ``Domain``, ``Location``,
-    ``Value``, ``Transaction_count`` or ``Txn_Count``, any order and case).
-    A column a header lacks, or names in a way not listed, is NULL.
-
-    Texts are kept exactly: surrounding spaces stay.  An empty field is
-    NULL unless ``null_value`` names the text that marks NULL, in which
-    case empty fields are empty texts.  ``src_file`` is
-    the upload's name: the ``src_file=<name>`` folder the file sits in, or
-    else the file's own name.
+    Spark's CSV reader takes the first file's header for all files, so lines
+    are read by position and bound by the names in their own file's first
+    line: ``Date``, ``Domain``, ``Location``, ``Value`` and
+    ``Transaction_count`` or ``Txn_Count``, in any order and case.  Other
+    columns are left out, and a column that a header lacks or names otherwise
+    is NULL.  A header repeated among the data is no data line.
+
+    Texts are kept exactly: surrounding spaces stay.  An empty field is NULL
+    unless ``null_value`` names the text that marks NULL, in which case empty
+    fields are empty texts.  ``src_file`` is the upload's name: that of the
+    ``src_file=<name>`` folder the file sits in, or else the file's own.
     """
-    positions = [f"_c{i}" for i in range(width)]
-    reader = spark.read
-    if null_value is not None:
-        reader = reader.option("nullValue", null_value)
-    raw = (
+    headers = _headers(spark, path)
+    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
+    reader = spark.read if null_value is None else spark.read.option("nullValue", null_value)
+    lines = (
         reader.option("header", False)
         .option("recursiveFileLookup", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
-        .schema(", ".join(f"{c} string" for c in positions))
+        .schema(", ".join(f"_c{i} string" for i in range(width)))
         .csv(path)
-        .withColumn("_path", F.input_file_name())
+        .select(F.array("*").alias("cells"), F.col("_metadata.file_path").alias("path"))
     )
-    names = HEADER_NAMES
-    known = F.array(*[F.lit(n) for n in names])
+    names = F.slice(F.transform("cells", _header_name), 1, F.size("names"))
+    bound = lines.join(headers, lines["path"] == headers["of_path"]).where(names != F.col("names"))
+    folder = F.regexp_extract("path", r"/src_file=([^/]+)/[^/]*$", 1)
+    name = F.when(folder != "", folder).otherwise(F.element_at(F.split("path", "/"), -1))
+    return bound.select(
+        # A plus sign stands for itself in a path.
+        F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))).alias("src_file"),
+        *[F.get("cells", F.col(f"at_{column}")).alias(column) for column in RAW_TEXT_COLUMNS],
+    )
+
+
+def _header_name(cell: Column) -> Column:
+    """A header cell as it is compared: no byte order mark, quotes or outer
+    spaces, in lower case."""
+    return F.lower(F.trim(F.regexp_replace(F.coalesce(cell, F.lit("")), '[\ufeff"]', "")))
 
-    def name_of(c: str):
-        return F.lower(F.trim(F.col(c)))
 
-    is_header = F.lit(True)
-    for c in positions:
-        is_header = is_header & F.coalesce(F.array_contains(known, name_of(c)), F.lit(False))
-    headers = raw.where(is_header).select(
-        "_path", *[name_of(c).alias(f"_h{i}") for i, c in enumerate(positions)]
+def _headers(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each file: the names in its first line, and the place of each
+    ledger column among them (-1 if it has none)."""
+    lines = (
+        spark.read.option("recursiveFileLookup", True)
+        .text(path)
+        .select(
+            "value", F.col("_metadata.file_path").alias("of_path"), F.col("_metadata.file_block_start").alias("start")
+        )
+        .where("start = 0")
+        .withColumn("line", F.monotonically_increasing_id())
     )
-    data = raw.where(~is_header)
-    bound = join_summary(data, headers, ["_path"])
-    cols = []
-    for target in RAW_TEXT_COLUMNS:
-        sources = [n for n, t in names.items() if t == target]
-        picks = [
-            F.when(F.col(f"_h{i}").isin(sources), F.col(c)) for i, c in enumerate(positions)
-        ]
-        cols.append(F.coalesce(*picks).alias(target))
-    folder = F.regexp_extract(F.col("_path"), r"/src_file=([^/]+)/[^/]*$", 1)
-    src_file = F.when(folder != "", F.url_decode(folder)).otherwise(
-        F.element_at(F.split(F.col("_path"), "/"), -1)
+    names = lines.groupBy("of_path").agg(
+        F.transform(F.split(F.min_by("value", "line"), ","), _header_name).alias("names")
     )
-    return bound.select(src_file.alias("src_file"), *cols)
+    places = []
+    for column in RAW_TEXT_COLUMNS:
+        known = [name for name, target in HEADER_NAMES.items() if target == column]
+        is_column = F.transform("names", lambda name: name.isin(known))
+        places.append((F.array_position(is_column, True) - 1).cast("int").alias(f"at_{column}"))
+    return stored(names.select("of_path", "names", *places), "upload-headers")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import reports as R
 from ledgerlens.operators.typing import type_ledger
-from ledgerlens.sources.ledger import csv_scan, read_uploads
+from ledgerlens.sources.ledger import csv_scan
 
 SMALL_LEDGER = """Date,Domain,Location,Value,Transaction_count
 2022-01-01,RETAIL,North,100,10
@@ -126,7 +126,7 @@ def test_reading_the_folder_twice_counts_twice(spark, tmp_path):
     assert os.path.exists(tmp_path / "a.csv")
 
 
-def test_read_uploads_binds_each_file_by_its_own_header(spark, tmp_path):
+def test_csv_scan_binds_each_file_by_its_own_header(spark, tmp_path):
     # Two made-up uploads with different column orders and header spellings.
     (tmp_path / "src_file=first.csv").mkdir()
     (tmp_path / "src_file=first.csv" / "part-0.csv").write_text(
@@ -135,7 +135,7 @@ def test_read_uploads_binds_each_file_by_its_own_header(spark, tmp_path):
     (tmp_path / "second.csv").write_text(
         "location,VALUE,date,txn_count,domain\nEast,99.5,2022-01-03,n/a,DINING\n"
     )
-    got = sorted(tuple(r) for r in read_uploads(spark, str(tmp_path)).collect())
+    got = sorted(tuple(r) for r in csv_scan(spark, str(tmp_path)).collect())
     assert got == [
         ("first.csv", "2022-01-01", "FUEL", " North ", "10", "5"),
         ("first.csv", "2022-01-02", None, "South", None, "7"),
@@ -143,7 +143,7 @@ def test_read_uploads_binds_each_file_by_its_own_header(spark, tmp_path):
     ]
 
 
-def test_read_uploads_binds_lines_of_a_file_split_across_tasks(spark, tmp_path):
+def test_csv_scan_binds_lines_of_a_file_split_across_tasks(spark, tmp_path):
     # A made-up upload large enough to be read in several splits; only the
     # first split holds the header line.
     lines = ["Location,Value,Date,Transaction_count,Domain"]
@@ -153,7 +153,7 @@ def test_read_uploads_binds_lines_of_a_file_split_across_tasks(spark, tmp_path):
     before = spark.conf.get(key)
     spark.conf.set(key, "8192")
     try:
-        df = read_uploads(spark, str(tmp_path))
+        df = csv_scan(spark, str(tmp_path))
         assert df.rdd.getNumPartitions() > 1
         got = df.collect()
     finally:
@@ -161,3 +161,23 @@ def test_read_uploads_binds_lines_of_a_file_split_across_tasks(spark, tmp_path):
     assert len(got) == 3000
     assert all(r.domain == "FUEL" and r.location.startswith("City") for r in got)
     assert sorted(int(r.value) for r in got) == list(range(3000))
+
+
+def test_csv_scan_keeps_every_line_whatever_the_header(spark, tmp_path):
+    # Made-up uploads with unusual headers and names.
+    files = {
+        "p+q.csv": "Branch,Date,Domain,Location,Value,Transaction_count\n7,d1,A,x,1,2\n",
+        "with space.csv": "Value,Date,Domain,Location\n5,d2,B,y\n",
+        "50%.csv": "\ufeffdate, Domain, Location, Value, Count\nd3,C,z,6,7\n",
+        "twice.csv": "Date,Domain,Location,Value,Txn_Count\nd4,D,u,8,9\n"
+        "Date,Domain,Location,Value,Txn_Count\nd5,E,v,1,2\n",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    assert sorted(map(tuple, csv_scan(spark, str(tmp_path)).collect())) == [
+        ("50%.csv", "d3", "C", "z", "6", None),
+        ("p+q.csv", "d1", "A", "x", "1", "2"),
+        ("twice.csv", "d4", "D", "u", "8", "9"),
+        ("twice.csv", "d5", "E", "v", "1", "2"),
+        ("with space.csv", "d2", "B", "y", "5", None),
+    ]
