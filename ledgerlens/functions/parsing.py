@@ -14,21 +14,24 @@ from pyspark.sql import functions as F
 # space, tab, line feed, carriage return, form feed and vertical tab.
 WHITESPACE = " \t\n\r\f\x0b"
 
-# A business date: a 4-digit year, then an optional 1- or 2-digit month and
-# day, then an optional time of day after a space or 'T'.  Group 1 is the
-# date part, which Spark's date cast completes to the first day when the
+# A time of day from 0:00 to 23:59:59.999999999.
+_TIME_TEXT = r"(?:[01]?\d|2[0-3]):[0-5]?\d(?::[0-5]?\d(?:\.\d{1,9})?)?"
+
+# A business date: a 4-digit year alone, with a month, or with a month and a
+# day, and then only an optional time of day after a space or 'T'.  Group 1 is
+# the date part, which Spark's date cast completes to the first day when the
 # month or day is missing and rejects when the calendar has no such day.
 DATE_TEXT = (
-    r"^(\d{4}(?:-\d{1,2}(?:-\d{1,2})?)?)"
-    r"(?:[ T]\d{1,2}:\d{1,2}(?::\d{1,2}(?:\.\d{1,9})?)?)?$"
+    rf"^(?=\d{{4}}(?:-\d{{1,2}})?\z|\d{{4}}-\d{{1,2}}-\d{{1,2}}(?:[ T]{_TIME_TEXT})?\z)"
+    r"(\d{4}(?:-\d{1,2}){0,2})"
 )
 
 # An integer amount: optional sign, digits, optional fraction.
-INTEGER_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)$"
+INTEGER_TEXT = r"^[+-]?(?:\d+(?:\.\d*)?|\.\d+)\z"
 
 # A decimal floating-point number: optional sign, digits, optional fraction,
 # optional exponent.
-DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?$"
+DECIMAL_TEXT = r"^[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,8 +47,8 @@ def parse_ledger_date(c: Column | str) -> Column:
     """Read a business date as year-month-day.
 
     Accepts ``yyyy``, ``yyyy-M`` and ``yyyy-M-d`` with one- or two-digit
-    month and day, optionally followed by a time of day, after removing
-    surrounding white space.  Impossible dates, other layouts
+    month and day, a full date optionally followed by a time of day, after
+    removing surrounding white space.  Impossible dates, other layouts
     (``3/14/2022``, ``20220314``), words and NULL give NULL.
     """
     date_part = F.regexp_extract(strip_ws(c), DATE_TEXT, 1)

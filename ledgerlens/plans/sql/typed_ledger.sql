@@ -20,7 +20,7 @@ SELECT
   txn_count AS raw_txn_count
 FROM (
   SELECT *,
-    CASE WHEN regexp_full_match(date_t, '\d{4}(-\d{1,2}(-\d{1,2})?)?([ T]\d{1,2}:\d{1,2}(:\d{1,2}(\.\d{1,9})?)?)?')
+    CASE WHEN regexp_full_match(date_t, '\d{4}(-\d{1,2})?|\d{4}-\d{1,2}-\d{1,2}([ T]([01]?\d|2[0-3]):[0-5]?\d(:[0-5]?\d(\.\d{1,9})?)?)?')
          THEN TRY_CAST(
            regexp_extract(date_t, '^(\d{4})', 1) || '-' ||
            coalesce(nullif(regexp_extract(date_t, '^\d{4}-(\d{1,2})', 1), ''), '1') || '-' ||

@@ -30,6 +30,20 @@ def test_lenient_int(spark, text, expected):
     assert _one(spark, P.lenient_int, [text]) == [expected]
 
 
+def test_line_separators_are_no_part_of_a_number(spark):
+    assert _one(spark, P.lenient_int, ["12\u2028", "12.5\u2028", "12.5\x85"]) == [None] * 3
+    assert _one(spark, P.lenient_double, ["12.5\u2028"]) == [None]
+
+
+def test_time_of_day_follows_a_full_date_only(spark):
+    texts = ["2022-01-02 25:99", "2022-03 10:00", "2022 10:00", "2022-01-02\u2028", "2022-01-02T24:00"]
+    assert _one(spark, P.parse_ledger_date, texts) == [None] * 5
+    texts = ["2022-1-2 9:05", "2022-01-02T23:59:59.5", "2022-03", "2022"]
+    assert _one(spark, P.parse_ledger_date, texts) == [
+        dt.date(2022, 1, 2), dt.date(2022, 1, 2), dt.date(2022, 3, 1), dt.date(2022, 1, 1)
+    ]
+
+
 def test_lenient_int_32_bit(spark):
     assert _one(spark, lambda c: P.lenient_int(c, "int"), ["3000000000", "12.9"]) == [None, 12]
 
