@@ -8,8 +8,9 @@ line is counted however late it arrives; the state holds one row per group
 (per city, per category, or per day and category).
 
 Each micro-batch's output goes through ``foreachBatch`` into its own folder
-``batch=<id>/attempt=<id>``.  A batch that is replayed after a restart
-writes a second attempt with the same rows; readers take one attempt per
+``batch=<id>/attempt=<id>``; once it is complete, the attempt is recorded in
+a log beside the table.  A batch that is replayed after a restart writes a
+second attempt with the same rows.  Readers take one recorded attempt per
 batch, so the sink is exactly-once without deleting anything.  Readers of
 the totals take the latest row per key; :func:`compact` writes that state
 as a snapshot now and then, so reads need only the batches after it.
@@ -46,10 +47,29 @@ def read_landing(
     return reader.parquet(landing_dir)
 
 
+def _write_attempt(rows: DataFrame, table: str, part: str) -> None:
+    """Write ``rows`` as a new attempt at ``part`` of a table, then record it.
+
+    A stop while the rows are written leaves an attempt without a record.
+    """
+    attempt = os.path.join(part, f"attempt=a{uuid.uuid4().hex}")
+    rows.write.parquet(os.path.join(table, attempt))
+    rows.sparkSession.range(1).coalesce(1).write.parquet(os.path.join(f"{table}_log", attempt))
+
+
+def _recorded_rows(spark: SparkSession, table: str, part: str) -> DataFrame | None:
+    """The rows of one recorded attempt at each ``part`` of a table."""
+    try:
+        rows, log = spark.read.parquet(table), spark.read.parquet(f"{table}_log")
+    except AnalysisException:
+        return None
+    chosen = log.groupBy(part).agg(F.min("attempt").alias("attempt"))
+    return rows.join(chosen, [part, "attempt"], "left_semi").drop("attempt")
+
+
 def _batch_writer(out_dir: str, name: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
-        path = os.path.join(out_dir, name, f"batch={batch_id}", f"attempt=a{uuid.uuid4().hex}")
-        batch.write.parquet(path)
+        _write_attempt(batch, os.path.join(out_dir, name), f"batch={batch_id}")
 
     return write
 
@@ -67,12 +87,7 @@ def _run(writer, checkpoint: str, outputs_update: bool = True) -> None:
 
 def batch_rows(spark: SparkSession, out_dir: str, name: str) -> DataFrame | None:
     """All rows a sink has written, one attempt per batch, with ``batch``."""
-    try:
-        rows = spark.read.parquet(os.path.join(out_dir, name))
-    except AnalysisException:
-        return None
-    chosen = rows.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return rows.join(chosen, ["batch", "attempt"], "left_semi").drop("attempt")
+    return _recorded_rows(spark, os.path.join(out_dir, name), "batch")
 
 
 def latest_per_key(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -91,16 +106,13 @@ def current_rows(spark: SparkSession, out_dir: str, name: str) -> DataFrame | No
     (see :func:`compact`), as of its batch, and the batches written after
     it.  The filter on ``batch`` prunes older batch folders unread."""
     rows = batch_rows(spark, out_dir, name)
-    try:
-        snaps = spark.read.parquet(_snapshot_root(out_dir, name))
-    except AnalysisException:
+    snaps = _recorded_rows(spark, _snapshot_root(out_dir, name), "upto")
+    if snaps is None:
         return rows
     upto = snaps.agg(F.max("upto")).first()[0]
-    chosen = snaps.where(F.col("upto") == upto)
-    first_attempt = chosen.agg(F.min("attempt")).first()[0]
     snapshot = (
-        chosen.where(F.col("attempt") == first_attempt)
-        .drop("attempt", "upto")
+        snaps.where(F.col("upto") == upto)
+        .drop("upto")
         .withColumn("batch", F.lit(upto).cast(rows.schema["batch"].dataType))
     )
     return snapshot.unionByName(rows.where(F.col("batch") > upto))
@@ -117,9 +129,7 @@ def compact(spark: SparkSession, out_dir: str, name: str, keys: list[str]) -> in
     if rows is None:
         return None
     upto = rows.agg(F.max("batch")).first()[0]
-    latest = latest_per_key(rows, keys)
-    path = os.path.join(_snapshot_root(out_dir, name), f"upto={upto}", f"attempt=a{uuid.uuid4().hex}")
-    latest.write.parquet(path)
+    _write_attempt(latest_per_key(rows, keys), _snapshot_root(out_dir, name), f"upto={upto}")
     return int(upto)
 
 

@@ -70,6 +70,32 @@ def test_replayed_batch_is_read_once(spark, scratch_dir):
     assert _rows(S.domain_priority_result(spark, out)) == _rows(R.domain_priority(type_ledger(lines)))
 
 
+def _leave_unfinished_attempt(spark, out, name):
+    """A part of batch 0 as a stopped run leaves it, with a name that sorts first."""
+    batch = os.path.join(out, name, "batch=0")
+    part = spark.read.parquet(batch).drop("attempt").limit(0)
+    part.write.parquet(os.path.join(batch, "attempt=a0"))
+
+
+def test_unfinished_attempt_is_ignored(spark, scratch_dir):
+    lines, out = _run_waves(spark, scratch_dir, S.update_location_totals)
+    _leave_unfinished_attempt(spark, out, "location_totals")
+    assert _rows(S.location_totals_result(spark, out)) == _rows(R.location_totals(type_ledger(lines)))
+
+
+def test_unfinished_quarantine_attempt_is_ignored(spark, scratch_dir):
+    codes = spark.createDataFrame([("FUEL", "Fuel")], "domain string, title string")
+    lines, out = _run_waves(
+        spark, scratch_dir, lambda l, o, c: S.update_quarantine(l, codes, o, c)
+    )
+    for name in ("quarantine", "clean_ledger"):
+        batch = os.path.join(out, name, "batch=0")
+        full = spark.read.parquet(batch).drop("attempt")
+        full.union(full).write.parquet(os.path.join(batch, "attempt=a0"))
+    assert _rows(S.quarantine_result(spark, out)) == _rows(Q.quarantine(Q.judge_lines(lines, codes)))
+    assert len(S.clean_ledger_result(spark, out).collect()) == 2
+
+
 def test_compaction_keeps_results_and_covers_earlier_batches(spark, scratch_dir):
     landing, out, ckpt = (os.path.join(scratch_dir, n) for n in ("landing", "out", "ckpt"))
     lines = []
