@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.session import join_summary, sized_side
+from ledgerlens.session import stored
 
 # Quartile positions of a box plot.
 QUARTILES = [0.25, 0.5, 0.75]
@@ -105,14 +105,14 @@ def box_outliers(
 ) -> DataFrame:
     """The rows whose value lies strictly outside their group's fences.
 
-    The fence table has one row per group; it is broadcast when its row
-    count is under the limit of :func:`ledgerlens.session.join_summary`,
-    so the rows are filtered where they are read.
+    The fence table has one row per group and is written first, so Spark
+    knows its size; while that is under the broadcast threshold, the rows are
+    filtered where they are read.
     """
-    fences = box_fences(df, by, col).select(by, "lower_fence", "upper_fence")
+    fences = stored(box_fences(df, by, col).select(by, "lower_fence", "upper_fence"), "fences")
     v = F.col(col)
     # The join drops NULL groups and the comparisons drop NULL values.
-    out = join_summary(df, fences, [by]).where(
+    out = df.join(fences, by).where(
         (v < F.col("lower_fence")) | (v > F.col("upper_fence"))
     )
     return out.select(*list(keep), by, col, "lower_fence", "upper_fence")
@@ -132,19 +132,23 @@ def violin_density(
 
     Each distinct value visits only the grid points within
     ``KERNEL_REACH`` bandwidths; the terms it skips are exactly zero in
-    double precision.
+    double precision.  The rows are read once, into a histogram from which
+    everything else is computed.
     """
-    kept = df.select(by, F.col(col).cast("double").alias("_x"))
-    stats = (
-        kept.where(F.col(by).isNotNull())
-        .groupBy(by)
+    hist = stored(_histogram(df.select(by, F.col(col).cast("double").alias("_x")), by, "_x"), "histogram")
+    means = (
+        hist.groupBy(by)
         .agg(
-            F.count("_x").alias("_n"),
-            F.stddev_samp("_x").alias("_s"),
+            F.sum("_w").alias("_n"),
+            (F.sum(F.col("_w") * F.col("_x")) / F.sum("_w")).alias("_mean"),
             F.min("_x").alias("_min"),
             F.max("_x").alias("_max"),
         )
-        .where((F.col("_n") >= 2) & (F.col("_s") > 0))
+        .where("_min < _max")
+    )
+    off = F.col("_x") - F.col("_mean")
+    stats = hist.join(means, by).groupBy(by, "_n", "_min", "_max").agg(
+        F.sqrt(F.sum(F.col("_w") * off * off) / (F.col("_n") - 1)).alias("_s")
     )
     h = F.col("_s") * F.pow(F.col("_n").cast("double"), F.lit(-0.2))
     stats = stats.withColumn("_h", h)
@@ -154,9 +158,8 @@ def violin_density(
             "_hi": F.col("_max") + F.lit(cut) * F.col("_h"),
         }
     ).withColumn("_step", (F.col("_hi") - F.col("_lo")) / F.lit(float(grid - 1)))
-    stats = sized_side(stats)
+    stats = stored(stats, "spreads")
 
-    hist = _histogram(kept, by, "_x")
     reach = F.lit(KERNEL_REACH) * F.col("_h")
     first = F.greatest(F.ceil((F.col("_x") - reach - F.col("_lo")) / F.col("_step")), F.lit(0))
     last = F.least(F.floor((F.col("_x") + reach - F.col("_lo")) / F.col("_step")), F.lit(grid - 1))

@@ -18,7 +18,7 @@ from ledgerlens.functions.parsing import (
     parse_ledger_date,
     present_text,
 )
-from ledgerlens.session import materialize
+from ledgerlens.session import stored
 from ledgerlens.sources.ledger import RAW_TEXT_COLUMNS
 
 # Reasons a line is set aside, in the order they are checked.
@@ -160,12 +160,16 @@ def resent_files(rows: DataFrame) -> DataFrame:
         _line_hash([F.lit("a")]).alias("_h1"),
         _line_hash([F.lit("b")]).alias("_h2"),
     ).distinct()
-    files = hashed.groupBy("src_file").agg(
-        F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("_n"),
-        F.count_distinct("line_no").alias("lines"),
-        F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
-        F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
+    # One row per file, written once: it is joined with itself below.
+    files = stored(
+        hashed.groupBy("src_file").agg(
+            F.min("landed_at").alias("landed_at"),
+            F.count(F.lit(1)).alias("_n"),
+            F.count_distinct("line_no").alias("lines"),
+            F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
+            F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
+        ),
+        "file-contents",
     )
     firsts = files.groupBy("_n", "_s1", "_s2").agg(
         F.min(F.struct("landed_at", "src_file")).alias("_first"),
@@ -173,7 +177,7 @@ def resent_files(rows: DataFrame) -> DataFrame:
     ).where(F.col("_copies") > 1)
     # One row per candidate copy, written once: both the confirmation and
     # the result read it.
-    cand = materialize(
+    cand = stored(
         files.join(firsts, ["_n", "_s1", "_s2"])
         .where(F.col("src_file") != F.col("_first.src_file"))
         .select(
@@ -183,15 +187,17 @@ def resent_files(rows: DataFrame) -> DataFrame:
             F.col("_first.landed_at").alias("first_landed_at"),
             "lines",
             "_n",
-        )
+        ),
+        "candidate-copies",
     )
     # The rows of the files involved (candidates and their first files),
     # read once and written to the checkpoint folder for both sides.
     involved = cand.select("src_file").union(
         cand.select(F.col("first_file").alias("src_file"))
     ).distinct()
-    content = materialize(
-        rows.select("src_file", *_CONTENT).join(involved, "src_file", "left_semi").distinct()
+    content = stored(
+        rows.select("src_file", *_CONTENT).join(involved, "src_file", "left_semi").distinct(),
+        "candidate-lines",
     )
     mine = content.join(cand.select("src_file", "first_file"), "src_file")
     theirs = content.select(

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality as Q
 from ledgerlens.plans.reports import typed_ledger
+from ledgerlens.session import scratch_path
 from ledgerlens.sources.ledger import domain_codes, ledger_rows, ledger_uploads
 
 
 def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines that cannot be used, one per distinct line, with the first
-    failing reason and the raw texts."""
-    judged = Q.judge_lines(ledger_rows(spark, data_dir), domain_codes(spark, data_dir))
-    return Q.quarantine(judged)
+    failing reason and the raw texts.  The quarantine and the clean ledger are
+    written as new tables under the session's checkpoint folder."""
+    paths = write_ledger_split(spark, data_dir, scratch_path(spark, "ledger-split"))
+    return spark.read.parquet(paths["quarantine"])
 
 
 def write_ledger_split(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:

@@ -14,6 +14,7 @@ from ledgerlens.operators import ordering as O
 from ledgerlens.operators import reports as R
 from ledgerlens.operators import series as S
 from ledgerlens.operators.typing import type_ledger
+from ledgerlens.session import scratch_path, stored
 from ledgerlens.sources.ledger import ledger_rows
 
 # The slice charted as grouped bars: three days and two
@@ -148,8 +149,10 @@ def location_count_dot_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_value_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     """The priority list with each total value scaled against the largest."""
-    report = R.domain_priority(typed_ledger(spark, data_dir))
-    return S.scale_to_max(report, "total_value", 1000.0, out="bubble_size")
+    # Written first: the report and its largest value are read separately.
+    report = stored(R.domain_priority(typed_ledger(spark, data_dir)), "priority")
+    ordered = report.orderBy(*R.report_order("domain_priority"))
+    return S.scale_to_max(ordered, "total_value", 1000.0, out="bubble_size")
 
 
 def domain_bubble_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,14 +194,17 @@ def top_days_by_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_typed_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every uploaded ledger line, typed."""
-    return typed_ledger(spark, data_dir)
+    """Every uploaded ledger line, typed, as written to a new table under the
+    session's checkpoint folder."""
+    return write_typed_ledger(spark, data_dir, scratch_path(spark, "typed-ledger"))
 
 
 def ledger_preview_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 1000 typed lines by file name and line number: a small,
-    repeatable sample for local inspection."""
-    return O.bounded_subset(typed_ledger(spark, data_dir), 1000, ["src_file", "line_no"])
+    repeatable sample for local inspection.  Only these lines are typed."""
+    return type_ledger(
+        O.bounded_subset(ledger_rows(spark, data_dir), 1000, ["src_file", "line_no"])
+    )
 
 
 def write_typed_ledger(

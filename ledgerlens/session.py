@@ -13,7 +13,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -69,27 +68,3 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-# Largest number of rows a join side may have to be broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def sized_side(summary: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """A per-group summary table, written to the checkpoint folder and
-    counted: marked for broadcast up to ``max_rows`` rows, else left to be
-    joined by key (adaptive execution then splits hot keys across tasks)."""
-    stable = materialize(summary)
-    return F.broadcast(stable) if stable.count() <= max_rows else stable
-
-
-def join_summary(
-    facts: DataFrame,
-    summary: DataFrame,
-    on: list[str],
-    how: str = "inner",
-    max_rows: int = BROADCAST_ROW_LIMIT,
-) -> DataFrame:
-    """Join fact rows with a per-group summary table (one row per group, so
-    usually small); when it is broadcast the fact rows are not shuffled."""
-    return facts.join(sized_side(summary, max_rows), on, how)
-
