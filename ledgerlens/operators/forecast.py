@@ -8,8 +8,11 @@ date plus a mean day-of-week effect of the trend's residuals:
 
 Days without lines count as 0 transactions.
 
+The slope of a short series is pulled toward zero, so a few early points are
+not extrapolated.
+
 All fitting is done with grouped aggregates (``regr_slope``,
-``regr_intercept``, ``avg``), so every series is fitted in parallel and no
+``avg``), so every series is fitted in parallel and no
 series is gathered in one place.  The last ``settle_days`` days of the
 ledger are left out of the fit, because late lines of those days are still
 arriving.
@@ -17,7 +20,7 @@ arriving.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -41,18 +44,21 @@ def fit_and_forecast(
     daily: DataFrame,
     horizon: int = 28,
     settle_days: int = 7,
-    min_trend_days: int = 28,
+    trend_days: int = 28,
     fit_days: int | None = None,
+    last: Column | None = None,
 ) -> DataFrame:
-    """Fit every series and forecast the ``horizon`` days after the last
-    date of the data.
+    """Fit every series and forecast the ``horizon`` days after ``last``, by
+    default the last date of the data.
 
     A series runs from its first day (or, with ``fit_days``, from that many
     days before the cutoff) to the cutoff, with 0 on days without lines.
-    Series shorter than ``min_trend_days`` get a flat level (their mean)
-    instead of a trend, so a few early points are not extrapolated.
+    The error of a fitted slope falls with the cube of the number of days, so
+    the slope of a series of ``n`` days is multiplied by
+    ``n^3 / (n^3 + trend_days^3)``.
     """
-    last = daily.agg(F.max("txn_date")).scalar()
+    if last is None:
+        last = daily.agg(F.max("txn_date")).scalar()
     cutoff = F.date_sub(last, settle_days)
     recent = F.lit(True) if fit_days is None else F.col("txn_date") > F.date_sub(cutoff, fit_days)
     spans = (
@@ -76,17 +82,18 @@ def fit_and_forecast(
     stats = fit_rows.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("history_days"),
         F.regr_slope(y, t).alias("_slope"),
-        F.regr_intercept(y, t).alias("_icpt"),
+        F.avg(t).alias("_middle"),
         F.avg(y).alias("_mean"),
         F.first("_last").alias("_last"),
     )
-    trended = (F.col("history_days") >= min_trend_days) & F.col("_slope").isNotNull()
-    trend = stats.select(
+    cube = F.pow(F.col("history_days").cast("double"), F.lit(3.0))
+    slope = F.coalesce(F.col("_slope"), F.lit(0.0)) * cube / (cube + float(trend_days) ** 3)
+    trend = stats.withColumn("_b", slope).select(
         *SERIES,
         "history_days",
         "_last",
-        F.when(trended, F.col("_slope")).otherwise(F.lit(0.0)).alias("_b"),
-        F.when(trended, F.col("_icpt")).otherwise(F.col("_mean")).alias("_a"),
+        "_b",
+        (F.col("_mean") - F.col("_b") * F.col("_middle")).alias("_a"),
     )
     resid = fit_rows.join(trend.select(*SERIES, "_a", "_b"), SERIES).select(
         *SERIES,
@@ -121,7 +128,7 @@ def backtest(
     daily: DataFrame,
     horizon: int = 28,
     settle_days: int = 7,
-    min_trend_days: int = 28,
+    trend_days: int = 28,
     fit_days: int | None = None,
 ) -> DataFrame:
     """Held-out accuracy of :func:`fit_and_forecast` per series.
@@ -137,7 +144,7 @@ def backtest(
     fit_end = F.date_sub(last, settle_days + horizon)
     held_end = F.date_sub(last, settle_days)
     train = daily.where(F.col("txn_date") <= fit_end)
-    forecast = fit_and_forecast(train, horizon, 0, min_trend_days, fit_days)
+    forecast = fit_and_forecast(train, horizon, 0, trend_days, fit_days, fit_end)
     actual = daily.where((F.col("txn_date") > fit_end) & (F.col("txn_date") <= held_end))
     compared = forecast.join(
         actual.withColumnRenamed("txn_date", "forecast_date"), [*SERIES, "forecast_date"], "left"

@@ -100,10 +100,22 @@ def committed_rows(spark: SparkSession, root: str, table: str) -> DataFrame | No
 
 
 def new_lines(spark: SparkSession, data_dir: str, files: list[str]) -> DataFrame:
-    """Typed lines of the given files.  The file-name filter reaches the
-    Parquet scan, which skips row groups of other files."""
-    raw = ledger_rows(spark, data_dir).where(F.col("src_file").isin(files))
-    return type_ledger(raw)
+    """Typed lines of the given files.
+
+    Files are loaded in the order they landed, so the range of their landing
+    times, which reaches the Parquet scan, skips the parts of the ledger that
+    other runs read.
+    """
+    first, last = (
+        ledger_uploads(spark, data_dir)
+        .where(F.col("src_file").isin(files))
+        .agg(F.min("landed_at"), F.max("landed_at"))
+        .first()
+    )
+    landed = F.col("landed_at").between(
+        F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
+    )
+    return type_ledger(ledger_rows(spark, data_dir).where(landed & F.col("src_file").isin(files)))
 
 
 def load_run(spark: SparkSession, data_dir: str, root: str, max_files: int = 64) -> int:

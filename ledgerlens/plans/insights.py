@@ -35,7 +35,7 @@ REPORTS = [
 ]
 
 
-def _write_all(tables: dict[str, DataFrame], paths: dict[str, str]) -> None:
+def write_all(tables: dict[str, DataFrame], paths: dict[str, str]) -> None:
     """Write several tables as concurrent Spark jobs.
 
     The jobs are independent, so the scheduler can run their tasks side by
@@ -67,7 +67,7 @@ def publish_insights(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
         "_grain": R.grain_totals(type_ledger(raw)),
     }
     inner_paths = {name: os.path.join(out_dir, name) for name in inner}
-    _write_all(inner, inner_paths)
+    write_all(inner, inner_paths)
 
     stats = spark.read.parquet(inner_paths["_profile_stats"])
     grain = spark.read.parquet(inner_paths["_grain"])
@@ -76,7 +76,7 @@ def publish_insights(spark: SparkSession, data_dir: str, out_dir: str) -> dict[s
     # by their readers (see report_order).
     outputs.update(R.reports_from_grain(grain, sort=False))
     paths = {name: os.path.join(out_dir, name) for name in outputs}
-    _write_all(outputs, paths)
+    write_all(outputs, paths)
     return paths
 
 

@@ -2,8 +2,8 @@
 
 Each ``sql/<name>.sql`` file computes the result of the job of that name
 from the base tables, registered as views under their own names.  A file
-that reads ``typed_ledger`` gets the typing rules of ``typed_ledger.sql``
-as a leading common table expression.
+that reads one of the ``SHARED`` statements by name gets it as a leading common
+table expression.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 TYPED = "typed_ledger"
+SHARED = [TYPED, "resent_file_report", "location_label_map", "clean_ledger_publish"]
 
 
 def read_sql(name: str) -> str:
@@ -20,14 +21,14 @@ def read_sql(name: str) -> str:
 
 
 def oracle_query(name: str) -> str:
-    """The full DuckDB statement for ``name``, typing included."""
+    """The full DuckDB statement for ``name``, with the statements it reads."""
     body = read_sql(name)
-    if TYPED not in body:
+    read = [f"{s} AS (\n{oracle_query(s)}\n)" for s in SHARED if s != name and s in body]
+    if not read:
         return body
-    typed = read_sql(TYPED)
     if body[:4].upper() == "WITH":
-        return f"WITH {TYPED} AS (\n{typed}\n),{body[4:]}"
-    return f"WITH {TYPED} AS (\n{typed}\n)\n{body}"
+        return f"WITH {', '.join(read)},{body[4:]}"
+    return f"WITH {', '.join(read)}\n{body}"
 
 
 def oracle_names() -> list[str]:

@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["ledger_rows", "ledger_uploads", "city_directory", "domain_codes"]
+TABLES = ["ledger_rows", "ledger_uploads", "city_directory", "domain_codes", "upload_slips"]
 
 
 def _norm(v):

@@ -13,7 +13,7 @@ from ledgerlens.operators import forecast as FC
 from ledgerlens.operators import segments as SG
 
 
-def _brute(series: pd.DataFrame, horizon, settle, min_trend):
+def _brute(series: pd.DataFrame, horizon, settle, trend_days):
     last = series.txn_date.max()
     cutoff = last - dt.timedelta(days=settle)
     out = {}
@@ -24,10 +24,9 @@ def _brute(series: pd.DataFrame, horizon, settle, min_trend):
         days = pd.date_range(g.txn_date.min(), cutoff, freq="D").date
         y = g.set_index("txn_date").y.reindex(days, fill_value=0).astype(float).to_numpy()
         t = np.array([(d - dt.date(1970, 1, 1)).days for d in days], dtype=float)
-        if len(days) >= min_trend and len(days) > 1:
-            b, a = np.polyfit(t, y, 1)
-        else:
-            b, a = 0.0, y.mean()
+        b = np.polyfit(t, y, 1)[0] if len(days) > 1 else 0.0
+        b *= len(days) ** 3 / (len(days) ** 3 + trend_days**3)
+        a = y.mean() - b * t.mean()
         resid = y - (a + b * t)
         dow = np.array([(d.isoweekday() % 7) + 1 for d in days])
         effect = {w: resid[dow == w].mean() for w in set(dow)}
@@ -51,7 +50,7 @@ def test_forecast_matches_brute_force(spark):
     df = spark.createDataFrame(rows, "city_id long, city string, clean_domain string, txn_date date, y long")
     got = {
         (r.city_id, r.city, r.clean_domain, r.forecast_date): r.forecast_transactions
-        for r in FC.fit_and_forecast(df, horizon=14, settle_days=3, min_trend_days=28).collect()
+        for r in FC.fit_and_forecast(df, horizon=14, settle_days=3, trend_days=28).collect()
     }
     want = _brute(pd.DataFrame(rows, columns=["city_id", "city", "clean_domain", "txn_date", "y"]), 14, 3, 28)
     assert set(got) == set(want)
@@ -94,6 +93,16 @@ def test_backtest_counts_missing_days_as_zero(spark):
     start = dt.date(2023, 1, 1)
     rows = [(1, "A", "FUEL", start + dt.timedelta(days=d), 10) for d in range(0, 100, 2)]
     df = spark.createDataFrame(rows, "city_id long, city string, clean_domain string, txn_date date, y long")
-    (row,) = FC.backtest(df, horizon=28, settle_days=7, min_trend_days=1000).collect()
+    (row,) = FC.backtest(df, horizon=28, settle_days=7, trend_days=1000).collect()
     assert row.days == 28
     assert row.baseline_mae == pytest.approx(5.0, rel=0.05)
+
+
+def test_backtest_scores_the_held_out_days_after_a_gap(spark):
+    # The last five days of fitting have no lines; each held-out day has 10.
+    start = dt.date(2023, 1, 1)
+    rows = [(1, "A", "FUEL", start + dt.timedelta(days=d), 10) for d in range(100) if not 60 <= d < 65]
+    df = spark.createDataFrame(rows, "city_id long, city string, clean_domain string, txn_date date, y long")
+    (row,) = FC.backtest(df, horizon=28, settle_days=7).collect()
+    assert row.days == 28
+    assert row.baseline_mae == pytest.approx(10 - 600 / 65)
