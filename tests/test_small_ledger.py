@@ -12,7 +12,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators import labels as L
 from ledgerlens.operators import reports as R
+from ledgerlens.operators import trends as T
 from ledgerlens.operators.typing import type_ledger
 from ledgerlens.sources.ledger import csv_scan
 
@@ -93,6 +95,49 @@ def test_location_avg_count(typed):
     assert got[2][0] == "South" and got[2][1] == pytest.approx(13.333333, rel=1e-6)
 
 
+def test_daily_and_monthly_totals(typed):
+    assert set(rows(R.daily_totals(typed))) == {
+        (dt.date(2022, 1, 1), 600, 30, 3), (dt.date(2022, 1, 2), 50, 20, 2),
+        (dt.date(2023, 3, 5), 90, None, 1), (None, 550, 20, 1),
+    }
+    assert set(rows(R.monthly_domain_totals(typed))) == {
+        (2022, 1, "RETAIL", 450, 35, 3), (2022, 1, "MEDICAL", 200, 15, 2),
+        (2023, 3, "PUBLIC", 90, None, 1), (None, None, "MEDICAL", 550, 20, 1),
+    }
+    assert set(rows(R.location_monthly_totals(typed))) == {
+        (2022, 1, "North", 600, 30, 3), (2022, 1, "South", 50, 20, 2),
+        (2023, 3, None, 90, None, 1), (None, None, "South", 550, 20, 1),
+    }
+
+
+def test_daily_transactions_and_trend(typed):
+    daily = R.location_avg_daily_transactions(typed)
+    assert set(rows(daily.select("location", "days", "avg_daily_transactions"))) == {
+        ("North", 1, 30.0), ("South", 1, 20.0)
+    }
+    assert set(rows(T.value_trend(typed))) == {
+        ("RETAIL", 2, 225.0, -350.0), ("MEDICAL", 1, 200.0, None), ("PUBLIC", 1, 90.0, None)
+    }
+
+
+def test_totals_on_cleaned_labels(spark, typed):
+    directory = spark.createDataFrame(
+        [(1, " NORTH", "Hills", ["N"]), (2, "Southtown", None, ["south"])],
+        "city_id long, city string, state string, aliases array<string>",
+    )
+    assert set(rows(L.clean_location_totals(typed, directory))) == {
+        (1, " NORTH", 30, 600, 2, 3), (2, "Southtown", 40, 600, 3, 3), (None, None, None, 90, 0, 1)
+    }
+    assert set(rows(L.state_domain_totals(typed, directory))) == {
+        ("Hills", "RETAIL", 400, 30, 2), ("Hills", "MEDICAL", 200, None, 1),
+        (None, "RETAIL", 50, 5, 1), (None, "MEDICAL", 550, 35, 2), (None, "PUBLIC", 90, None, 1),
+    }
+    codes = spark.createDataFrame([("RETAIL",), ("MEDICAL",)], "domain string")
+    assert rows(L.clean_domain_priority(typed, codes)) == [
+        ("MEDICAL", True, 35, 750), ("RETAIL", True, 35, 450), ("PUBLIC", False, None, 90)
+    ]
+
+
 def test_grain_reports_equal_direct_reports(typed):
     from_grain = R.reports_from_grain(R.grain_totals(typed))
     direct = {
