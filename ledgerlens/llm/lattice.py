@@ -8,19 +8,21 @@ training words.  A word seen in training also has a path of its own, with its
 share of the training tokens; the lattice gets the share of tokens that
 training saw once, which is how often a new word is to be expected.
 
-Texts repeat their own words.  A document's words are therefore drawn from a
-distribution of its own, spread around the corpus's (a Dirichlet prior), and
-its probability is the sum over all such distributions.
+Documents in one language or style share words.  Training documents are
+therefore grouped by their letters, and each group has word shares of its own.
+A document's probability is the sum over the groups it may belong to.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from math import lgamma, log
+from math import log
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,9 +36,10 @@ FREQUENT_PART = 20_000
 # and rounds of fitting.
 PRIOR_PIECES = 100.0
 ROUNDS = 2
-# How close documents keep to the corpus's words: the number of words after
-# which a document's own count as much.
-SPREAD = 3000.0
+# Groups of documents, and the part of a group's words that follows the whole
+# corpus instead.
+GROUPS = 8
+COMMON_PART = 0.02
 WORD_START = "▁".encode()
 # Text whose words are counted together, and cells of words spelled together.
 COUNTED_BYTES = 16 << 20
@@ -162,27 +165,71 @@ class Lattice:
         return used
 
 
-def count_words(docs: DataFrame, may_train: Column) -> DataFrame:
-    """``word``, its number in the documents that ``may_train`` and in all."""
+def letter_profiles(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """One row for each text of a block: square roots of its bytes' shares.
+
+    The highest bit is left out, which puts the bytes of accented letters
+    among the rare control characters, digits and capitals.
+    """
+    texts = len(ends) - 1
+    owner = np.repeat(np.arange(texts), np.diff(ends))
+    counts = np.bincount(owner * 128 + (data & 127), minlength=texts * 128).reshape(texts, 128)
+    return np.sqrt(counts / np.maximum(np.diff(ends), 1)[:, None])
+
+
+def group_centres(docs: DataFrame) -> np.ndarray:
+    """The mean letter profiles of up to ``GROUPS`` groups of like documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, data, ends in text_blocks(batches):
+            rows = pa.array(list(letter_profiles(data, ends)), pa.list_(pa.float64()))
+            yield pa.RecordBatch.from_arrays([rows], ["profile"])
+
+    profiles = docs.select("text").mapInArrow(run, "profile array<double>")
+    # By rows, it also takes fewer different profiles than groups.
+    model = KMeans(k=GROUPS, maxIter=10, seed=1, solver="row").fit(
+        profiles.select(array_to_vector("profile").alias("features"))
+    )
+    return np.array(model.clusterCenters())
+
+
+def count_words(docs: DataFrame, may_train: Column, centres: np.ndarray) -> DataFrame:
+    """``word``, its number in all documents (``seen``) and in each group of
+    those that ``may_train`` (``in_0``, ``in_1``, ...).
+
+    The empty word stands for the ends of documents.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_blocks(batches, max_bytes=COUNTED_BYTES):
-            learnt, other = Counter(), Counter()
-            for trains, text in zip(rows.column(1).to_pylist(), texts_of(data, ends)):
-                (learnt if trains else other).update(text.lower().split())
-            for counted, trains in ((learnt, True), (other, False)):
-                words = pa.array(counted.keys(), pa.binary())
-                numbers = pa.array(counted.values(), pa.int64())
+            apart = (centres**2).sum(axis=1) / 2 - letter_profiles(data, ends) @ centres.T
+            groups = np.where(rows.column(1).to_numpy(zero_copy_only=False), apart.argmin(axis=1), -1)
+            counted = {group: Counter() for group in set(groups.tolist())}
+            for group, text in zip(groups.tolist(), texts_of(data, ends)):
+                counted[group].update(text.lower().split())
+                counted[group][b""] += 1
+            for group, words in counted.items():
                 yield pa.RecordBatch.from_arrays(
-                    [words, numbers if trains else pa.array(np.zeros(len(words), np.int64)), numbers],
-                    ["word", "learnt", "seen"],
+                    [
+                        pa.array(words.keys(), pa.binary()),
+                        pa.array(np.full(len(words), group, np.int32)),
+                        pa.array(words.values(), pa.int64()),
+                    ],
+                    ["word", "group", "number"],
                 )
 
+    def inside(group: int) -> Column:
+        return F.sum(F.when(F.col("group") == group, F.col("number")).otherwise(0))
+
     return (
         docs.select("text", may_train.alias("trains"))
-        .mapInArrow(run, "word binary, learnt bigint, seen bigint")
+        .mapInArrow(run, "word binary, group int, number bigint")
         .groupBy("word")
-        .agg(F.sum("learnt").alias("learnt"), F.sum("seen").alias("seen"))
+        .agg(
+            F.sum("number").alias("seen"),
+            *[inside(group).alias(f"in_{group}") for group in range(len(centres))],
+        )
+        .withColumn("learnt", sum(F.col(f"in_{group}") for group in range(len(centres))))
     )
 
 
@@ -207,7 +254,7 @@ def _used_pieces(words: DataFrame, lattice: Lattice) -> np.ndarray:
     used = np.zeros(len(lattice.scores))
     # One row for each piece of the vocabulary.
     for piece, number in (
-        words.where("learnt > 0")
+        words.where("learnt > 0 AND word != X''")
         .select("word")
         .mapInArrow(run, "piece bigint, used double")
         .groupBy("piece")
@@ -218,14 +265,16 @@ def _used_pieces(words: DataFrame, lattice: Lattice) -> np.ndarray:
     return used
 
 
-def repeated(log_share: float, number: int) -> float:
-    """What ``number`` uses of a word with that log share of the corpus add to a
-    document's log probability, before the document's length is taken off."""
-    first = log(SPREAD) + log_share
-    if number == 1:
-        return first
-    weight = SPREAD * np.exp(log_share)
-    return first + lgamma(weight + number) - lgamma(weight + 1)
+def spell(words: DataFrame, lattice: Lattice) -> DataFrame:
+    """The words with ``spelled``, the logarithm of their lattice probability."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spelled = lattice.log_probabilities(batch.column("word").to_pylist())
+            yield batch.append_column("spelled", pa.array(spelled))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in words.dtypes)
+    return words.mapInArrow(run, f"{schema}, spelled double")
 
 
 def score_documents(docs: DataFrame, may_train: Column, pieces: list[bytes]) -> DataFrame:
@@ -236,114 +285,101 @@ def score_documents(docs: DataFrame, may_train: Column, pieces: list[bytes]) ->
     ``base_score`` (words alone, one added to every count) and ``score`` (the
     lattice).  A NULL text counts as empty: its only token is the end.
     """
-    words = stored(count_words(docs, may_train), "word-counts")
-    trained = docs.where(may_train).count()
-    row = words.agg(
-        F.sum("learnt"), F.sum((F.col("learnt") > 0).cast("int")), F.sum((F.col("learnt") == 1).cast("int")), F.sum("seen")
-    ).first()
-    learnt, different, once, seen = (value or 0 for value in row)
-    total, different = learnt + trained, different + (trained > 0)
-    new_share = (once + 1) / (total + 2)
-    lattice = fit_pieces(words, pieces)
-
-    def base(count):
-        return np.log10((count + 1) / (total + different + 1))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            count = batch.column(1).to_numpy()
-            spelled = np.log(new_share) + lattice.log_probabilities(batch.column(0).to_pylist())
-            with np.errstate(divide="ignore"):
-                own = np.log((1 - new_share) * count / max(total, 1))
-            columns = [
-                pa.array((count > 0).astype(np.int64)),
-                pa.array(base(count)),
-                pa.array(np.logaddexp(spelled, own)),
-            ]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), *columns], ["word", "seen", "known", "base", "log"]
-            )
-
-    scored = stored(
-        words.mapInArrow(score, "word binary, seen bigint, known bigint, base double, log double"),
-        "word-scores",
+    training = docs.where(may_train)
+    centres = np.zeros((1, 128)) if training.isEmpty() else group_centres(training)
+    words = stored(count_words(docs, may_train, centres), "word-counts")
+    inside = [F.col(f"in_{group}") for group in range(len(centres))]
+    ends = F.col("word") == F.lit(b"")
+    # One row of sums: all tokens, different words, and for each group its
+    # tokens, documents, and tokens that training saw once.
+    seen, total, different, *sums = (
+        value or 0
+        for value in words.agg(
+            F.sum("seen"),
+            F.sum("learnt"),
+            F.count_if(F.col("learnt") > 0),
+            *[F.sum(number) for number in inside],
+            *[F.sum(F.when(ends, number)) for number in inside],
+            *[F.sum(F.when((F.col("learnt") == 1) & ~ends, number)) for number in inside],
+        ).first()
     )
-    frequent = {
-        word: tuple(values)
-        for word, *values in scored.where(F.col("seen") * FREQUENT_PART >= seen)
-        .select("word", "known", "base", "log")
-        .collect()
-    }
-    frequent = {bytes(word): values for word, values in frequent.items()}
-    end_share = (1 - new_share) * (trained + 1) / (total + 1)
-    end = int(trained > 0), float(base(trained)), repeated(log(end_share), 1)
-
-    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    tokens, documents, once = np.array(sums, float).reshape(3, -1)
+    new = (once + 1) / (tokens + 2)
+    likely = np.log((documents + 1) / (documents + 1).sum())
+
+    def in_group(group: int) -> Column:
+        """The logarithm of a word's probability in a group."""
+        own = (1 - COMMON_PART) * inside[group] / float(max(tokens[group], 1))
+        share = own + COMMON_PART * F.col("learnt") / float(max(total, 1))
+        known = F.log(float(new[group]) * F.exp("spelled") + float(1 - new[group]) * share)
+        return F.when(F.col("learnt") > 0, known).otherwise(F.col("spelled") + log(new[group]))
+
+    values = [
+        (F.col("learnt") > 0).cast("double"),
+        F.log10((F.col("learnt") + 1) / F.lit(float(total + different + 1))),
+        *[in_group(group) for group in range(len(centres))],
+    ]
+    spelled = stored(spell(words, fit_pieces(words, pieces)), "spelled-words")
+    often = (F.col("seen") * FREQUENT_PART >= seen) | ends
+    frequent = spelled.where(often).select("word", F.array(*values).alias("values")).collect()
+    places = {bytes(row["word"]): place for place, row in enumerate(frequent)}
+    table = np.array([row["values"] for row in frequent])
+
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A text's rare words, and a row with the sums over its other tokens."""
         for rows, data, ends in text_blocks(batches):
-            names, owners, numbers, sums = [], [], [], []
+            names, numbers, sums, many = [], [], [], []
             for row, text in zip(rows.column(1).to_pylist(), texts_of(data, ends)):
                 found = text.lower().split()
-                known, base_sum, log_sum = end
-                rare = 0
+                at, times = [places[b""]], [1]
+                before = len(names)
                 for word, number in Counter(found).items():
-                    values = frequent.get(word)
-                    if values:
-                        known += number * values[0]
-                        base_sum += number * values[1]
-                        log_sum += repeated(values[2], number)
-                    else:
+                    place = places.get(word)
+                    if place is None:
                         names.append(word)
                         numbers.append(number)
-                        rare += 1
+                    else:
+                        at.append(place)
+                        times.append(number)
+                sums += [None] * (len(names) - before)
                 # No word holds a blank, so this row meets no other.
                 names.append(b" %d" % row)
                 numbers.append(len(found) + 1)
-                owners.append((row, rare + 1))
-                log_sum += lgamma(SPREAD) - lgamma(SPREAD + len(found) + 1)
-                sums.append((known, base_sum, log_sum))
-            row, many = np.array(owners).T
-            last = np.cumsum(many) - 1
-            columns = np.zeros((3, len(names)))
-            columns[:, last] = np.array(sums).T
+                sums.append(np.array(times, float) @ table[at])
+                many.append(len(names) - before)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.repeat(row, many)),
+                    pa.array(np.repeat(rows.column(1).to_numpy(), many)),
                     pa.array(names, pa.binary()),
                     pa.array(numbers, pa.int64()),
-                    *map(pa.array, columns),
+                    pa.array(sums, pa.list_(pa.float64())),
                 ],
-                ["row", "name", "number", "known_sum", "base_sum", "log_sum"],
+                ["row", "name", "number", "sums"],
             )
 
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     parts = numbered.select("text", "row").mapInArrow(
-        spread,
-        "row bigint, name binary, number bigint, known_sum double, base_sum double, log_sum double",
-    )
-    whole = F.substring("name", 1, 1) == F.lit(b" ")
-    # The same sum as in repeated().
-    weight = SPREAD * F.exp("log")
-    again = F.aggregate(
-        F.sequence(F.lit(1), F.col("number").cast("int") - 1),
-        F.lit(0.0),
-        lambda total, i: total + F.log(weight + i),
+        split, "row bigint, name binary, number bigint, sums array<double>"
     )
-    uses = log(SPREAD) + F.col("log") + F.when(F.col("number") > 1, again).otherwise(0.0)
-    sums = (
-        parts.join(scored, parts["name"] == scored["word"], "left")
+    summed = (
+        parts.join(spelled.where(~often), F.col("name") == F.col("word"), "left")
         .groupBy("row")
         .agg(
-            F.max(F.when(whole, F.col("number"))).alias("n_tokens"),
-            F.sum(F.coalesce(F.col("number") * F.col("known"), "known_sum")).alias("known"),
-            F.sum(F.coalesce(F.col("number") * F.col("base"), "base_sum")).alias("base"),
-            F.sum(F.coalesce(uses, "log_sum")).alias("log"),
+            F.max(F.when(F.col("sums").isNotNull(), F.col("number"))).alias("n_tokens"),
+            *[
+                F.sum(F.coalesce(F.col("sums")[i], F.col("number") * value)).alias(f"sum_{i}")
+                for i, value in enumerate(values)
+            ],
         )
     )
-    return numbered.select("doc_id", F.col("row").alias("of")).join(sums, F.col("of") == F.col("row")).select(
+    groups = F.array(*[F.col(f"sum_{i + 2}") + float(share) for i, share in enumerate(likely)])
+    best = F.array_max(groups)
+    apart = F.aggregate(groups, F.lit(0.0), lambda total, one: total + F.exp(one - best))
+    return numbered.select("doc_id", F.col("row").alias("of")).join(summed, F.col("of") == F.col("row")).select(
         "doc_id",
         "n_tokens",
-        F.round("known").cast("bigint").alias("n_known"),
+        F.round("sum_0").cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        F.col("base").alias("base_score"),
-        (F.col("log") / log(10)).alias("score"),
+        F.col("sum_1").alias("base_score"),
+        ((best + F.log(apart)) / log(10)).alias("score"),
     )
