@@ -10,7 +10,7 @@ training saw once, which is how often a new word is to be expected.
 
 Documents in one language or style share words.  Training documents are
 therefore grouped by their letters, and each group has word shares of its own.
-A document's probability is the sum over the groups it may belong to.
+A document is scored together with the group that its frequent words fit best.
 """
 
 from __future__ import annotations
@@ -307,28 +307,30 @@ def score_documents(docs: DataFrame, may_train: Column, pieces: list[bytes]) ->
     new = (once + 1) / (tokens + 2)
     likely = np.log((documents + 1) / (documents + 1).sum())
 
-    def in_group(group: int) -> Column:
+    def in_group(group: Column) -> Column:
         """The logarithm of a word's probability in a group."""
-        own = (1 - COMMON_PART) * inside[group] / float(max(tokens[group], 1))
-        share = own + COMMON_PART * F.col("learnt") / float(max(total, 1))
-        known = F.log(float(new[group]) * F.exp("spelled") + float(1 - new[group]) * share)
-        return F.when(F.col("learnt") > 0, known).otherwise(F.col("spelled") + log(new[group]))
-
-    values = [
-        (F.col("learnt") > 0).cast("double"),
-        F.log10((F.col("learnt") + 1) / F.lit(float(total + different + 1))),
-        *[in_group(group) for group in range(len(centres))],
-    ]
+
+        def of_group(numbers: np.ndarray) -> Column:
+            return F.lit(numbers.tolist())[group]
+
+        own = F.array(*inside)[group] * of_group((1 - COMMON_PART) / np.maximum(tokens, 1))
+        share = own + F.col("learnt") * (COMMON_PART / max(total, 1))
+        known = F.log(of_group(new) * F.exp("spelled") + of_group(1 - new) * share)
+        return F.when(F.col("learnt") > 0, known).otherwise(F.col("spelled") + of_group(np.log(new)))
+
+    known = (F.col("learnt") > 0).cast("int")
+    base = F.log10((F.col("learnt") + 1) / F.lit(float(total + different + 1)))
     spelled = stored(spell(words, fit_pieces(words, pieces)), "spelled-words")
     often = (F.col("seen") * FREQUENT_PART >= seen) | ends
-    frequent = spelled.where(often).select("word", F.array(*values).alias("values")).collect()
+    each = [in_group(F.lit(group)) for group in range(len(centres))]
+    frequent = spelled.where(often).select("word", F.array(known, base, *each).alias("values")).collect()
     places = {bytes(row["word"]): place for place, row in enumerate(frequent)}
     table = np.array([row["values"] for row in frequent])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A text's rare words, and a row with the sums over its other tokens."""
         for rows, data, ends in text_blocks(batches):
-            names, numbers, sums, many = [], [], [], []
+            names, numbers, sums, many, groups = [], [], [], [], []
             for row, text in zip(rows.column(1).to_pylist(), texts_of(data, ends)):
                 found = text.lower().split()
                 at, times = [places[b""]], [1]
@@ -345,41 +347,41 @@ def score_documents(docs: DataFrame, may_train: Column, pieces: list[bytes]) ->
                 # No word holds a blank, so this row meets no other.
                 names.append(b" %d" % row)
                 numbers.append(len(found) + 1)
-                sums.append(np.array(times, float) @ table[at])
+                own = np.array(times, float) @ table[at]
+                fits = own[2:] + likely
+                groups.append(int(np.argmax(fits)))
+                sums.append([own[0], own[1], fits.max()])
                 many.append(len(names) - before)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(np.repeat(rows.column(1).to_numpy(), many)),
+                    pa.array(np.repeat(np.array(groups, np.int32), many)),
                     pa.array(names, pa.binary()),
                     pa.array(numbers, pa.int64()),
                     pa.array(sums, pa.list_(pa.float64())),
                 ],
-                ["row", "name", "number", "sums"],
+                ["row", "group", "name", "number", "sums"],
             )
 
     numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
     parts = numbered.select("text", "row").mapInArrow(
-        split, "row bigint, name binary, number bigint, sums array<double>"
+        split, "row bigint, group int, name binary, number bigint, sums array<double>"
     )
     summed = (
         parts.join(spelled.where(~often), F.col("name") == F.col("word"), "left")
         .groupBy("row")
         .agg(
             F.max(F.when(F.col("sums").isNotNull(), F.col("number"))).alias("n_tokens"),
-            *[
-                F.sum(F.coalesce(F.col("sums")[i], F.col("number") * value)).alias(f"sum_{i}")
-                for i, value in enumerate(values)
-            ],
+            F.sum(F.coalesce(F.col("sums")[0].cast("bigint"), F.col("number") * known)).alias("n_known"),
+            F.sum(F.coalesce(F.col("sums")[1], F.col("number") * base)).alias("base_score"),
+            F.sum(F.coalesce(F.col("sums")[2], F.col("number") * in_group(F.col("group")))).alias("log"),
         )
     )
-    groups = F.array(*[F.col(f"sum_{i + 2}") + float(share) for i, share in enumerate(likely)])
-    best = F.array_max(groups)
-    apart = F.aggregate(groups, F.lit(0.0), lambda total, one: total + F.exp(one - best))
     return numbered.select("doc_id", F.col("row").alias("of")).join(summed, F.col("of") == F.col("row")).select(
         "doc_id",
         "n_tokens",
-        F.round("sum_0").cast("bigint").alias("n_known"),
+        "n_known",
         F.lit(total).cast("bigint").alias("train_tokens"),
-        F.col("sum_1").alias("base_score"),
-        ((best + F.log(apart)) / log(10)).alias("score"),
+        "base_score",
+        (F.col("log") / log(10)).alias("score"),
     )
