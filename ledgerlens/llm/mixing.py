@@ -4,12 +4,15 @@ Each source gets a share of the mix in words.  A source whose share is larger
 than itself is taken whole as often as it fits (complete epochs); the rest of
 its share is a weighted sample without replacement by the method of Efraimidis
 and Spirakis: a document with weight w draws u ** (1 / w), and the highest
-draws are taken until their words fill the budget.  Draws come from hashes of
-the documents, so a rerun takes the same ones.
+draws are taken until their words fill the budget.  A document with more words
+than the budget has left is passed over, and later ones that fit are taken.
+Draws come from hashes of the documents, so a rerun takes the same ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,8 +20,8 @@ from ledgerlens.session import stored
 
 # Times a source may be repeated in the mix.
 MAX_EPOCHS = 3
-# Steps of the draws that words are summed in; only the step in which a
-# source's budget ends is sorted document by document.
+# Steps of the draws that words are summed in; only a step in which a document
+# is too large for its source's budget is sorted document by document.
 STEPS = 10_000
 
 
@@ -81,67 +84,120 @@ def targets(sizes: DataFrame, weights: DataFrame) -> DataFrame:
     return sources.select("source", "source_size", target.alias("target"))
 
 
+def _place(draw: float) -> Column:
+    """A place before all documents (draw below 0) or behind them (above 1)."""
+    return F.struct(F.lit(draw).alias("draw"), F.lit(None).cast("bigint").alias("id"))
+
+
+def _next_run(documents: DataFrame, budgets: DataFrame) -> DataFrame:
+    """How far each source's documents can be taken in order of ``place``.
+
+    ``budgets`` has a source (``of``), the words it still needs (``gap``), the
+    place ``after`` which to go on and the ``least`` size to take.  Documents
+    larger than the gap are passed over.  Added are ``before``, the place of the
+    first other one that no longer fits, and the words ``left`` at that place.
+    """
+    same = F.col("source").eqNullSafe(F.col("of"))
+    step = F.floor(F.col("place.draw") * STEPS)
+    fitting = documents.join(budgets, same).where(
+        F.col("size").between(F.col("least"), F.col("gap")) & (F.col("place") > F.col("after"))
+    )
+    upto, fits = F.col("upto"), F.col("upto") <= F.col("gap")
+    ends = (
+        fitting.groupBy("of", "gap", step.alias("step"))
+        .agg(F.sum("size").alias("words"))
+        .withColumn("upto", F.sum("words").over(Window.partitionBy("of").orderBy("step")))
+        .groupBy(F.col("of").alias("end_of"))
+        .agg(
+            F.coalesce(F.max(F.when(fits, upto)), F.lit(0)).alias("whole"),
+            F.min(F.when(~fits, F.col("step"))).alias("end"),
+        )
+    )
+    ends = stored(ends, "mix-steps")
+    in_step = Window.partitionBy("of").orderBy("place")
+    last_steps = (
+        fitting.join(ends, F.col("of").eqNullSafe(F.col("end_of")) & (step == F.col("end")))
+        .withColumn("upto", F.col("whole") + F.sum("size").over(in_step))
+        .groupBy(F.col("of").alias("step_of"))
+        .agg(F.max(F.when(fits, upto)).alias("used"), F.min(F.when(~fits, F.col("place"))).alias("before"))
+    )
+    found = (
+        budgets.join(ends, F.col("of").eqNullSafe(F.col("end_of")), "left")
+        .join(last_steps, F.col("of").eqNullSafe(F.col("step_of")), "left")
+        .select(
+            *budgets.columns,
+            F.coalesce("before", _place(2.0)).alias("before"),
+            (F.col("gap") - F.coalesce("used", "whole", F.lit(0))).alias("left"),
+        )
+    )
+    return stored(found, "mix-run")
+
+
 def plan_mix(documents: DataFrame, weights: DataFrame) -> DataFrame:
     """One row for each source: its ``target``, its complete ``epochs``, and the
-    step (``end``) and ``last`` place up to which documents are taken once more.
+    ``runs`` of documents and the ``filler`` that are taken once more.
 
-    ``documents`` has ``source``, ``size`` and ``place``.  The sample ends
-    before the first document that goes over the budget; the gap it leaves is
-    filled by the one document left (``filler``) whose size comes nearest.
+    ``documents`` has ``source``, ``size`` and ``place``.  A run ends at a
+    document that no longer fits; the next one goes on behind it.  When none is
+    left that fits, the one left whose size comes nearest to the gap is the
+    ``filler``, if the total is nearer to the target with it.
     """
     sizes = documents.groupBy("source").agg(F.sum("size").alias("source_size"))
     shares = stored(
         targets(sizes, weights)
+        .withColumnRenamed("source", "of")
         .withColumn(
             "epochs", F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0)).cast("int")
-        )
-        .withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size")),
+        ),
         "source-shares",
     )
-    step = F.floor(F.col("place.draw") * STEPS).alias("step")
-    steps = documents.groupBy("source", step).agg(F.sum("size").alias("words"))
-    so_far = Window.partitionBy("source").orderBy("step")
-    share = shares.select(F.col("source").alias("of"), "rest")
-    same = F.col("source").eqNullSafe(F.col("of"))
-    ends = (
-        steps.withColumn("upto", F.sum("words").over(so_far))
-        .join(share, same)
-        .where((F.col("upto") > F.col("rest")) & (F.col("upto") - F.col("words") <= F.col("rest")))
-        .select("of", "step", (F.col("rest") - F.col("upto") + F.col("words")).alias("left"))
+    rest = F.col("target") - F.col("epochs") * F.col("source_size")
+    # Documents without words fill no gap: only the first run takes them.
+    budgets = shares.where("source_size > 0").select(
+        "of", rest.alias("gap"), _place(-1.0).alias("after"), F.lit(0).alias("least")
     )
-    ends = stored(ends, "last-steps")
-    in_step = Window.partitionBy("source", "step").orderBy("place")
-    fitting = (
-        documents.select("source", "size", "place", step)
-        .join(ends.withColumnRenamed("step", "end_step"), same & (F.col("step") == F.col("end_step")))
-        .withColumn("upto", F.sum("size").over(in_step))
-        .where(F.col("upto") <= F.col("left"))
-        .groupBy(F.col("source").alias("taken_of"))
-        .agg(F.max("place").alias("last"), F.max("upto").alias("used"))
+    found = [_next_run(documents, budgets)]
+    while True:
+        budgets = found[-1].where("before.draw <= 1 AND left >= 1").select(
+            "of", F.col("left").alias("gap"), F.col("before").alias("after"), F.lit(1).alias("least")
+        )
+        if budgets.isEmpty():
+            break
+        found.append(_next_run(documents, budgets))
+    runs = (
+        reduce(DataFrame.unionAll, found)
+        .groupBy(F.col("of").alias("run_of"))
+        .agg(
+            F.collect_list(F.struct("after", "before", "least", "gap")).alias("runs"),
+            F.min("left").alias("left"),
+        )
     )
     plan = stored(
-        shares.withColumnRenamed("source", "of")
-        .join(ends.withColumnRenamed("of", "end_of"), F.col("of").eqNullSafe(F.col("end_of")), "left")
-        .join(fitting, F.col("of").eqNullSafe(F.col("taken_of")), "left")
-        .withColumn("gap", F.col("left") - F.coalesce("used", F.lit(0)))
-        .select("of", "source_size", "target", "epochs", F.col("step").alias("end"), "last", "gap"),
-        "mix-budgets",
+        shares.join(runs, F.col("of").eqNullSafe(F.col("run_of")), "left").drop("run_of"), "mix-budgets"
     )
-    off = F.abs(F.col("size") - F.col("gap"))
+    off = F.abs(F.col("size") - F.col("left"))
     filler = (
-        documents.join(plan, same)
-        .where(~_sampled() & (off < F.col("gap")))
-        .groupBy(F.col("of").alias("filler_of"))
+        documents.join(plan, F.col("source").eqNullSafe(F.col("of")))
+        .where((off < F.col("left")) & ~_sampled())
+        .groupBy(F.col("of").alias("filler_of"), "left", "place")
+        .agg(F.sum("size").alias("size"))
+        .where(off < F.col("left"))
+        .groupBy("filler_of")
         .agg(F.min(F.struct(off.alias("off"), "place"))["place"].alias("filler"))
     )
     filled = plan.join(filler, F.col("of").eqNullSafe(F.col("filler_of")), "left")
-    return stored(filled.drop("filler_of", "gap"), "mix-plan")
+    return stored(filled.drop("filler_of", "left"), "mix-plan")
 
 
 def _sampled() -> Column:
-    """Whether a document's place comes before the end of its source's sample."""
-    step = F.floor(F.col("place.draw") * STEPS)
-    inside = (step < F.col("end")) | ((step == F.col("end")) & (F.col("place") <= F.col("last")))
+    """Whether a document lies in one of its source's runs and fits there."""
+    place, size = F.col("place"), F.col("size")
+    inside = F.exists(
+        "runs",
+        lambda run: (place > run["after"])
+        & (place < run["before"])
+        & size.between(run["least"], run["gap"]),
+    )
     return F.coalesce(inside, F.lit(False))
 
 

@@ -62,6 +62,30 @@ def test_full_sources_leave_words_to_the_others(spark):
     assert np.isclose(found["b"], 1480 / 3) and np.isclose(found[None], 2960 / 3)
 
 
+def test_mix_passes_over_documents_too_large_for_the_budget(spark):
+    # Sizes in order of draw; "rest" takes what is over 1,000 words for each source.
+    sizes = {
+        "a": [300, 5000, 400, 350, 250, 40, 30, 2000],
+        "b": [5000, 4000, 90, 3000, 900, 7, 3, 8],
+        "c": [700, 5000, 500, 450, 310],
+        None: [0, 5000, 600, 0, 600, 600],
+        "rest": [50_000],
+    }
+    total = sum(map(sum, sizes.values()))
+    docs = spark.createDataFrame(
+        [(of, size, ((i + 0.5) / 10, i)) for of, found in sizes.items() for i, size in enumerate(found)],
+        "source string, size long, place struct<draw:double,id:long>",
+    )
+    weights = spark.createDataFrame(
+        [(of, 1000.0 if of != "rest" else total - 4000.0) for of in sizes], "source string, weight double"
+    )
+    taken = defaultdict(list)
+    for row in mixing.with_copies(docs, mixing.plan_mix(docs, weights)).orderBy("place").collect():
+        if row.copies:
+            taken[row.source].append(row.place.id)
+    assert taken == {"a": [0, 2, 4, 5], "b": [2, 4, 5, 6], "c": [0, 4], None: [0, 2, 3, 4], "rest": [0]}
+
+
 def test_mix_of_odd_documents(documents, nothing):
     mixed = mixing.mix_documents(documents)
     assert mixed.columns == documents.columns
