@@ -1,12 +1,13 @@
 """Finding benchmark items in documents.
 
-Every stretch of a document as long as a benchmark item gets a SimHash of its
-word shingles, as each item has.  The 64 bits are cut into eight blocks; two
-fingerprints at most ``RADIUS`` bits apart differ in at most two bits of some
-block, so looking each block up with up to two bits changed finds them all.
-What is found is checked by the exact similarity of the shingles with their
-counts.  Stretches that share no shingle with any item are passed over: their
-similarity is zero.
+Stretches of a document as long as a benchmark item are candidates if enough of
+their word shingles occur in the benchmark: a similar stretch has at least the
+share ``SIMILARITY`` of the item's shingles.  Each candidate gets a SimHash, as
+each item has, and is compared with every item of its length.  The 64 bits are
+cut into eight blocks; two fingerprints at most ``RADIUS`` bits apart differ in
+at most two bits of some block, so pairs without such a block are left out
+before all bits are counted.  What is found is checked by the exact similarity
+of the shingles with their counts.
 """
 
 from __future__ import annotations
