@@ -9,9 +9,9 @@ else.  Such strings are found without comparing every place with every other:
    stretch of some hundred strings.
 2. Anchors with equal stretches around them repeat as a whole.  They are
    counted by hash, so that passages copied many times cost one row a task.
-3. Where an anchor has stretches that differ, these are put in suffix order.
-   The previous smaller position in that order is a string's longest earlier
-   match; a string and its match are repeated if it is long enough.
+3. Where an anchor has stretches that differ, their strings of ``length`` bytes
+   are put in order.  Equal ones stand side by side there and are repeated; how
+   far a match goes on beyond ``length`` is not worked out.
 
 Stretches never cross documents.  Anchors with very many different stretches
 have their strings counted one by one instead, which spreads over all tasks.
@@ -184,9 +184,8 @@ def repeated_strings(stretches: list[bytes], length: int) -> list[np.ndarray]:
     another place too.
 
     Suffixes are ranked by their first 8 bytes, then by three times as many
-    each round, as far as the length asks.  Equal strings stand side by side in
-    the order of their places, so the previous smaller position of each is the
-    one before it.  There must be less than two million bytes.
+    each round, as far as the length asks.  Equal strings then stand side by
+    side.  There must be less than two million bytes.
     """
     sizes = np.array([len(stretch) for stretch in stretches])
     ends = np.cumsum(sizes)
