@@ -11,6 +11,7 @@ from ledgerlens.llm import (
     credentials,
     decontamination,
     fingerprints,
+    jaccard,
     lattice,
     mixing,
     quality,
@@ -172,3 +173,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+# Words in a shingle, and the percentage of shared shingles that links documents.
+JACCARD_WORDS = 4
+JACCARD_PERCENT = 85
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of documents with mostly the same word shingles that each one is in."""
+    docs = _table(spark, data_dir, "documents")
+    return jaccard.similar_groups(docs, JACCARD_WORDS, JACCARD_PERCENT)
