@@ -19,6 +19,7 @@ from ledgerlens.llm import (
     sharding,
     simhash,
     toxicity,
+    whitening,
 )
 from ledgerlens.session import stored
 
@@ -184,3 +185,15 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of documents with mostly the same word shingles that each one is in."""
     docs = _table(spark, data_dir, "documents")
     return jaccard.similar_groups(docs, JACCARD_WORDS, JACCARD_PERCENT)
+
+
+# Steps of an embedding's entries and the number that zero becomes; components kept.
+ENTRY_STEPS = 64
+ENTRY_OFFSET = 1_000_000
+COMPONENTS = 16
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading uncorrelated components of every embedding."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return whitening.whiten(whitening.encode(embeddings, ENTRY_STEPS, ENTRY_OFFSET), COMPONENTS)
