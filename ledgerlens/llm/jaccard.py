@@ -21,7 +21,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.batches import text_blocks
@@ -110,8 +110,9 @@ def _profiles(docs: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _rarity(profiles: DataFrame) -> np.ndarray:
-    """For each slot a small number that grows with its count."""
+def _rarity(profiles: DataFrame) -> tuple[np.ndarray, int]:
+    """For each slot a small number that grows with its count, and the number
+    from which a slot is so full that one shingle may fill it."""
     total = (
         profiles.where("counts IS NOT NULL")
         .select(F.posexplode("counts").alias("slot", "n"))
@@ -119,29 +120,34 @@ def _rarity(profiles: DataFrame) -> np.ndarray:
         .agg(F.sum("n").alias("n"))
         .toArrow()
     )
-    levels = np.zeros(1 << SLOT_BITS, np.uint8)
-    levels[total["slot"].to_numpy()] = 4 * np.log2(total["n"].to_numpy() + 1)
-    return levels
+    counts = np.zeros(1 << SLOT_BITS)
+    counts[total["slot"].to_numpy()] = total["n"].to_numpy()
+    levels = (4 * np.log2(counts + 1)).astype(np.uint8)
+    return levels, int(4 * np.log2(8 * counts.mean() + 1000))
 
 
-def _prefixes(docs: DataFrame, words: int, percent: int, levels: np.ndarray) -> DataFrame:
+def _prefixes(
+    docs: DataFrame, words: int, percent: int, levels: np.ndarray, frequent: int
+) -> DataFrame:
     """A row for each shingle in each document's prefix: ``n`` shingles in the
-    set, ``at`` the shingle's place, and ``rest``, the parities of the number of
-    later shingles in 64 parts of all shingles."""
+    set, ``at`` the shingle's place, ``rest``, the parities of the number of
+    later shingles in 64 parts of all shingles, and whether it is ``frequent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_blocks(batches):
-            taken, sizes, places, rests, of = [], [], [], [], []
+            taken, sizes, places, rests, full, of = [], [], [], [], [], []
             for row, found in enumerate(shingle_sets(data, ends, words)):
                 n = len(found)
                 if not n:
                     continue
-                order = np.argsort(levels[_slot(found)], kind="stable")
-                found = found[order]
+                level = levels[_slot(found)]
+                order = np.argsort(level, kind="stable")
+                found, level = found[order], level[order]
                 length = n - -(-percent * n // 100) + 1
                 bits = np.uint64(1) << (found & np.uint64(63))
                 parity = np.bitwise_xor.accumulate(bits[::-1])[::-1] ^ bits
                 taken.append(found[:length])
+                full.append(level[:length] >= frequent)
                 rests.append(parity[:length])
                 places.append(np.arange(length, dtype=np.int32))
                 sizes.append(np.full(length, n, np.int32))
@@ -151,29 +157,27 @@ def _prefixes(docs: DataFrame, words: int, percent: int, levels: np.ndarray) ->
                     [pa.array(np.concatenate(taken).view(np.int64)),
                      rows.column(0).take(pa.array(np.concatenate(of))),
                      pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places)),
-                     pa.array(np.concatenate(rests).view(np.int64))],
-                    ["shingle", "id", "n", "at", "rest"],
+                     pa.array(np.concatenate(rests).view(np.int64)), pa.array(np.concatenate(full))],
+                    ["shingle", "id", "n", "at", "rest", "frequent"],
                 )
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "shingle bigint, id bigint, n int, at int, rest bigint"
+        run, "shingle bigint, id bigint, n int, at int, rest bigint, frequent boolean"
     )
 
 
-def _sets(docs: DataFrame, words: int) -> DataFrame:
-    """``id`` and ``shingles``, the whole set, of each document."""
+def _meetings(prefixes: DataFrame) -> DataFrame:
+    """The rows whose shingle other documents have in their prefixes too.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, ends in text_blocks(batches):
-            found = [pa.array(x.view(np.int64)) for x in shingle_sets(data, ends, words)]
-            bounds = np.cumsum([0, *map(len, found)], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [rows.column(0), pa.ListArray.from_arrays(bounds, pa.concat_arrays(found))],
-                ["id", "shingles"],
-            )
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "id bigint, shingles array<bigint>"
+    Rows of one shingle come together to see that; those of frequent shingles are
+    taken to be shared and stay apart, so no task gets more than its part.
+    """
+    together = Window.partitionBy("shingle", F.when(F.col("frequent"), F.col("id")))
+    return (
+        prefixes.where("id IS NOT NULL")
+        .select("*", F.min("id").over(together).alias("low"), F.max("id").over(together).alias("high"))
+        .where("frequent OR low < high")
+        .drop("low", "high", "frequent")
     )
 
 
@@ -194,18 +198,23 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     )
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are similar enough."""
-    one = sets.select(F.col("id").alias("a"), F.col("shingles").alias("first"))
-    two = sets.select(F.col("id").alias("b"), F.col("shingles").alias("second"))
-    shared = F.size(F.array_intersect("first", "second")).cast("bigint")
-    return (
-        pairs.join(one, "a")
-        .join(two, "b")
-        .select("a", "b", shared.alias("shared"), (F.size("first") + F.size("second")).alias("both"))
-        .where(f"{100 + percent} * shared >= {percent} * both")
-        .select("a", "b")
-    )
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of ids whose whole texts are similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, ends in text_blocks([batch], "first"):
+                (_, other, stops), = text_blocks([rows], "second", 1 << 62)
+                similar = []
+                for one, two in zip(shingle_sets(data, ends, words), shingle_sets(other, stops, words)):
+                    shared = len(np.intersect1d(one, two, assume_unique=True))
+                    similar.append((100 + percent) * shared >= percent * (len(one) + len(two)))
+                yield rows.select(["a", "b"]).filter(pa.array(similar))
+
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("id"), "text")
+    one = texts.withColumnsRenamed({"id": "a", "text": "first"})
+    two = texts.withColumnsRenamed({"id": "b", "text": "second"})
+    return pairs.join(one, "a").join(two, "b").mapInArrow(run, "b bigint, a bigint").distinct()
 
 
 def _open_shingles(members: DataFrame) -> DataFrame:
@@ -220,8 +229,8 @@ def _open_shingles(members: DataFrame) -> DataFrame:
     )
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``node`` and ``component`` of documents tied to one with a smaller id.
+def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame | None:
+    """Pairs of similar documents, enough to hold every group together.
 
     ``members`` has a row for each document and shingle at which it meets others.
     """
@@ -254,7 +263,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             met = met.join(tried, ["a", "b"], "left_anti")
         met = stored(met.select("a", "b"), "meeting-pairs")
         tried = met if tried is None else tried.union(met)
-        found = stored(_verified(met, sets, percent), "similar-pairs")
+        found = stored(_verified(met, docs, words, percent), "similar-pairs")
         links = found if links is None else links.union(found)
         if last:
             break
@@ -264,7 +273,7 @@ def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             members.drop("component")
             .join(tied, members["id"] == tied["node"], "left")
             .select("shingle", "id", "n", "at", "rest", F.coalesce("component", "id").alias("component")),
-            "prefixes",
+            "meetings",
         )
     return links
 
@@ -280,7 +289,6 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     An empty table gives no rows.
     """
     profiles = stored(_profiles(docs, words), "shingle-profiles")
-    prefixes = stored(_prefixes(docs, words, percent, _rarity(profiles)), "prefixes").where("id IS NOT NULL")
     known = profiles.where("counts IS NULL")
     classes = stored(
         known.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -288,24 +296,14 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
         .agg(F.min("doc_id").alias("class_id")),
         "shingle-classes",
     )
-    shared = stored(
-        prefixes.groupBy("shingle")
-        .agg(F.min("id").alias("low"), F.max("id").alias("high"))
-        .where("low < high")
-        .select("shingle"),
-        "shared-shingles",
-    )
     chosen = classes.select(F.col("class_id").alias("id"))
-    members = stored(
-        prefixes.join(shared, "shingle").join(chosen, "id", "left_semi").distinct(), "meetings"
-    )
-    wanted = stored(members.select(F.col("id").alias("doc_id")).distinct(), "meeting-documents")
-    sets = stored(_sets(docs.select("doc_id", "text").join(wanted, "doc_id"), words), "shingle-sets")
+    prefixes = _prefixes(docs, words, percent, *_rarity(profiles))
+    members = stored(_meetings(prefixes).join(chosen, "id", "left_semi").distinct(), "meetings")
     placed = stored(known.join(classes, "digest", "left").select("doc_id", "n_shingles", "class_id"), "placed")
     # Rows that repeat an id tie the classes of their texts.
     repeated = placed.groupBy("doc_id").count().where("count > 1").select("doc_id")
     edges = placed.join(repeated, "doc_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
-    links = _links(members, sets, percent)
+    links = _links(members, docs, words, percent)
     tied = connected_components(edges if links is None else edges.union(links))
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
     return (
