@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import (
+    alignment,
     credentials,
     decontamination,
     fingerprints,
@@ -197,3 +199,14 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The leading uncorrelated components of every embedding."""
     embeddings = _table(spark, data_dir, "embeddings")
     return whitening.whiten(whitening.encode(embeddings, ENTRY_STEPS, ENTRY_OFFSET), COMPONENTS)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document.  ``TOKENIZER_DIR`` names the folder
+    of their files."""
+    folder = Path(os.environ["TOKENIZER_DIR"])
+    return alignment.align_documents(
+        _table(spark, data_dir, "documents"),
+        (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"),
+        (folder / "piece_bpe_32k.model").read_bytes(),
+    )
