@@ -89,16 +89,6 @@ def lenient_double(c: Column | str) -> Column:
     return F.when(F.abs(d) < F.lit(float("inf")), d)
 
 
-def coerce_numeric(c: Column | str) -> Column:
-    """Convert any text to a double, turning junk and NaN into NULL.
-
-    Unlike :func:`lenient_double` it accepts whatever Spark's double cast
-    accepts, including ``Infinity``.
-    """
-    d = strip_ws(c).try_cast("double")
-    return F.nanvl(d, F.lit(None).cast("double"))
-
-
 def clean_label(c: Column | str) -> Column:
     """A category code: trimmed and upper-cased; NULL when nothing remains."""
     t = F.upper(strip_ws(c))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import (
-    coerce_numeric,
+    lenient_double,
     lenient_int,
     parse_date_with_format,
     parse_ledger_date,
@@ -77,9 +77,10 @@ def parse_date(df: DataFrame, col: str, fmt: str | None = None) -> DataFrame:
     return df.withColumn(col, parsed)
 
 
-def coerce_numeric_columns(df: DataFrame, cols: Iterable[str]) -> DataFrame:
-    """Replace text columns with doubles; junk and NaN become NULL."""
-    return df.withColumns({c: coerce_numeric(c) for c in cols})
+def coerce_numeric(df: DataFrame, cols: Iterable[str]) -> DataFrame:
+    """Replace text columns with the decimal numbers they hold; junk becomes
+    NULL."""
+    return df.withColumns({c: lenient_double(c) for c in cols})
 
 
 def drop_missing(df: DataFrame, subset: Iterable[str]) -> DataFrame:

@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.parsing import lenient_double
 from ledgerlens.operators import distributions as D
+from ledgerlens.operators.typing import coerce_numeric
 from ledgerlens.plans.reports import typed_ledger
 from ledgerlens.sources.ledger import ledger_rows
 
@@ -15,10 +15,8 @@ from ledgerlens.sources.ledger import ledger_rows
 def _lenient_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger lines with the count read as any decimal number, the way the
     box plot reads it."""
-    raw = ledger_rows(spark, data_dir)
-    return raw.select(
-        "src_file", "line_no", "location", lenient_double("txn_count").alias("txn_count")
-    )
+    raw = ledger_rows(spark, data_dir).select("src_file", "line_no", "location", "txn_count")
+    return coerce_numeric(raw, ["txn_count"])
 
 
 def count_box_by_location(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.session import stored
@@ -68,33 +68,48 @@ def domain_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, path: str, null_value: str | None = None) -> DataFrame:
     """Every data line of uploaded CSV files, whatever their headers.
 
-    Spark's CSV reader takes the first file's header for all files, so lines
-    are read by position and bound by the names in their own file's first
-    line: ``Date``, ``Domain``, ``Location``, ``Value`` and
+    A file's header is its first line that isn't blank.  Lines are bound by its
+    names: ``Date``, ``Domain``, ``Location``, ``Value`` and
     ``Transaction_count`` or ``Txn_Count``, in any order and case.  Other
     columns are left out, and a column that a header lacks or names otherwise
-    is NULL.  A header repeated among the data is no data line.
+    is NULL; of columns with the same name the first counts.  A later line that
+    repeats the header is data like any other.  Blank lines are not.
 
     Texts are kept exactly: surrounding spaces stay.  An empty field is NULL
     unless ``null_value`` names the text that marks NULL, in which case empty
     fields are empty texts.  ``src_file`` is the upload's name: that of the
     ``src_file=<name>`` folder the file sits in, or else the file's own.
+
+    The files are read once, when this is called, into a table under the
+    checkpoint folder.  Fields must not hold line breaks; for those that do, see
+    :mod:`ledgerlens.sources.landing`.
     """
-    headers = _headers(spark, path)
-    width = headers.agg(F.max(F.size("names"))).first()[0] or 1
-    reader = spark.read if null_value is None else spark.read.option("nullValue", null_value)
-    lines = (
-        reader.option("header", False)
-        .option("recursiveFileLookup", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("escape", '"')
-        .schema(", ".join(f"_c{i} string" for i in range(width)))
-        .csv(path)
-        .select(F.array("*").alias("cells"), F.col("_metadata.file_path").alias("path"))
+    lines = stored(
+        spark.read.option("recursiveFileLookup", True)
+        .text(path)
+        .select(
+            "value",
+            F.col("_metadata.file_path").alias("path"),
+            # Ascending in each file, also where several tasks read it.
+            F.struct(
+                F.col("_metadata.file_block_start").alias("start"),
+                F.monotonically_increasing_id().alias("line"),
+            ).alias("place"),
+        )
+        .where(F.trim("value") != ""),
+        "upload-lines",
+    )
+    headers = _headers(lines)
+    width = headers.agg(F.max("width")).first()[0] or 1
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+    if null_value is not None:
+        options["nullValue"] = null_value
+    cells = F.from_csv("value", ", ".join(f"_c{i} string" for i in range(width)), options)
+    bound = (
+        lines.join(headers, lines["path"] == headers["of_path"])
+        .where(F.col("place") != F.col("first"))
+        .withColumn("cells", F.array(*[cells[f"_c{i}"] for i in range(width)]))
     )
-    names = F.slice(F.transform("cells", _header_name), 1, F.size("names"))
-    bound = lines.join(headers, lines["path"] == headers["of_path"]).where(names != F.col("names"))
     folder = F.regexp_extract("path", r"/src_file=([^/]+)/[^/]*$", 1)
     name = F.when(folder != "", folder).otherwise(F.element_at(F.split("path", "/"), -1))
     return bound.select(
@@ -104,30 +119,29 @@ def csv_scan(spark: SparkSession, path: str, null_value: str | None = None) -> D
     )
 
 
-def _header_name(cell: Column) -> Column:
-    """A header cell as it is compared: no byte order mark, quotes or outer
-    spaces, in lower case."""
-    return F.lower(F.trim(F.regexp_replace(F.coalesce(cell, F.lit("")), '[\ufeff"]', "")))
-
-
-def _headers(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each file: the names in its first line, and the place of each
-    ledger column among them (-1 if it has none)."""
-    lines = (
-        spark.read.option("recursiveFileLookup", True)
-        .text(path)
+def _headers(lines: DataFrame) -> DataFrame:
+    """One row for each file: the place of its header line, a bound on the number
+    of its columns, and the place of each ledger column among them (-1 if it has
+    none)."""
+    found = stored(
+        lines.groupBy(F.col("path").alias("of_path"))
+        .agg(F.min(F.struct("place", "value")).alias("header"))
         .select(
-            "value", F.col("_metadata.file_path").alias("of_path"), F.col("_metadata.file_block_start").alias("start")
-        )
-        .where("start = 0")
-        .withColumn("line", F.monotonically_increasing_id())
+            "of_path",
+            F.col("header.place").alias("first"),
+            F.regexp_replace("header.value", "^\ufeff", "").alias("value"),
+            F.size(F.split("header.value", ",")).alias("width"),
+        ),
+        "upload-headers",
     )
-    names = lines.groupBy("of_path").agg(
-        F.transform(F.split(F.min_by("value", "line"), ","), _header_name).alias("names")
+    width = found.agg(F.max("width")).first()[0] or 1
+    cells = F.from_csv("value", ", ".join(f"_c{i} string" for i in range(width)), {"escape": '"'})
+    named = found.withColumn("names", F.array(*[cells[f"_c{i}"] for i in range(width)])).withColumn(
+        "names", F.transform("names", lambda name: F.lower(F.trim(F.coalesce(name, F.lit("")))))
     )
     places = []
     for column in RAW_TEXT_COLUMNS:
         known = [name for name, target in HEADER_NAMES.items() if target == column]
         is_column = F.transform("names", lambda name: name.isin(known))
         places.append((F.array_position(is_column, True) - 1).cast("int").alias(f"at_{column}"))
-    return stored(names.select("of_path", "names", *places), "upload-headers")
+    return stored(named.select("of_path", "first", "width", *places), "upload-columns")

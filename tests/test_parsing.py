@@ -60,11 +60,6 @@ def test_lenient_double(spark, text, expected):
     assert _one(spark, P.lenient_double, [text]) == [expected]
 
 
-def test_coerce_numeric_accepts_what_the_double_cast_accepts(spark):
-    got = _one(spark, P.coerce_numeric, ["12.7", "1e3", "Infinity", "NaN", "abc", None])
-    assert got == [12.7, 1000.0, float("inf"), None, None, None]
-
-
 @pytest.mark.parametrize(
     "text, expected",
     [

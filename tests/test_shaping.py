@@ -88,7 +88,7 @@ def test_typing_helpers(spark):
     df = spark.createDataFrame([("2022-03-04", " 12.5 ", "1e3"), ("junk", "x", None)], "d string, a string, b string")
     typed = T.calendar_parts(T.parse_date(df, "d"), "d")
     assert [(r.year, r.month) for r in typed.collect()] == [(2022, 3), (None, None)]
-    nums = T.coerce_numeric_columns(df, ["a", "b"])
+    nums = T.coerce_numeric(df, ["a", "b"])
     assert [(r.a, r.b) for r in nums.collect()] == [(12.5, 1000.0), (None, None)]
     assert T.drop_missing(nums, ["a"]).count() == 1
     ints = T.lenient_int_cast(df, ["a"])

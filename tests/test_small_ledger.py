@@ -222,7 +222,31 @@ def test_csv_scan_keeps_every_line_whatever_the_header(spark, tmp_path):
     assert sorted(map(tuple, csv_scan(spark, str(tmp_path)).collect())) == [
         ("50%.csv", "d3", "C", "z", "6", None),
         ("p+q.csv", "d1", "A", "x", "1", "2"),
+        ("twice.csv", "Date", "Domain", "Location", "Value", "Txn_Count"),
         ("twice.csv", "d4", "D", "u", "8", "9"),
         ("twice.csv", "d5", "E", "v", "1", "2"),
         ("with space.csv", "d2", "B", "y", "5", None),
     ]
+
+
+def test_csv_scan_reads_headers_by_the_rules_of_data(spark, tmp_path):
+    # Made-up uploads: blank lines first, commas and quotes in quoted names, a
+    # name twice, and files without data.
+    files = {
+        "blank.csv": "\n  \nDate,Value\n\nd1,5\nDate,Value\n",
+        "quoted.csv": '"Branch, city",Date,"say ""Value""",Value\n"Pune, west",d2,"x,y","7,5"\n',
+        "marked.csv": '\ufeff"Date","Value"\nd3,"a ""b"""\n',
+        "same.csv": "Date,Value,Value\nd4,1,2\n",
+        "header.csv": "Date,Value",
+        "empty.csv": "",
+    }
+    for name, text in files.items():
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    got = csv_scan(spark, str(tmp_path)).select("src_file", "txn_date", "value").collect()
+    assert sorted(map(tuple, got)) == [
+        ("blank.csv", "Date", "Value"),
+        ("blank.csv", "d1", "5"),
+        ("marked.csv", "d3", 'a "b"'),
+        ("quoted.csv", "d2", "7,5"),
+        ("same.csv", "d4", "1"),
+    ]
