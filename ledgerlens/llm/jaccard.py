@@ -31,8 +31,9 @@ from ledgerlens.session import stored
 # Shingle counts are kept in so many slots, by the first bits of the hash.  The
 # table has this size for any corpus; it only decides which shingles count as rare.
 SLOT_BITS = 18
-# Open pairs for each meeting document from which on groups are thinned out first.
-PAIRS_PER_ROW = 16
+# Pairs still open for each document at a shingle, from which on documents are
+# first compared with one other each.
+PAIRS_PER_ROW = 1
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
@@ -130,12 +131,13 @@ def _prefixes(
     docs: DataFrame, words: int, percent: int, levels: np.ndarray, frequent: int
 ) -> DataFrame:
     """A row for each shingle in each document's prefix: ``n`` shingles in the
-    set, ``at`` the shingle's place, ``rest``, the parities of the number of
-    later shingles in 64 parts of all shingles, and whether it is ``frequent``."""
+    set, ``at`` the shingle's place, whether it is ``frequent``, and the parities of
+    the numbers of earlier (``before``) and later (``rest``) shingles in 64 parts of
+    all shingles."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_blocks(batches):
-            taken, sizes, places, rests, full, of = [], [], [], [], [], []
+            taken, sizes, places, befores, rests, full, of = [], [], [], [], [], [], []
             for row, found in enumerate(shingle_sets(data, ends, words)):
                 n = len(found)
                 if not n:
@@ -145,10 +147,11 @@ def _prefixes(
                 found, level = found[order], level[order]
                 length = n - -(-percent * n // 100) + 1
                 bits = np.uint64(1) << (found & np.uint64(63))
-                parity = np.bitwise_xor.accumulate(bits[::-1])[::-1] ^ bits
+                parity = np.bitwise_xor.accumulate(bits)
                 taken.append(found[:length])
                 full.append(level[:length] >= frequent)
-                rests.append(parity[:length])
+                befores.append((parity ^ bits)[:length])
+                rests.append((parity ^ parity[-1])[:length])
                 places.append(np.arange(length, dtype=np.int32))
                 sizes.append(np.full(length, n, np.int32))
                 of.append(np.full(length, row))
@@ -157,12 +160,13 @@ def _prefixes(
                     [pa.array(np.concatenate(taken).view(np.int64)),
                      rows.column(0).take(pa.array(np.concatenate(of))),
                      pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places)),
+                     pa.array(np.concatenate(befores).view(np.int64)),
                      pa.array(np.concatenate(rests).view(np.int64)), pa.array(np.concatenate(full))],
-                    ["shingle", "id", "n", "at", "rest", "frequent"],
+                    ["shingle", "id", "n", "at", "before", "rest", "frequent"],
                 )
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "shingle bigint, id bigint, n int, at int, rest bigint, frequent boolean"
+        run, "shingle bigint, id bigint, n int, at int, before bigint, rest bigint, frequent boolean"
     )
 
 
@@ -186,11 +190,12 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     n, other = F.col(f"{a}.n").cast("bigint"), F.col(f"{b}.n").cast("bigint")
     at, place = F.col(f"{a}.at"), F.col(f"{b}.at")
     both = n + other
-    # Shingles before the shared one can only equal others before it.
+    # Shingles before the shared one can only equal others before it.  Parities that
+    # differ show shingles that only one of both has.
     most = F.least(at, place) + 1 + F.least(n - at - 1, other - place - 1)
-    apart = F.abs(at - place) + F.bit_count(
-        F.col(f"{a}.rest").bitwiseXOR(F.col(f"{b}.rest"))
-    )
+    apart = F.lit(0)
+    for part in ("before", "rest"):
+        apart += F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}")))
     return (
         (100 * F.least(n, other) >= percent * F.greatest(n, other))
         & ((100 + percent) * most >= percent * both)
@@ -234,7 +239,7 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
     ``members`` has a row for each document and shingle at which it meets others.
     """
-    row = F.struct("at", "id", "n", "rest", "component")
+    row = F.struct("own", "id", "at", "n", "before", "rest", "component")
     members = members.withColumn("component", F.col("id"))
     links = tried = tied = None
     before = np.inf
@@ -243,22 +248,23 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
         pairs, documents = meeting.agg(F.sum("pairs"), F.sum("documents")).first()
         if not pairs:
             break
-        rows = members.join(meeting.select("shingle"), "shingle").select("shingle", row.alias("b"))
+        rows = members.join(meeting.select("shingle"), "shingle").select("shingle", row.alias("a"))
         last = pairs <= PAIRS_PER_ROW * documents or pairs > before / 2
-        if last:
-            others = rows.select("shingle", F.col("b").alias("a"))
-        else:
-            # One document for all: at first the one with the fewest rare shingles.
+        others = rows.select("shingle", F.col("a").alias("b"))
+        if not last:
+            # The document with the fewest shingles of its own, of any one component.
             pick = F.xxhash64("b.component", F.lit(turn)) if turn else F.lit(0)
-            others = rows.groupBy("shingle").agg(F.min(F.struct(pick, "b")).alias("a"))
-            others = others.select("shingle", F.col("a.b").alias("a"))
-        apart = (F.col("a.id") < F.col("b.id")) if last else (F.col("a.id") != F.col("b.id"))
-        met = (
-            rows.join(others, "shingle")
-            .where(apart & (F.col("a.component") != F.col("b.component")) & _may_be_similar("a", "b", percent))
-            .select(F.least("a.id", "b.id").alias("b"), F.greatest("a.id", "b.id").alias("a"))
-            .distinct()
+            others = others.groupBy("shingle").agg(F.min(F.struct(pick, "b")).alias("first"))
+            others = others.select("shingle", F.col("first.b").alias("b"))
+        apart = (F.col("a.id") > F.col("b.id")) if last else (F.col("a.id") != F.col("b.id"))
+        met = rows.join(others, "shingle").where(
+            apart & (F.col("a.component") != F.col("b.component")) & _may_be_similar("a", "b", percent)
         )
+        if last:
+            met = met.select("a.id", F.col("b.id").alias("other")).distinct()
+        else:
+            met = met.groupBy("a.id").agg(F.min(F.struct("b.own", "b.id")).alias("b")).select("id", F.col("b.id").alias("other"))
+        met = met.select(F.greatest("id", "other").alias("a"), F.least("id", "other").alias("b")).distinct()
         if tried is not None:
             met = met.join(tried, ["a", "b"], "left_anti")
         met = stored(met.select("a", "b"), "meeting-pairs")
@@ -272,7 +278,7 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
         members = stored(
             members.drop("component")
             .join(tied, members["id"] == tied["node"], "left")
-            .select("shingle", "id", "n", "at", "rest", F.coalesce("component", "id").alias("component")),
+            .select("shingle", "id", "n", "at", "before", "rest", "own", F.coalesce("component", "id").alias("component")),
             "meetings",
         )
     return links
@@ -298,16 +304,19 @@ def similar_groups(docs: DataFrame, words: int, percent: int) -> DataFrame:
     )
     chosen = classes.select(F.col("class_id").alias("id"))
     prefixes = _prefixes(docs, words, percent, *_rarity(profiles))
-    members = stored(_meetings(prefixes).join(chosen, "id", "left_semi").distinct(), "meetings")
+    shared = _meetings(prefixes).join(chosen, "id", "left_semi").distinct()
+    # The shingles that a document has alone come first.
+    own = F.min("at").over(Window.partitionBy("id"))
+    members = stored(shared.withColumn("own", own), "meetings")
     placed = stored(known.join(classes, "digest", "left").select("doc_id", "n_shingles", "class_id"), "placed")
     # Rows that repeat an id tie the classes of their texts.
     repeated = placed.groupBy("doc_id").count().where("count > 1").select("doc_id")
     edges = placed.join(repeated, "doc_id").select(F.col("doc_id").alias("a"), F.col("class_id").alias("b"))
     links = _links(members, docs, words, percent)
     tied = connected_components(edges if links is None else edges.union(links))
-    own = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
+    node = F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "doc_id"))
     return (
-        placed.withColumn("own", own)
-        .join(tied, F.col("own") == tied["node"], "left")
-        .select("doc_id", "n_shingles", F.coalesce("component", "own").alias("component_id"))
+        placed.withColumn("of", node)
+        .join(tied, F.col("of") == tied["node"], "left")
+        .select("doc_id", "n_shingles", F.coalesce("component", "of").alias("component_id"))
     )
