@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import clean_label
@@ -78,3 +78,78 @@ def unusual_days(daily: DataFrame) -> DataFrame:
         (low - 1.5 * (high - low)).alias("lower_fence"),
         (high + 1.5 * (high - low)).alias("upper_fence"),
     ).where("transactions < lower_fence OR transactions > upper_fence")
+
+
+def growth_drivers(monthly: DataFrame) -> DataFrame:
+    """Each city and category's change in value against the same month a year
+    earlier, split into the part due to the number of transactions and the rest,
+    which is due to their average amount.
+
+    ``monthly`` has ``city_id``, ``city``, ``domain``, ``month``, ``value`` and
+    ``transactions``, and is read more than once.  A month counts if any city has
+    lines in it and in the same month a year earlier.  Without transactions in one
+    of the two, all of the change is due to their number.
+    """
+    year_on = F.add_months("month", 12)
+    before = [F.col(name).alias(f"{name}_before") for name in ("value", "transactions")]
+    none = F.lit(0).cast("bigint")
+    keys = ["city_id", "city", "domain"]
+    both = monthly.select(*keys, "month", "value", "transactions", none.alias("value_before"), none.alias("transactions_before"))
+    both = both.union(monthly.select(*keys, year_on, none, none, *before))
+    months = monthly.select("month").distinct()
+    counted = months.join(monthly.select(year_on.alias("month")).distinct(), "month", "left_semi")
+    sums = ["value", "value_before", "transactions", "transactions_before"]
+    change = F.col("value_change").cast("double")
+    more = (F.col("transactions") - F.col("transactions_before")).cast("double")
+    volume = F.when((F.col("transactions") == 0) | (F.col("transactions_before") == 0), change).otherwise(
+        more * F.col("value_before") / F.nullif("transactions_before", F.lit(0))
+    )
+    return (
+        both.join(counted, "month", "left_semi")
+        .groupBy(*keys, "month")
+        .agg(*[F.sum(name).alias(name) for name in sums])
+        .withColumn("value_change", F.col("value") - F.col("value_before"))
+        .withColumn("volume_effect", volume)
+        .withColumn("amount_effect", change - F.col("volume_effect"))
+    )
+
+
+PLACES = {"all": [], "state": ["state"], "city": ["state", "city_id", "city"]}
+PERIODS = {"all": [], "year": ["year"], "month": ["year", "month"]}
+
+
+def subtotal_cube(daily: DataFrame) -> DataFrame:
+    """Totals for every combination of place, category and period.
+
+    ``daily`` has one row per ``city_id``, ``city``, ``state``, ``domain`` and
+    ``txn_date``, with ``lines``, ``value`` and ``transactions``.  All groupings
+    are made in one pass over it.
+    """
+    dated = daily.withColumns({"year": F.trunc("txn_date", "year"), "month": F.trunc("txn_date", "month")})
+    sets = [
+        [F.col(name) for name in [*place, *domain, *period]]
+        for place in PLACES.values()
+        for domain in ([], ["domain"])
+        for period in PERIODS.values()
+    ]
+    keys = [*PLACES["city"], "domain", *PERIODS["month"]]
+
+    def level(coarse: str, fine: str, name: str) -> Column:
+        return F.when(F.grouping(coarse) == 1, "all").when(F.grouping(fine) == 1, coarse).otherwise(name)
+
+    return (
+        dated.groupingSets(sets, *[F.col(name) for name in keys])
+        .agg(
+            level("state", "city_id", "city").alias("place_level"),
+            level("year", "month", "month").alias("period_level"),
+            F.sum("lines").alias("lines"),
+            F.sum("value").alias("total_value"),
+            F.sum("transactions").alias("total_transactions"),
+            F.count_distinct("txn_date").alias("active_days"),
+        )
+        .select(
+            "place_level", "state", "city_id", "city", "domain", "period_level",
+            F.coalesce("month", "year").alias("period"),
+            "lines", "total_value", "total_transactions", "active_days",
+        )
+    )

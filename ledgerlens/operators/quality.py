@@ -67,6 +67,35 @@ def quarantine(judged: DataFrame) -> DataFrame:
     )
 
 
+# The raw text that each reason judges.
+JUDGED_TEXT = dict(zip(REASONS, ["txn_date", "value", "txn_count", "location", "domain"]))
+
+
+def bad_text_layouts(judged: DataFrame) -> DataFrame:
+    """The layouts of the texts that made lines unusable, with how many lines each
+    costs and when it last arrived.
+
+    A layout is the text with every number replaced by one 9.  A line read twice
+    counts once.
+    """
+    text = F.coalesce(*[F.when(F.col("reason") == reason, F.col(name)) for reason, name in JUDGED_TEXT.items()])
+    bad = (
+        judged.where(F.col("reason").isNotNull())
+        .select("src_file", "line_no", "landed_at", "reason", text.alias("text"))
+        .dropDuplicates(["src_file", "line_no"])
+    )
+    layouts = bad.groupBy("reason", F.regexp_replace("text", "[0-9]+", "9").alias("layout")).agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("src_file").alias("files"),
+        F.min("text").alias("example"),
+        F.max("landed_at").alias("last_landed_at"),
+    )
+    every = layouts.groupBy("reason").agg(F.sum("lines").alias("every"))
+    return layouts.join(every, "reason").select(
+        "reason", "layout", "lines", (F.col("lines") / F.col("every")).alias("share"), "files", "example", "last_landed_at"
+    )
+
+
 def clean_lines(judged: DataFrame) -> DataFrame:
     """The valid lines, typed as the typed ledger."""
     good = judged.where(F.col("reason").isNull())

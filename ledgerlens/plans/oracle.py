@@ -12,7 +12,7 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).parent / "sql"
 TYPED = "typed_ledger"
-SHARED = [TYPED, "resent_file_report", "location_label_map", "clean_ledger_publish"]
+SHARED = [TYPED, "resent_file_report", "location_label_map", "clean_ledger_publish", "ledger_quarantine"]
 
 
 def read_sql(name: str) -> str:

@@ -5,13 +5,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import branches
 from ledgerlens.operators import clean_ledger as C
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import reports as R
+from ledgerlens.operators.levels import level_shifts
 from ledgerlens.plans.insights import write_all
 from ledgerlens.plans.quality import write_ledger_split
 from ledgerlens.session import scratch_path, stored
@@ -70,22 +71,52 @@ def monthly_value_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return C.monthly_restatements(_usable_lines(spark, data_dir))
 
 
-def city_domain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which a city and category's transactions are unusual for the
-    weekday: outages, or card use worth a look."""
+def _city_totals(spark: SparkSession, data_dir: str, period: Column) -> DataFrame:
+    """Lines, value and transactions of the clean ledger per city, category and
+    ``period``, written as a table; lines of no single city have NULL ones."""
+    sums = [F.sum(name).alias(name) for name in ("lines", "value", "transactions")]
     per_text = stored(
         _usable_lines(spark, data_dir)
-        .groupBy("location", "domain", "txn_date")
-        .agg(F.sum("txn_count").alias("transactions")),
-        "daily-texts",
+        .groupBy("location", "domain", period)
+        .agg(F.count("*").alias("lines"), F.sum("value").alias("value"), F.sum("txn_count").alias("transactions")),
+        "text-totals",
     )
-    daily = (
-        C.with_city(per_text, city_directory(spark, data_dir))
-        .where("city_id IS NOT NULL")
-        .groupBy("city_id", "city", "domain", "txn_date")
-        .agg(F.sum("transactions").alias("transactions"))
-    )
-    return C.unusual_days(stored(daily, "daily-transactions"))
+    name = per_text.columns[2]
+    placed = C.with_city(per_text, city_directory(spark, data_dir))
+    return stored(placed.groupBy("city_id", "city", "state", "domain", name).agg(*sums), "city-totals")
+
+
+def city_domain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a city and category's transactions are unusual for the
+    weekday: outages, or card use worth a look."""
+    return C.unusual_days(_city_totals(spark, data_dir, F.col("txn_date")).where("city_id IS NOT NULL"))
+
+
+def category_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weeks in which a city and category's transactions moved to a lastingly
+    higher or lower level: real growth or loss, not noise."""
+    week = F.trunc("txn_date", "week").alias("week")
+    return level_shifts(_city_totals(spark, data_dir, week).where("city_id IS NOT NULL"))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each city and category grew against last year by more or by larger
+    transactions."""
+    month = F.trunc("txn_date", "month").alias("month")
+    return C.growth_drivers(_city_totals(spark, data_dir, month).where("city_id IS NOT NULL"))
+
+
+def write_subtotal_cube(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the totals of every place, category and period as a new table."""
+    C.subtotal_cube(_city_totals(spark, data_dir, F.col("txn_date"))).write.parquet(path)
+
+
+def subtotal_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The totals for every combination of place, category and period, for
+    dashboards; written under the session's checkpoint folder and read back."""
+    path = scratch_path(spark, "subtotal-cube")
+    write_subtotal_cube(spark, data_dir, path)
+    return spark.read.parquet(path)
 
 
 def branch_upload_delays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,3 +72,9 @@ def late_line_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business day, the share of its lines that landed more than seven
     days later: how long a day's figures keep changing after it."""
     return Q.late_share_by_day(typed_ledger(spark, data_dir))
+
+
+def frequent_bad_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which layouts of unusable texts cost the most lines, and whether they still
+    arrive, to decide which to repair at the source."""
+    return Q.bad_text_layouts(Q.judge_lines(ledger_rows(spark, data_dir), domain_codes(spark, data_dir)))
