@@ -170,6 +170,26 @@ def _line_hash(seed_cols: list[Column]) -> Column:
     return F.xxhash64(*seed_cols, *parts)
 
 
+def file_contents(rows: DataFrame) -> DataFrame:
+    """One row per file that stands for its content, the set of its different
+    lines: their number and the sums of two hashes of each.  ``lines`` counts its
+    line numbers."""
+    hashed = rows.select(
+        "src_file",
+        "landed_at",
+        "line_no",
+        _line_hash([F.lit("a")]).alias("_h1"),
+        _line_hash([F.lit("b")]).alias("_h2"),
+    ).distinct()
+    return hashed.groupBy("src_file").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("distinct_lines"),
+        F.count_distinct("line_no").alias("lines"),
+        F.sum(F.col("_h1").cast("decimal(38,0)")).alias("first_sum"),
+        F.sum(F.col("_h2").cast("decimal(38,0)")).alias("second_sum"),
+    )
+
+
 def resent_files(rows: DataFrame) -> DataFrame:
     """Files whose distinct lines repeat an earlier-landed file exactly.
 
@@ -182,21 +202,10 @@ def resent_files(rows: DataFrame) -> DataFrame:
     of those two files only, so a fingerprint collision cannot report a
     false copy and no group is expanded into pairs.
     """
-    hashed = rows.select(
-        "src_file",
-        "landed_at",
-        "line_no",
-        _line_hash([F.lit("a")]).alias("_h1"),
-        _line_hash([F.lit("b")]).alias("_h2"),
-    ).distinct()
     # One row per file, written once: it is joined with itself below.
     files = stored(
-        hashed.groupBy("src_file").agg(
-            F.min("landed_at").alias("landed_at"),
-            F.count(F.lit(1)).alias("_n"),
-            F.count_distinct("line_no").alias("lines"),
-            F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
-            F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
+        file_contents(rows).withColumnsRenamed(
+            {"distinct_lines": "_n", "first_sum": "_s1", "second_sum": "_s2"}
         ),
         "file-contents",
     )

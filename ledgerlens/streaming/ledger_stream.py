@@ -23,11 +23,12 @@ import uuid
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators.typing import type_ledger
+from ledgerlens.session import stored
 
 # Schema of a landed ledger line, as the batch table stores it.
 LINE_SCHEMA = (
@@ -230,3 +231,144 @@ def quarantine_result(spark: SparkSession, out_dir: str) -> DataFrame:
 def clean_ledger_result(spark: SparkSession, out_dir: str) -> DataFrame:
     """The valid lines appended so far, typed."""
     return batch_rows(spark, out_dir, "clean_ledger").drop("batch")
+
+
+# --- Lines passed on once ----------------------------------------------------
+
+
+def _earlier_rows(batch: DataFrame, batch_id: int, out_dir: str, name: str, schema: str) -> DataFrame:
+    """What a sink held before batch ``batch_id``: the same however often the
+    batch is run."""
+    spark = batch.sparkSession
+    rows = batch_rows(spark, out_dir, name)
+    if rows is None:
+        return spark.createDataFrame([], schema)
+    return rows.where(F.col("batch") < batch_id).drop("batch")
+
+
+CONTENT = ["distinct_lines", "first_sum", "second_sum"]
+_FILE_SCHEMA = (
+    "src_file string, landed_at timestamp_ntz, distinct_lines bigint, "
+    "first_sum decimal(38,0), second_sum decimal(38,0)"
+)
+
+
+def pass_lines_once(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Pass on each newly landed line, typed, unless it was passed on before.
+
+    Repeated reads of a line pass once.  A file whose lines all equal those of a
+    file that landed before it is a resent one and passes none.  Files are
+    compared by the number of their different lines and two sums of their hashes,
+    so only one row for each file is kept to compare with.
+
+    A file should land whole.  Of one that lands in pieces every line still passes
+    once, but it is compared with others piece by piece.
+    """
+    line_sink, file_sink = _batch_writer(out_dir, "passed_lines"), _batch_writer(out_dir, "seen_files")
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        earlier = _earlier_rows(batch, batch_id, out_dir, "seen_files", _FILE_SCHEMA)
+        files = stored(Q.file_contents(batch).select("src_file", "landed_at", *CONTENT), "landed-files")
+        first = files.groupBy(*CONTENT).agg(F.min(F.struct("landed_at", "src_file")).alias("first"))
+        fresh = first.join(earlier, CONTENT, "left_anti").select("first.src_file")
+        passing = type_ledger(batch.join(fresh, "src_file", "left_semi")).dropDuplicates(["src_file", "line_no"])
+        known = earlier.select("src_file").join(files, "src_file", "left_semi")
+        if not known.isEmpty():
+            # Files that go on, or are read again: their lines are looked up one by one.
+            passed = batch_rows(batch.sparkSession, out_dir, "passed_lines").where(F.col("batch") < batch_id)
+            passing = passing.join(passed.join(known, "src_file", "left_semi"), ["src_file", "line_no"], "left_anti")
+        line_sink(passing, batch_id)
+        file_sink(files, batch_id)
+        batch.unpersist()
+
+    _run(lines.writeStream.foreachBatch(route), checkpoint, outputs_update=False)
+
+
+def passed_lines_result(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every line passed on so far."""
+    return batch_rows(spark, out_dir, "passed_lines").drop("batch")
+
+
+# --- Overdue uploads ---------------------------------------------------------
+
+SLIP_SCHEMA = "src_file string, branch_id bigint, seq_no bigint, business_date date"
+UPLOAD_SCHEMA = "src_file string, landed_at timestamp_ntz"
+# A branch's file is due by the end of this calendar day after its business day.
+DAYS_TO_LAND = 3
+
+
+def read_notices(
+    spark: SparkSession, slips_dir: str, uploads_dir: str, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Slips and landed uploads as one stream, each from the Parquet files under
+    its folder; a slip has no landing time, an upload no branch."""
+    streams = []
+    for schema, folder in ((SLIP_SCHEMA, slips_dir), (UPLOAD_SCHEMA, uploads_dir)):
+        reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        streams.append(reader.parquet(folder))
+    return streams[0].unionByName(streams[1], allowMissingColumns=True)
+
+
+def _due() -> Column:
+    """The first moment at which a file has missed its day."""
+    return F.date_add("business_date", DAYS_TO_LAND + 1).cast("timestamp_ntz")
+
+
+def branch_files(notices: DataFrame) -> DataFrame:
+    """Per branch and number, the earliest business day on its slips and the
+    earliest landing of any file they name."""
+    slips = notices.where("landed_at IS NULL").select("src_file", "branch_id", "seq_no", "business_date")
+    landed = notices.where("landed_at IS NOT NULL").groupBy("src_file").agg(F.min("landed_at").alias("landed_at"))
+    return (
+        slips.join(landed, "src_file", "left")
+        .groupBy("branch_id", "seq_no")
+        .agg(F.min("business_date").alias("business_date"), F.min("landed_at").alias("landed_at"))
+    )
+
+
+def update_overdue_uploads(notices: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Take in new slips and uploads, and write a warning for each file that had
+    not landed when it was due.
+
+    The latest landing seen is the time of day here, so a warning comes with the
+    first upload that lands after the file was due, whether or not the file has
+    landed by then.  Each file is warned of once.  One row for each slip and
+    upload is kept and read again with every batch; ledger lines are not.
+    """
+    notice_sink, warning_sink = _batch_writer(out_dir, "notices"), _batch_writer(out_dir, "warnings")
+    warning_schema = "branch_id bigint, seq_no bigint, business_date date, due timestamp_ntz"
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        new = stored(batch, "new-notices")
+        every = _earlier_rows(new, batch_id, out_dir, "notices", f"{SLIP_SCHEMA}, landed_at timestamp_ntz").unionByName(new)
+        warned = _earlier_rows(new, batch_id, out_dir, "warnings", warning_schema)
+        now = every.agg(F.max("landed_at")).scalar()
+        overdue = branch_files(every).withColumn("due", _due()).where(
+            (F.col("due") <= now) & (F.col("landed_at").isNull() | (F.col("landed_at") >= F.col("due")))
+        )
+        key = [F.struct(rows["branch_id"], rows["seq_no"]) for rows in (overdue, warned)]
+        fresh = overdue.join(warned, key[0].eqNullSafe(key[1]), "left_anti")
+        warning_sink(fresh.select("branch_id", "seq_no", "business_date", "due"), batch_id)
+        notice_sink(new, batch_id)
+
+    _run(notices.writeStream.foreachBatch(route), checkpoint, outputs_update=False)
+
+
+def overdue_warnings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every warning written so far."""
+    return batch_rows(spark, out_dir, "warnings").drop("batch")
+
+
+def upload_status(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Whether each branch file has landed, and in time, as far as is known."""
+    files = branch_files(batch_rows(spark, out_dir, "notices"))
+    status = (
+        F.when(F.col("business_date").isNull(), "undated")
+        .when(F.col("landed_at").isNull(), "missing")
+        .when(F.col("landed_at") >= _due(), "late")
+        .otherwise("on_time")
+    )
+    return files.withColumn("status", status)
