@@ -131,13 +131,12 @@ def _prefixes(
     docs: DataFrame, words: int, percent: int, levels: np.ndarray, frequent: int
 ) -> DataFrame:
     """A row for each shingle in each document's prefix: ``n`` shingles in the
-    set, ``at`` the shingle's place, whether it is ``frequent``, and the parities of
-    the numbers of earlier (``before``) and later (``rest``) shingles in 64 parts of
-    all shingles."""
+    set, ``at`` the shingle's place, ``rest``, the parities of the number of later
+    shingles in 64 parts of all shingles, and whether it is ``frequent``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, ends in text_blocks(batches):
-            taken, sizes, places, befores, rests, full, of = [], [], [], [], [], [], []
+            taken, sizes, places, rests, full, of = [], [], [], [], [], []
             for row, found in enumerate(shingle_sets(data, ends, words)):
                 n = len(found)
                 if not n:
@@ -146,11 +145,9 @@ def _prefixes(
                 order = np.argsort(level, kind="stable")
                 found, level = found[order], level[order]
                 length = n - -(-percent * n // 100) + 1
-                bits = np.uint64(1) << (found & np.uint64(63))
-                parity = np.bitwise_xor.accumulate(bits)
+                parity = np.bitwise_xor.accumulate(np.uint64(1) << (found & np.uint64(63)))
                 taken.append(found[:length])
                 full.append(level[:length] >= frequent)
-                befores.append((parity ^ bits)[:length])
                 rests.append((parity ^ parity[-1])[:length])
                 places.append(np.arange(length, dtype=np.int32))
                 sizes.append(np.full(length, n, np.int32))
@@ -160,13 +157,12 @@ def _prefixes(
                     [pa.array(np.concatenate(taken).view(np.int64)),
                      rows.column(0).take(pa.array(np.concatenate(of))),
                      pa.array(np.concatenate(sizes)), pa.array(np.concatenate(places)),
-                     pa.array(np.concatenate(befores).view(np.int64)),
                      pa.array(np.concatenate(rests).view(np.int64)), pa.array(np.concatenate(full))],
-                    ["shingle", "id", "n", "at", "before", "rest", "frequent"],
+                    ["shingle", "id", "n", "at", "rest", "frequent"],
                 )
 
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        run, "shingle bigint, id bigint, n int, at int, before bigint, rest bigint, frequent boolean"
+        run, "shingle bigint, id bigint, n int, at int, rest bigint, frequent boolean"
     )
 
 
@@ -186,16 +182,18 @@ def _meetings(prefixes: DataFrame) -> DataFrame:
 
 
 def _may_be_similar(a: str, b: str, percent: int) -> Column:
-    """Whether two documents that meet at a shingle can be similar enough."""
+    """Whether two documents can be similar enough if this is the first shingle, in
+    the order of all, that both have.
+
+    The shingles before it are then different ones, and at most the shorter rest
+    can still be shared.  Parities that differ show shingles of the rest that only
+    one of both has.
+    """
     n, other = F.col(f"{a}.n").cast("bigint"), F.col(f"{b}.n").cast("bigint")
     at, place = F.col(f"{a}.at"), F.col(f"{b}.at")
     both = n + other
-    # Shingles before the shared one can only equal others before it.  Parities that
-    # differ show shingles that only one of both has.
-    most = F.least(at, place) + 1 + F.least(n - at - 1, other - place - 1)
-    apart = F.lit(0)
-    for part in ("before", "rest"):
-        apart += F.bit_count(F.col(f"{a}.{part}").bitwiseXOR(F.col(f"{b}.{part}")))
+    most = F.least(n - at, other - place)
+    apart = at + place + F.bit_count(F.col(f"{a}.rest").bitwiseXOR(F.col(f"{b}.rest")))
     return (
         (100 * F.least(n, other) >= percent * F.greatest(n, other))
         & ((100 + percent) * most >= percent * both)
@@ -239,7 +237,7 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
 
     ``members`` has a row for each document and shingle at which it meets others.
     """
-    row = F.struct("own", "id", "at", "n", "before", "rest", "component")
+    row = F.struct("own", "id", "at", "n", "rest", "component")
     members = members.withColumn("component", F.col("id"))
     links = tried = tied = None
     before = np.inf
@@ -278,7 +276,7 @@ def _links(members: DataFrame, docs: DataFrame, words: int, percent: int) -> Dat
         members = stored(
             members.drop("component")
             .join(tied, members["id"] == tied["node"], "left")
-            .select("shingle", "id", "n", "at", "before", "rest", "own", F.coalesce("component", "id").alias("component")),
+            .select("shingle", "id", "n", "at", "rest", "own", F.coalesce("component", "id").alias("component")),
             "meetings",
         )
     return links
