@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -53,10 +54,13 @@ class Sparse(NamedTuple):
 
 def from_entries(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, height: int) -> Sparse:
     """The matrix of these entries; those at one place are added up."""
-    order = np.lexsort((columns, rows))
-    rows, columns, values = rows[order], columns[order], values[order]
+    step, across = np.diff(rows), np.diff(columns)
+    if ((step < 0) | ((step == 0) & (across < 0))).any():
+        order = np.lexsort((columns, rows))
+        rows, columns, values = rows[order], columns[order], values[order]
+        step, across = np.diff(rows), np.diff(columns)
     first = np.ones(len(rows), bool)
-    first[1:] = (rows[1:] != rows[:-1]) | (columns[1:] != columns[:-1])
+    first[1:] = (step != 0) | (across != 0)
     at = np.flatnonzero(first)
     sums = np.add.reduceat(values, at) if len(at) else values
     return Sparse(np.searchsorted(rows[at], np.arange(height + 1)), columns[at], sums)
@@ -95,62 +99,49 @@ def _groups(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 class Aligned(NamedTuple):
-    """A word's tokens by both tokenizers: counts, the groups as text, and the
-    different pairs of linked ids with how often each is linked."""
+    """Words' tokens by both tokenizers: in ``numbers`` a row for each word with its
+    tokens of each and their groups; the groups as text; and the matrix of words and
+    linked id pairs."""
 
-    n_a: int
-    n_b: int
-    n_groups: int
-    written: str
-    pairs: np.ndarray
-    times: np.ndarray
+    numbers: np.ndarray
+    written: list[str]
+    links: Sparse
 
 
-def align_words(words: list[tuple[list[int], list[int], list[int], list[int]]]) -> list[Aligned]:
-    """Align words given as both tokenizers' ids and the ids' lengths in bytes.
+def align_tokens(
+    stops: np.ndarray, ids_a: np.ndarray, ends_a: np.ndarray, ids_b: np.ndarray, ends_b: np.ndarray
+) -> Aligned:
+    """Align the tokens of a text whose words end at the bytes ``stops``.
 
-    All words are aligned at once, as blocks of one matrix.
+    Tokens come as ids and the bytes at which they end; both tokenizers end one
+    where a word ends.
     """
-    if not words:
-        return []
-    ids_a, sizes_a, ids_b, sizes_b = (np.array([x for word in words for x in word[i]], np.int64) for i in range(4))
-    group_a, group_b = _groups(np.cumsum(sizes_a), np.cumsum(sizes_b))
+    group_a, group_b = _groups(ends_a, ends_b)
     height = int(group_a[-1]) + 1
-    ones = np.ones(len(ids_a) + len(ids_b), np.int64)
     # Groups by ids of the second tokenizer; ids of the first in a group by groups.
-    by_group = from_entries(group_b, ids_b, ones[: len(ids_b)], height)
-    firsts = from_entries(group_a, ids_a, ones[: len(ids_a)], height)
+    by_group = from_entries(group_b, ids_b, np.ones(len(ids_b), np.int64), height)
+    firsts = from_entries(group_a, ids_a, np.ones(len(ids_a), np.int64), height)
     of = firsts.rows()
     linked = product(Sparse(np.arange(len(of) + 1), of, firsts.values), by_group)
     row = linked.rows()
-    pairs = firsts.columns[row] << _ID_BITS | linked.columns
-    ends_a = np.cumsum([len(word[0]) for word in words])
-    stops = group_a[ends_a - 1] + 1
-    word_of = np.searchsorted(stops, of[row], "right")
-    found = from_entries(word_of, pairs, linked.values, len(words))
-    bounds = found.starts.tolist()
-    texts = _written(ids_a, group_a, ids_b, group_b, height)
-    starts = [0, *stops.tolist()]
-    return [
-        Aligned(
-            len(word[0]),
-            len(word[2]),
-            stop - start,
-            ";".join(texts[start:stop]),
-            found.columns[low:high].copy(),
-            found.values[low:high].copy(),
-        )
-        for word, start, stop, low, high in zip(words, starts, stops.tolist(), bounds, bounds[1:])
-    ]
-
-
-def _written(ids_a: np.ndarray, group_a: np.ndarray, ids_b: np.ndarray, group_b: np.ndarray, height: int) -> list[str]:
-    """Each group's ids: ``a1,a2|b1``."""
+    last_a, last_b = np.searchsorted(ends_a, stops), np.searchsorted(ends_b, stops)
+    groups = group_a[last_a] + 1
+    links = from_entries(
+        np.searchsorted(groups, of[row], "right"),
+        firsts.columns[row] << _ID_BITS | linked.columns,
+        linked.values,
+        len(stops),
+    )
+    numbers = np.diff(np.stack([last_a + 1, last_b + 1, groups], axis=1), axis=0, prepend=0)
     sides = []
-    for ids, groups in ((ids_a, group_a), (ids_b, group_b)):
-        ids, cuts = list(map(str, ids.tolist())), np.searchsorted(groups, np.arange(height + 1)).tolist()
-        sides.append([",".join(ids[low:high]) for low, high in zip(cuts, cuts[1:])])
-    return [f"{a}|{b}" for a, b in zip(*sides)]
+    for ids, group in ((ids_a, group_a), (ids_b, group_b)):
+        names, cuts = list(map(str, ids.tolist())), np.searchsorted(group, np.arange(height + 1)).tolist()
+        sides.append([
+            names[low] if high - low == 1 else ",".join(names[low:high]) for low, high in zip(cuts, cuts[1:])
+        ])
+    texts = [f"{a}|{b}" for a, b in zip(*sides)]
+    cuts = [0, *groups.tolist()]
+    return Aligned(numbers, [";".join(texts[low:high]) for low, high in zip(cuts, cuts[1:])], links)
 
 
 def byte_level_tokens(vocabulary: dict[str, int]) -> list[bytes]:
@@ -183,23 +174,69 @@ class TokenizerPair:
             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))
         ]
 
-    def align(self, words: list[str]) -> list[Aligned | None]:
-        """The alignment of each word with a space before it; None where the
-        tokens of one side don't spell it."""
-        first = [list(found.ids) for found in map(self._encode, words)]
-        second = self.second.encode(words, num_threads=1)
-        spelled, kept = [], []
-        for word, ids_a, ids_b in zip(words, first, second):
-            a, b = [self.bytes_a[i] for i in ids_a], [self.bytes_b[i] for i in ids_b]
-            right = b"".join(a) == b"".join(b) == f" {word}".encode()
-            kept.append(right)
-            if right:
-                spelled.append((ids_a, list(map(len, a)), ids_b, list(map(len, b))))
-        aligned = iter(align_words(spelled))
-        return [next(aligned) if right else None for right in kept]
-
-    def _encode(self, word: str):
-        return self.first.encode(f" {word}", add_special_tokens=False)
+        self.sizes_a, self.sizes_b = (np.array(list(map(len, own))) for own in (self.bytes_a, self.bytes_b))
+
+    def align(self, words: list[str]) -> Iterator[Aligned]:
+        """The alignment of the words, each with a space before it, in one or more
+        parts; without tokens where those of one side don't spell a word."""
+        # A word with white space at its ends would join its neighbours.
+        apart = [i for i, word in enumerate(words) if not word[:1].strip() or not word[-1:].strip()]
+        start = 0
+        for i in apart:
+            if start < i:
+                yield from self._aligned(words[start:i])
+            yield from self._aligned(words[i : i + 1])
+            start = i + 1
+        if start < len(words):
+            yield from self._aligned(words[start:])
+
+    def _aligned(self, words: list[str]) -> Iterator[Aligned]:
+        text = " ".join(words)
+        ids_a = self.first.encode(f" {text}", add_special_tokens=False).ids
+        ids_b = self.second.encode(text, num_threads=1)
+        spelled = [b"".join([known[i] for i in ids]) for known, ids in ((self.bytes_a, ids_a), (self.bytes_b, ids_b))]
+        if spelled[0] == spelled[1] == f" {text}".encode():
+            ids_a, ids_b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
+            stops = np.cumsum([len(word.encode()) + 1 for word in words])
+            yield align_tokens(
+                stops, ids_a, np.cumsum(self.sizes_a[ids_a]), ids_b, np.cumsum(self.sizes_b[ids_b])
+            )
+        elif len(words) == 1:
+            none = np.zeros(0, np.int64)
+            yield Aligned(np.zeros((1, 3), np.int64), [""], Sparse(np.zeros(2, np.int64), none, none))
+        else:
+            half = len(words) // 2
+            yield from self._aligned(words[:half])
+            yield from self._aligned(words[half:])
+
+
+class KnownWords:
+    """Words aligned so far, by their number."""
+
+    def __init__(self, tokenizers: TokenizerPair) -> None:
+        self.tokenizers = tokenizers
+        self.numbers = np.zeros((0, 3), np.int64)
+        self.place: dict[str, int] = {}
+        self.written: list[str] = []
+        self.links = Sparse(np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64))
+        self.size = 0
+
+    def take_in(self) -> None:
+        """Align the words that have a place but no alignment yet."""
+        new = list(islice(self.place, len(self.written), None))
+        found = [part for portion in _portions(new) for part in self.tokenizers.align(portion)]
+        if not found:
+            return
+        self.size += sum(map(len, new))
+        self.numbers = np.concatenate([self.numbers, *[part.numbers for part in found]])
+        for part in found:
+            self.written += part.written
+        every = [self.links, *[part.links for part in found]]
+        self.links = Sparse(
+            np.cumsum(np.concatenate([[0], *[np.diff(links.starts) for links in every]])),
+            np.concatenate([links.columns for links in every]),
+            np.concatenate([links.values for links in every]),
+        )
 
 
 def _portions(words: list[str]) -> Iterator[list[str]]:
@@ -215,27 +252,6 @@ def _portions(words: list[str]) -> Iterator[list[str]]:
         yield portion
 
 
-def _block_links(texts: list[list[int]], words: list[Aligned | None]) -> tuple[Sparse, np.ndarray]:
-    """The matrix of texts and linked id pairs, and which texts have tokens.
-
-    ``texts`` name their words by place in ``words``.
-    """
-    lengths = np.array([len(own) for own in texts])
-    of, columns = np.repeat(np.arange(len(texts)), lengths), np.array([w for own in texts for w in own], np.int64)
-    wrong = np.array([word is None for word in words], bool)
-    valid = lengths > 0
-    valid[of[wrong[columns]]] = False
-    taken = valid[of]
-    counted = from_entries(of[taken], columns[taken], np.ones(taken.sum(), np.int64), len(texts))
-    none = np.zeros(0, np.int64)
-    pairs = [none if word is None else word.pairs for word in words]
-    times = [none if word is None else word.times for word in words]
-    by_word = Sparse(
-        np.cumsum([0, *map(len, pairs)]), np.concatenate([none, *pairs]), np.concatenate([none, *times])
-    )
-    return product(counted, by_word), valid
-
-
 _LINKED = (
     "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
     "block bigint, links array<int>, times array<bigint>, pairs array<bigint>, held array<bigint>"
@@ -251,43 +267,46 @@ def _linked(docs: DataFrame, byte_bpe: str, piece_model: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizers, known, size = TokenizerPair(byte_bpe, piece_model), {}, 0
+        tokenizers = TokenizerPair(byte_bpe, piece_model)
+        known = KnownWords(tokenizers)
         first_block = TaskContext.get().partitionId() << 32
         for block, (rows, data, ends) in enumerate(text_blocks(batches, max_bytes=COUNTED_BYTES), first_block):
-            place: dict[str, int] = {}
+            if known.size > REMEMBERED:
+                known = KnownWords(tokenizers)
+            place = known.place
             texts = [
                 [place.setdefault(word, len(place)) for word in _WORD_START.split(text.decode())] if text else []
                 for text in texts_of(data, ends)
             ]
-            if size > REMEMBERED:
-                known, size = {}, 0
-            for portion in _portions([word for word in place if word not in known]):
-                known.update(zip(portion, tokenizers.align(portion)))
-                size += sum(map(len, portion))
-            words = [known[word] for word in place]
-            links, valid = _block_links(texts, words)
+            known.take_in()
+            lengths = np.array([len(own) for own in texts])
+            of, words = np.repeat(np.arange(len(texts)), lengths), np.array(list(chain(*texts)), np.int64)
+            # A text with a word that isn't spelled has no tokens at all.
+            valid = lengths > 0
+            valid[of[known.numbers[words, 0] == 0]] = False
+            of, words = of[valid[of]], words[valid[of]]
+            counted = from_entries(of, words, np.ones(len(of), np.int64), len(texts))
+            links = product(counted, known.links)
             pairs, named, held = np.unique(links.columns, return_inverse=True, return_counts=True)
-            records = []
-            for own, right, low, high in zip(texts, valid.tolist(), links.starts.tolist(), links.starts[1:].tolist()):
-                found = [words[i] for i in own] if right else []
-                written = ";".join([word.written for word in found])
-                records.append((
-                    sum([word.n_a for word in found]),
-                    sum([word.n_b for word in found]),
-                    sum([word.n_groups for word in found]),
-                    int(links.values[low:high].sum()),
-                    hashlib.sha256(written.encode()).hexdigest() if found else "",
-                ))
-            bounds = pa.array(links.starts, pa.int32())
+            bounds = np.searchsorted(of, np.arange(len(texts) + 1))
+            sums = np.concatenate([np.zeros((1, 3), np.int64), np.cumsum(known.numbers[words], axis=0)])
+            totals = np.concatenate(([0], np.cumsum(links.values)))
+            digests = [
+                hashlib.sha256(";".join([known.written[word] for word in own]).encode()).hexdigest() if right else ""
+                for own, right in zip(texts, valid.tolist())
+            ]
+            offsets = pa.array(links.starts, pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
                     rows.column(0),
-                    *map(pa.array, zip(*records)),
-                    pa.array(np.full(len(records), block)),
-                    pa.ListArray.from_arrays(bounds, pa.array(named.astype(np.int32))),
-                    pa.ListArray.from_arrays(bounds, pa.array(links.values)),
-                    pa.nulls(len(records), pa.list_(pa.int64())),
-                    pa.nulls(len(records), pa.list_(pa.int64())),
+                    *map(pa.array, (sums[bounds[1:]] - sums[bounds[:-1]]).T.copy()),
+                    pa.array(totals[links.starts[1:]] - totals[links.starts[:-1]]),
+                    pa.array(digests),
+                    pa.array(np.full(len(texts), block)),
+                    pa.ListArray.from_arrays(offsets, pa.array(named.astype(np.int32))),
+                    pa.ListArray.from_arrays(offsets, pa.array(links.values)),
+                    pa.nulls(len(texts), pa.list_(pa.int64())),
+                    pa.nulls(len(texts), pa.list_(pa.int64())),
                 ],
                 names,
             )

@@ -21,6 +21,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from ledgerlens.llm.batches import text_blocks, texts_of
 from ledgerlens.session import stored
 
-# A word this part of all tokens or more is frequent: at most so many words
-# are, and tasks get their scores ahead instead of by a join.
+# A word this part of all training tokens or more is frequent: at most so many
+# words are, and tasks get their scores ahead instead of by a join.
 FREQUENT_PART = 20_000
 # Weight of the vocabulary's own order against the training words, in pieces,
 # and rounds of fitting.
@@ -41,8 +42,9 @@ ROUNDS = 2
 GROUPS = 8
 COMMON_PART = 0.02
 WORD_START = "▁".encode()
-# Text whose words are counted together, and cells of words spelled together.
-COUNTED_BYTES = 16 << 20
+# Different words that a task counts before it hands them on, and cells of words
+# spelled together.
+COUNTED_WORDS = 200_000
 CELLS = 1 << 20
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _FILTER_BITS = np.uint64(44)
@@ -194,29 +196,35 @@ def group_centres(docs: DataFrame) -> np.ndarray:
 
 
 def count_words(docs: DataFrame, may_train: Column, centres: np.ndarray) -> DataFrame:
-    """``word``, its number in all documents (``seen``) and in each group of
-    those that ``may_train`` (``in_0``, ``in_1``, ...).
+    """Every ``word`` with its number in each group of the documents that
+    ``may_train`` (``in_0``, ``in_1``, ...) and in all of them (``learnt``).
 
     The empty word stands for the ends of documents.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, ends in text_blocks(batches, max_bytes=COUNTED_BYTES):
+        counted = {group: Counter() for group in range(-1, len(centres))}
+        for rows, data, ends in text_blocks(batches):
             apart = (centres**2).sum(axis=1) / 2 - letter_profiles(data, ends) @ centres.T
             groups = np.where(rows.column(1).to_numpy(zero_copy_only=False), apart.argmin(axis=1), -1)
-            counted = {group: Counter() for group in set(groups.tolist())}
             for group, text in zip(groups.tolist(), texts_of(data, ends)):
                 counted[group].update(text.lower().split())
                 counted[group][b""] += 1
-            for group, words in counted.items():
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(words.keys(), pa.binary()),
-                        pa.array(np.full(len(words), group, np.int32)),
-                        pa.array(words.values(), pa.int64()),
-                    ],
-                    ["word", "group", "number"],
-                )
+            if sum(map(len, counted.values())) > COUNTED_WORDS:
+                yield from handed_on(counted)
+        yield from handed_on(counted)
+
+    def handed_on(counted: dict[int, Counter]) -> Iterator[pa.RecordBatch]:
+        for group, words in counted.items():
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(words.keys(), pa.binary()),
+                    pa.array(np.full(len(words), group, np.int32)),
+                    pa.array(words.values(), pa.int64()),
+                ],
+                ["word", "group", "number"],
+            )
+            words.clear()
 
     def inside(group: int) -> Column:
         return F.sum(F.when(F.col("group") == group, F.col("number")).otherwise(0))
@@ -225,10 +233,7 @@ def count_words(docs: DataFrame, may_train: Column, centres: np.ndarray) -> Data
         docs.select("text", may_train.alias("trains"))
         .mapInArrow(run, "word binary, group int, number bigint")
         .groupBy("word")
-        .agg(
-            F.sum("number").alias("seen"),
-            *[inside(group).alias(f"in_{group}") for group in range(len(centres))],
-        )
+        .agg(*[inside(group).alias(f"in_{group}") for group in range(len(centres))])
         .withColumn("learnt", sum(F.col(f"in_{group}") for group in range(len(centres))))
     )
 
@@ -292,10 +297,9 @@ def score_documents(docs: DataFrame, may_train: Column, pieces: list[bytes]) ->
     ends = F.col("word") == F.lit(b"")
     # One row of sums: all tokens, different words, and for each group its
     # tokens, documents, and tokens that training saw once.
-    seen, total, different, *sums = (
+    total, different, *sums = (
         value or 0
         for value in words.agg(
-            F.sum("seen"),
             F.sum("learnt"),
             F.count_if(F.col("learnt") > 0),
             *[F.sum(number) for number in inside],
@@ -321,7 +325,7 @@ def score_documents(docs: DataFrame, may_train: Column, pieces: list[bytes]) ->
     known = (F.col("learnt") > 0).cast("int")
     base = F.log10((F.col("learnt") + 1) / F.lit(float(total + different + 1)))
     spelled = stored(spell(words, fit_pieces(words, pieces)), "spelled-words")
-    often = (F.col("seen") * FREQUENT_PART >= seen) | ends
+    often = ((F.col("learnt") > 0) & (F.col("learnt") * FREQUENT_PART >= total)) | ends
     each = [in_group(F.lit(group)) for group in range(len(centres))]
     frequent = spelled.where(often).select("word", F.array(known, base, *each).alias("values")).collect()
     places = {bytes(row["word"]): place for place, row in enumerate(frequent)}
@@ -330,8 +334,8 @@ def score_documents(docs: DataFrame, may_train: Column, pieces: list[bytes]) ->
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A text's rare words, and a row with the sums over its other tokens."""
         for rows, data, ends in text_blocks(batches):
-            names, numbers, sums, many, groups = [], [], [], [], []
-            for row, text in zip(rows.column(1).to_pylist(), texts_of(data, ends)):
+            names, numbers, sums, many, groups, texts = [], [], [], [], [], []
+            for row, text in enumerate(texts_of(data, ends)):
                 found = text.lower().split()
                 at, times = [places[b""]], [1]
                 before = len(names)
@@ -352,36 +356,40 @@ def score_documents(docs: DataFrame, may_train: Column, pieces: list[bytes]) ->
                 groups.append(int(np.argmax(fits)))
                 sums.append([own[0], own[1], fits.max()])
                 many.append(len(names) - before)
+                texts.append(xxhash.xxh64_intdigest(text))
+            of = np.repeat(np.arange(len(many)), many)
             yield pa.RecordBatch.from_arrays(
                 [
-                    pa.array(np.repeat(rows.column(1).to_numpy(), many)),
-                    pa.array(np.repeat(np.array(groups, np.int32), many)),
+                    rows.column(0).take(pa.array(of)),
+                    pa.array(np.array(texts, np.uint64).view(np.int64)[of]),
+                    pa.array(np.array(groups, np.int32)[of]),
                     pa.array(names, pa.binary()),
                     pa.array(numbers, pa.int64()),
                     pa.array(sums, pa.list_(pa.float64())),
                 ],
-                ["row", "group", "name", "number", "sums"],
+                ["doc_id", "text_hash", "group", "name", "number", "sums"],
             )
 
-    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
-    parts = numbered.select("text", "row").mapInArrow(
-        split, "row bigint, group int, name binary, number bigint, sums array<double>"
+    parts = docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        split, "doc_id bigint, text_hash bigint, group int, name binary, number bigint, sums array<double>"
     )
+    # Rows with one id and text come together; each then gets an equal part.
     summed = (
         parts.join(spelled.where(~often), F.col("name") == F.col("word"), "left")
-        .groupBy("row")
+        .groupBy("doc_id", "text_hash")
         .agg(
+            F.count("sums").cast("int").alias("rows"),
             F.max(F.when(F.col("sums").isNotNull(), F.col("number"))).alias("n_tokens"),
             F.sum(F.coalesce(F.col("sums")[0].cast("bigint"), F.col("number") * known)).alias("n_known"),
             F.sum(F.coalesce(F.col("sums")[1], F.col("number") * base)).alias("base_score"),
             F.sum(F.coalesce(F.col("sums")[2], F.col("number") * in_group(F.col("group")))).alias("log"),
         )
     )
-    return numbered.select("doc_id", F.col("row").alias("of")).join(summed, F.col("of") == F.col("row")).select(
+    return summed.withColumn("row", F.explode(F.sequence(F.lit(1), "rows"))).select(
         "doc_id",
         "n_tokens",
-        "n_known",
+        (F.col("n_known") / F.col("rows")).cast("bigint").alias("n_known"),
         F.lit(total).cast("bigint").alias("train_tokens"),
-        "base_score",
-        (F.col("log") / log(10)).alias("score"),
+        (F.col("base_score") / F.col("rows")).alias("base_score"),
+        (F.col("log") / F.col("rows") / log(10)).alias("score"),
     )

@@ -3,6 +3,7 @@
 import hashlib
 import os
 from collections import Counter, defaultdict
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -18,12 +19,16 @@ def files():
     return (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes()
 
 
-def _tokens(text, files):
-    """(id, bytes) of both tokenizers' tokens of a whole text."""
+@cache
+def _tokenizers(files):
     first = Tokenizer.from_str(files[0])
     first.encode_special_tokens = True
-    second = SentencePieceProcessor(model_proto=files[1])
-    spelled = alignment.byte_level_tokens(first.get_vocab())
+    return first, SentencePieceProcessor(model_proto=files[1]), alignment.byte_level_tokens(first.get_vocab())
+
+
+def _tokens(text, files):
+    """(id, bytes) of both tokenizers' tokens of a whole text."""
+    first, second, spelled = _tokenizers(files)
     a = [(i, spelled[i]) for i in first.encode(" " + text, add_special_tokens=False).ids]
     b = []
     for i in second.encode(text):

@@ -122,6 +122,22 @@ def test_document_probabilities(documents, nothing):
     assert lattice.score_documents(nothing, nothing["doc_id"] > 0, pieces).count() == 0
 
 
+def test_documents_keep_their_own_scores_after_a_shuffle(spark, small_dir):
+    pieces = ["▁".encode(), *[bytes([i]) for i in range(256)]]
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet")
+
+    def scores(table):
+        found = lattice.score_documents(table, table["doc_id"] % 3 != 0, pieces).collect()
+        counts = {r.doc_id: (r.n_tokens, r.n_known, round(r.base_score, 6)) for r in found}
+        return counts, np.array([r.score for r in sorted(found, key=lambda r: r.doc_id)])
+
+    counts, score = scores(docs.dropDuplicates(["doc_id"]).repartition(7))
+    expected, plain = scores(docs)
+    assert counts == expected
+    # The groups of like documents depend a little on the order of rows.
+    assert np.allclose(score, plain, rtol=0.02)
+
+
 def test_benchmark_items_in_documents(spark, documents, nothing):
     words = [f"item{i}" for i in range(60)]
     items = [(1, " ".join(words)), (2, "three short words"), (3, None), (4, "..."), (5, " ".join(words[:30]))]
