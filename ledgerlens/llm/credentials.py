@@ -3,14 +3,14 @@
 Three kinds of span are secrets by their form alone.  Two more, addresses of
 services and long mixed keys, also stand in harmless text.  They are reported
 only where another part of a credential is within reach: a key needs an
-access identifier or an address nearby, an address needs a secret or an
+access identifier or an address nearby, an address needs a secret, a key or an
 access identifier.  The parts of all documents meet in one join on the
 document and the stretch of text they lie in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.session import stored
@@ -37,7 +37,7 @@ WEAK_PATTERNS = {
     "endpoint": (
         r"((?:https?|jdbc:[a-z]{1,12}|postgres|mysql|mongodb|redis|amqp|s3)://[^\x00-\x20\"'<>]+)",
         8,
-        ("assign", "access", "hex"),
+        ("assign", "access", "hex", "key"),
     ),
 }
 KINDS = [*BASE_PATTERNS, *WEAK_PATTERNS]
@@ -45,35 +45,26 @@ KINDS = [*BASE_PATTERNS, *WEAK_PATTERNS]
 REACH = 200
 
 
-def _spans(text: Column, kind: str, pattern: str, least: int) -> Column:
-    """All matches of a pattern, leftmost first and without overlap, whose last
-    group has at least ``least`` characters.  Places count code points.
+def _pieces(text: Column, kind: str, pattern: str) -> Column:
+    """All matches of a pattern, leftmost first and without overlap, as lengths in
+    code points: of the gap before each, of the match and of its last group.
 
-    The text between the matches comes from splitting by the same pattern;
-    lengths of gaps and matches add up to the places.
+    The text between the matches comes from splitting by the same pattern.
     """
-    matches = F.arrays_zip(
-        F.slice(F.split(text, pattern), 1, F.size(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))).alias("gap"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"),
-        F.regexp_extract_all(text, F.lit(pattern), F.lit(1)).alias("group"),
-    )
-    nothing = F.array().cast("array<struct<kind:string,start:int,end:int,size:int>>")
-    start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-
-    def add(state: Column, found: Column) -> Column:
-        begin = state["at"] + F.length(found["gap"])
-        end = begin + F.length(found["match"])
-        span = F.struct(
+    found = [F.regexp_extract_all(text, F.lit(pattern), F.lit(group)) for group in (0, 1)]
+    gaps = F.slice(F.split(text, pattern), 1, F.size(found[0]))
+    lengths = F.transform(
+        F.arrays_zip(gaps.alias("gap"), found[0].alias("match"), found[1].alias("group")),
+        lambda piece, number: F.struct(
             F.lit(kind).alias("kind"),
-            begin.alias("start"),
-            end.alias("end"),
-            F.length(found["group"]).alias("size"),
-        )
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
-
-    all_spans = F.aggregate(matches, start, add)["spans"]
-    kept = F.filter(all_spans, lambda span: span["size"] >= least)
-    return F.when(text.rlike(pattern), kept).otherwise(nothing)
+            number.alias("number"),
+            F.length(piece["gap"]).alias("gap"),
+            F.length(piece["match"]).alias("match"),
+            F.length(piece["group"]).alias("size"),
+        ),
+    )
+    nothing = F.array().cast("array<struct<kind:string,number:int,gap:int,match:int,size:int>>")
+    return F.when(text.rlike(pattern), lengths).otherwise(nothing)
 
 
 def find_credentials(docs: DataFrame) -> DataFrame:
@@ -89,15 +80,23 @@ def find_credentials(docs: DataFrame) -> DataFrame:
         docs.select(
             "doc_id",
             F.xxhash64(text).alias("text_id"),
-            F.concat(*[_spans(text, kind, *patterns[kind][:2]) for kind in KINDS]).alias("parts"),
+            F.concat(*[_pieces(text, kind, patterns[kind][0]) for kind in KINDS]).alias("pieces"),
         ),
-        "credential-parts",
+        "credential-pieces",
     )
-    parts = (
-        found.where(F.size("parts") > 0)
+    # Gaps and matches add up to places.
+    so_far = Window.partitionBy("doc_id", "text_id", "piece.kind").orderBy("piece.number")
+    least = F.lit(0)
+    for kind in KINDS:
+        least = F.when(F.col("piece.kind") == kind, patterns[kind][1]).otherwise(least)
+    parts = stored(
+        found.where(F.size("pieces") > 0)
         .dropDuplicates(["doc_id", "text_id"])
-        .select("doc_id", "text_id", F.explode("parts").alias("part"))
-        .select("doc_id", "text_id", "part.kind", "part.start", "part.end")
+        .select("doc_id", "text_id", F.explode("pieces").alias("piece"))
+        .withColumn("end", F.sum(F.col("piece.gap") + F.col("piece.match")).over(so_far).cast("int"))
+        .where(F.col("piece.size") >= least)
+        .select("doc_id", "text_id", "piece.kind", (F.col("end") - F.col("piece.match")).alias("start"), "end"),
+        "credential-parts",
     )
     weak = parts.where(F.col("kind").isin(*WEAK_PATTERNS)).withColumn(
         "stretch",
@@ -130,31 +129,17 @@ def find_credentials(docs: DataFrame) -> DataFrame:
         & (F.col("other_end") >= F.col("start") - REACH),
         "left_semi",
     )
-    added = linked.groupBy(F.col("doc_id").alias("id"), F.col("text_id").alias("of")).agg(
-        F.collect_set(F.struct("start", "end", "kind")).alias("linked")
+    base = parts.where(F.col("kind").isin(*BASE_PATTERNS))
+    rank = F.array_position(F.array(*[F.lit(kind) for kind in KINDS]), F.col("kind"))
+    spans = (
+        base.union(linked.select(*parts.columns).distinct())
+        .groupBy(F.col("doc_id").alias("id"), F.col("text_id").alias("of"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", rank.alias("rank"), "kind", "end"))).alias("spans"))
     )
-    span = "struct<start:int,rank:int,kind:string,end:int>"
-
-    def ranked(spans: Column) -> Column:
-        order = F.array(*[F.lit(kind) for kind in KINDS])
-        return F.transform(
-            spans,
-            lambda s: F.struct(
-                s["start"].alias("start"),
-                F.array_position(order, s["kind"]).cast("int").alias("rank"),
-                s["kind"].alias("kind"),
-                s["end"].alias("end"),
-            ),
-        )
-
-    base = F.filter("parts", lambda part: part["kind"].isin(*BASE_PATTERNS))
-    both = F.concat(ranked(base), F.coalesce(ranked(F.col("linked")), F.array().cast(f"array<{span}>")))
-    return found.join(
-        added, found["doc_id"].eqNullSafe(added["id"]) & (found["text_id"] == added["of"]), "left"
-    ).select(
-        "doc_id",
-        F.transform(
-            F.sort_array(both),
-            lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end")),
-        ).alias("spans"),
+    nothing = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    written = F.transform(
+        "spans", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
     )
+    return found.join(
+        spans, found["doc_id"].eqNullSafe(spans["id"]) & (found["text_id"] == spans["of"]), "left"
+    ).select("doc_id", F.coalesce(written, nothing).alias("spans"))

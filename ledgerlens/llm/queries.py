@@ -168,13 +168,15 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses and keeps when repeated passages go."""
     cleaned = repeats.remove_repeats(_table(spark, data_dir, "documents"))
-    removed = F.transform("spans", lambda span: (span["stop"] - span["start"]).cast("bigint"))
+    lengths = F.transform("spans", lambda span: (span["stop"] - span["start"]).cast("bigint"))
+    removed = F.aggregate(lengths, F.lit(0).cast("bigint"), lambda a, b: a + b)
     return cleaned.select(
         "doc_id",
         "n_bytes",
-        F.aggregate(removed, F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        (F.col("n_bytes") - removed).alias("n_kept"),
     )
 
 

@@ -158,6 +158,22 @@ def test_benchmark_items_in_documents(spark, documents, nothing):
     assert decontamination.find_leaks(nothing, benchmark.limit(0)).count() == 0
 
 
+def test_secrets_by_form_equal_a_plain_search(spark, small_dir):
+    docs = spark.read.parquet(f"{small_dir}/documents.parquet").select("doc_id", "text")
+    # Made-up hex strings, so many that their places must not be found one from another.
+    many = " ".join(f"{i:032x}" + "é" * (i % 3) for i in range(3000))
+    docs = docs.union(spark.createDataFrame([(-1, many)], "doc_id bigint, text string"))
+    texts = {row.doc_id: row.text or "" for row in docs.collect()}
+    for row in credentials.find_credentials(docs).collect():
+        want = []
+        for rank, (kind, (pattern, least)) in enumerate(credentials.BASE_PATTERNS.items()):
+            found = re.finditer(pattern, texts[row.doc_id])
+            want += [(m.start(), rank, kind, m.end()) for m in found if len(m.group(1)) >= least]
+        assert [(s.kind, s.start, s.end) for s in row.spans if s.kind in credentials.BASE_PATTERNS] == [
+            (kind, start, end) for start, _, kind, end in sorted(want)
+        ]
+
+
 def test_credentials(spark, documents, nothing):
     # Invented secrets, in no service's real form beyond the prefix.
     key = "AKIA" + "Q" * 12
@@ -184,5 +200,8 @@ def test_credentials(spark, documents, nothing):
     assert [kind for kind, _, _ in spans[3]] == ["access", "key", "endpoint"]
     assert spans[4] == [("assign", 12, 35)] and re.match("secret", rows[3][1][12:])
     assert spans[5] == []
+    # A made-up key and address complete each other.
+    pair = spark.createDataFrame([(1, f"{mixed} https://example.org/x")], "doc_id bigint, text string")
+    assert [s.kind for s in credentials.find_credentials(pair).first().spans] == ["key", "endpoint"]
     assert credentials.find_credentials(nothing).count() == 0
     assert credentials.find_credentials(documents).count() == documents.count()
