@@ -22,17 +22,22 @@ def usable_lines(valid: DataFrame, resent: DataFrame) -> DataFrame:
     )
 
 
+def known_places(texts: DataFrame, directory: DataFrame) -> DataFrame:
+    """``city_id``, ``city`` and ``state`` of each different ``location`` of
+    ``texts``, NULL where no single city matches; written as a table."""
+    cities = city_of_text(texts, directory).join(
+        directory.select("city_id", "state"), "city_id", "left"
+    )
+    return stored(cities, "city-texts")
+
+
 def with_city(rows: DataFrame, directory: DataFrame) -> DataFrame:
-    """``rows`` with the ``city_id``, ``city`` and ``state`` that their
-    ``location`` texts name, NULL where no single city matches.
+    """``rows`` with the city and state that their ``location`` texts name.
 
     Only the distinct texts meet the directory.  ``rows`` is read twice, so it
     should be a written table.
     """
-    cities = city_of_text(rows, directory).join(
-        directory.select("city_id", "state"), "city_id", "left"
-    )
-    return rows.join(stored(cities, "city-texts"), "location", "left")
+    return rows.join(known_places(rows, directory), "location", "left")
 
 
 def monthly_restatements(lines: DataFrame) -> DataFrame:

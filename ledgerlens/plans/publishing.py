@@ -14,7 +14,6 @@ from ledgerlens.operators import quality as Q
 from ledgerlens.operators import reports as R
 from ledgerlens.operators.levels import level_shifts
 from ledgerlens.plans.insights import write_all
-from ledgerlens.plans.quality import write_ledger_split
 from ledgerlens.session import scratch_path, stored
 from ledgerlens.sources.ledger import (
     city_directory,
@@ -37,20 +36,26 @@ def publish_clean_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> di
     ``quarantine`` has the unusable lines with their reasons, ``resent_files``
     the files that repeat an earlier one.
     """
-    split = write_ledger_split(spark, data_dir, os.path.join(out_dir, "split"))
-    names = ["resent_files", "clean_ledger", *R.REPORT_ORDER]
+    names = ["quarantine", "resent_files", "clean_ledger", *R.REPORT_ORDER]
     paths = {name: os.path.join(out_dir, name) for name in names}
-    Q.resent_files(ledger_rows(spark, data_dir)).write.parquet(paths["resent_files"])
+    raw = ledger_rows(spark, data_dir)
+    Q.resent_files(raw).write.parquet(paths["resent_files"])
 
-    valid = spark.read.parquet(split["clean_ledger"])
-    lines = stored(C.usable_lines(valid, spark.read.parquet(paths["resent_files"])), "usable-lines")
-    clean = C.with_city(lines, city_directory(spark, data_dir)).select(*CLEAN_COLUMNS)
-    clean.write.parquet(paths["clean_ledger"])
+    judged = Q.judge_lines(raw, domain_codes(spark, data_dir))
+    lines = C.usable_lines(Q.clean_lines(judged), spark.read.parquet(paths["resent_files"]))
+    places = C.known_places(raw, city_directory(spark, data_dir))
+    clean = lines.join(places, "location", "left").select(*CLEAN_COLUMNS)
+    write_all({"quarantine": Q.quarantine(judged), "clean_ledger": clean}, paths)
 
-    on_cities = spark.read.parquet(paths["clean_ledger"]).withColumn("location", F.col("city"))
-    grain = stored(R.grain_totals(on_cities), "clean-totals")
+    grain = stored(city_grain(spark.read.parquet(paths["clean_ledger"])), "clean-totals")
     write_all(R.reports_from_grain(grain, sort=False), paths)
-    return {**paths, "quarantine": split["quarantine"]}
+    return paths
+
+
+def city_grain(clean: DataFrame) -> DataFrame:
+    """The sums of the clean ledger from which the seven reports are made, with
+    directory cities as locations."""
+    return R.grain_totals(clean.withColumn("location", F.col("city")))
 
 
 def clean_ledger_publish(spark: SparkSession, data_dir: str) -> DataFrame:

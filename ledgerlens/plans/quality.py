@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerlens.operators import quality as Q
+from ledgerlens.plans.insights import write_all
 from ledgerlens.plans.reports import typed_ledger
 from ledgerlens.session import scratch_path
 from ledgerlens.sources.ledger import domain_codes, ledger_rows, ledger_uploads
@@ -22,30 +20,16 @@ def ledger_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ledger_split(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Judge every line once and write the quarantine and the clean ledger.
+    """Judge every line and write the quarantine and the clean ledger.
 
-    Returns the paths of the two tables, which must not exist yet.  The
-    judged lines are written once, partitioned by outcome; the quarantine is
-    then deduplicated from the bad partition only.
+    Returns the paths of the two tables, which must not exist yet.  Each is written
+    straight from the ledger, as concurrent jobs, so valid lines are written once.
     """
     judged = Q.judge_lines(ledger_rows(spark, data_dir), domain_codes(spark, data_dir))
-    lines_path = f"{out_dir}/judged_lines"
-    judged.withColumn(
-        "outcome", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-    ).write.partitionBy("outcome").parquet(lines_path)
-    stored = spark.read.parquet(lines_path)
-    quarantine_path = f"{out_dir}/quarantine"
-    clean_path = f"{out_dir}/clean_ledger"
-    tables = {
-        quarantine_path: Q.quarantine(stored.where(F.col("outcome") == "quarantine")),
-        clean_path: Q.clean_lines(stored.where(F.col("outcome") == "clean")),
-    }
-    # The two tables read different partitions of the judged lines, so they
-    # are written as concurrent jobs.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        for f in [pool.submit(df.write.parquet, path) for path, df in tables.items()]:
-            f.result()
-    return {"quarantine": quarantine_path, "clean_ledger": clean_path}
+    tables = {"quarantine": Q.quarantine(judged), "clean_ledger": Q.clean_lines(judged)}
+    paths = {name: f"{out_dir}/{name}" for name in tables}
+    write_all(tables, paths)
+    return paths
 
 
 def upload_manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
