@@ -30,6 +30,8 @@ from ledgerlens.sources.ledger import ledger_rows, ledger_uploads
 TYPED_TABLE = "typed_ledger"
 REPORT_TABLE = "daily_domain_report"
 REPORT_KEYS = ["txn_date", "domain"]
+# A report is read from at most so many runs.
+RUNS_PER_SNAPSHOT = 16
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -73,13 +75,17 @@ def _run_folder(root: str, table: str, run: int, attempt: str) -> str:
 
 def commit_run(
     spark: SparkSession, data_dir: str, root: str, table: str, run: int, attempt: str,
-    files: list[str],
+    files: list[str], whole: bool = False,
 ) -> None:
-    """Record ``files`` as loaded by ``run``; written last, as one file."""
+    """Record ``files`` as loaded by ``run``; written last, as one file.
+
+    ``whole`` says that the run wrote all there is to know, so that readers can
+    leave out the runs before it.
+    """
     entries = (
         ledger_uploads(spark, data_dir)
         .where(F.col("src_file").isin(files))
-        .select("src_file", "landed_at")
+        .select("src_file", "landed_at", F.lit(whole).alias("whole"))
         .coalesce(1)
     )
     entries.write.parquet(_run_folder(root, f"{table}_log", run, attempt))
@@ -163,11 +169,13 @@ def _key_match(left: DataFrame, right: DataFrame) -> list:
 
 def current_report(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored report: for every (day, domain), the row of the latest
-    committed run that restated it."""
+    committed run that restated it.  Runs before the last one that wrote the whole
+    report are not read."""
     rows = committed_rows(spark, root, REPORT_TABLE)
     if rows is None:
         return None
-    latest = rows.groupBy(*REPORT_KEYS).agg(
+    last_whole = committed_runs(spark, root, REPORT_TABLE).where("whole").agg(F.max("run")).first()[0]
+    latest = rows.where(F.col("run") >= (last_whole or 0)).groupBy(*REPORT_KEYS).agg(
         F.max_by(F.struct("total_value", "value_lines"), "run").alias("_r")
     )
     return latest.select(
@@ -186,7 +194,8 @@ def upsert_run(spark: SparkSession, data_dir: str, root: str, max_files: int = 6
 
     Only the (day, domain) groups the new lines touch are restated: their
     stored totals plus the new lines' totals.  Late lines reach old days the
-    same way.  Untouched groups are not rewritten.
+    same way.  Untouched groups are not rewritten, except by every
+    ``RUNS_PER_SNAPSHOT``-th run, which writes the whole report.
     """
     files = pending_files(spark, data_dir, root, REPORT_TABLE, max_files)
     if not files:
@@ -196,16 +205,18 @@ def upsert_run(spark: SparkSession, data_dir: str, root: str, max_files: int = 6
         F.sum("value").alias("total_value"), F.count("value").alias("value_lines")
     )
     stored = current_report(spark, root)
-    parts = delta
+    parts, whole = delta, run % RUNS_PER_SNAPSHOT == 0
     if stored is not None:
-        touched = stored.join(delta.select(*REPORT_KEYS), _key_match(stored, delta), "left_semi")
+        touched = stored if whole else stored.join(
+            delta.select(*REPORT_KEYS), _key_match(stored, delta), "left_semi"
+        )
         parts = delta.unionByName(touched.select(*REPORT_KEYS, "total_value", "value_lines"))
     restated = parts.groupBy(*REPORT_KEYS).agg(
         F.sum("total_value").alias("total_value"),
         F.sum("value_lines").cast("bigint").alias("value_lines"),
     )
     restated.write.parquet(_run_folder(root, REPORT_TABLE, run, attempt))
-    commit_run(spark, data_dir, root, REPORT_TABLE, run, attempt, files)
+    commit_run(spark, data_dir, root, REPORT_TABLE, run, attempt, files, whole)
     return len(files)
 
 

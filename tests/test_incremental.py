@@ -68,3 +68,20 @@ def test_report_merge_resumes_after_a_stop(spark, small_dir, scratch_dir):
     I.upsert_all(spark, small_dir, root, files_per_run=2)
     got = I.current_report(spark, root).select("txn_date", "domain", "avg_transaction_value")
     assert _rows(got) == _rows(daily_domain_avg_value(spark, small_dir))
+
+
+def test_report_is_read_from_the_last_whole_run(spark, small_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(I, "RUNS_PER_SNAPSHOT", 2)
+    root = os.path.join(scratch_dir, "report_whole")
+    assert I.upsert_all(spark, small_dir, root, files_per_run=1) >= 2
+    want = _rows(daily_domain_avg_value(spark, small_dir))
+    columns = ["txn_date", "domain", "avg_transaction_value"]
+    assert _rows(I.current_report(spark, root).select(columns)) == want
+    runs = I.committed_runs(spark, root, I.REPORT_TABLE)
+    last = runs.where("whole").agg(F.max("run")).first()[0]
+    assert last % 2 == 0
+    rows = I.committed_rows(spark, root, I.REPORT_TABLE)
+    before, whole = (set(map(tuple, part.select("txn_date", "domain").collect())) for part in (
+        rows.where(F.col("run") < last), rows.where(F.col("run") == last)
+    ))
+    assert before <= whole
