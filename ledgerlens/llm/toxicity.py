@@ -133,7 +133,9 @@ def train(docs: DataFrame, labels: DataFrame, may_train: Column) -> Factorizatio
     """Fit a model on documents whose label (``doc_id``, ``label``) is known.
 
     ``may_train`` is a condition on ``doc_id``.  At most
-    ``TRAINING_DOCUMENTS`` labels are used, those with the lowest hashes.
+    ``TRAINING_DOCUMENTS`` labels are used, those with the lowest hashes.  A NULL
+    text counts as empty.  Without documents, or labels of both kinds, the model
+    gives every text the same score.
     """
     sample = (
         labels.where(may_train & F.col("label").isNotNull() & F.col("doc_id").isNotNull())
@@ -148,8 +150,9 @@ def train(docs: DataFrame, labels: DataFrame, may_train: Column) -> Factorizatio
             yield pa.RecordBatch.from_arrays([rows.column(1), terms], ["label", "terms"])
 
     documents = stored(
-        docs.join(F.broadcast(sample), docs["doc_id"] == F.col("id"))
-        .select(docs["text"], "label")
+        docs.select("doc_id", "text")
+        .join(F.broadcast(sample), F.col("doc_id") == F.col("id"))
+        .select("text", "label")
         .mapInArrow(run, "label int, terms array<bigint>"),
         "training-terms",
     )

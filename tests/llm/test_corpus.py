@@ -51,7 +51,7 @@ def test_mix_meets_targets(small_dir, spark):
         taken[row.target, row.source_size] += row.taken
         goal[row.target, row.source_size] = row.target
     assert abs(sum(taken.values()) / sum(row.size for row in rows) - 1) < 0.05
-    assert queries.source_mix(spark, small_dir).collect() is not None
+    assert Counter(queries.source_mix(spark, small_dir).collect()) == Counter(rows)
 
 
 def test_full_sources_leave_words_to_the_others(spark):
@@ -119,7 +119,8 @@ def test_factorization_machine_learns_a_pair():
 
 def test_classifiers_on_odd_documents(documents, nothing, spark):
     labels = spark.createDataFrame([(1, 1), (5, 0), (None, 1), (7, None)], "doc_id bigint, label int")
-    for docs in (documents, nothing):
+    clashing = documents.withColumns({"id": F.lit("x"), "label": F.lit("y"), "terms": F.lit(0)})
+    for docs in (documents, nothing, clashing):
         model = toxicity.train(docs, labels, F.lit(True))
         scores = toxicity.score_documents(docs, model.score).collect()
         assert len(scores) == docs.count() and all(0 <= r.score <= 1 for r in scores)
