@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import clean_label
 from ledgerlens.operators.labels import city_of_text
+from ledgerlens.operators.reports import grain_totals
 from ledgerlens.session import stored
 
 
@@ -40,6 +41,12 @@ def with_city(rows: DataFrame, directory: DataFrame) -> DataFrame:
     return rows.join(known_places(rows, directory), "location", "left")
 
 
+def city_grain(clean: DataFrame) -> DataFrame:
+    """The sums of the clean ledger from which the seven reports are made, with
+    directory cities as locations."""
+    return grain_totals(clean.withColumn("location", F.col("city")))
+
+
 def monthly_restatements(lines: DataFrame) -> DataFrame:
     """Per business month and category, what each month of landing added to
     the total value, and the total known when it ended."""

@@ -84,12 +84,14 @@ def bad_text_layouts(judged: DataFrame) -> DataFrame:
         .select("src_file", "line_no", "landed_at", "reason", text.alias("text"))
         .dropDuplicates(["src_file", "line_no"])
     )
-    layouts = bad.groupBy("reason", F.regexp_replace("text", "[0-9]+", "9").alias("layout")).agg(
+    found = bad.groupBy("reason", F.regexp_replace("text", "[0-9]+", "9").alias("layout")).agg(
         F.count("*").alias("lines"),
         F.count_distinct("src_file").alias("files"),
         F.min("text").alias("example"),
         F.max("landed_at").alias("last_landed_at"),
     )
+    # Written once: it is read for the totals as well.
+    layouts = stored(found, "bad-text-layouts")
     every = layouts.groupBy("reason").agg(F.sum("lines").alias("every"))
     return layouts.join(every, "reason").select(
         "reason", "layout", "lines", (F.col("lines") / F.col("every")).alias("share"), "files", "example", "last_landed_at"

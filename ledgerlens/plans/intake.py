@@ -27,7 +27,7 @@ from ledgerlens.operators import clean_ledger as C
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import reports as R
 from ledgerlens.plans.insights import write_all
-from ledgerlens.plans.publishing import CLEAN_COLUMNS, city_grain, publish_clean_ledger
+from ledgerlens.plans.publishing import CLEAN_COLUMNS, publish_clean_ledger
 from ledgerlens.session import scratch_path, stored
 from ledgerlens.sources.landing import landed_lines
 from ledgerlens.sources.ledger import RAW_TEXT_COLUMNS, city_directory, domain_codes, ledger_rows
@@ -107,7 +107,7 @@ def take_in(spark: SparkSession, data_dir: str, files: DataFrame, root: str) ->
     if before is None:
         published = publish_clean_ledger(spark, data_dir, scratch_path(spark, "published-ledger"))
         base = spark.read.parquet(published["clean_ledger"])
-        held, totals = stored(_contents(ledger_rows(spark, data_dir)), "ledger-contents"), city_grain(base)
+        held, totals = stored(_contents(ledger_rows(spark, data_dir)), "ledger-contents"), C.city_grain(base)
         quarantined = spark.read.parquet(published["quarantine"])
     else:
         base = quarantined = None
@@ -119,7 +119,7 @@ def take_in(spark: SparkSession, data_dir: str, files: DataFrame, root: str) ->
     )
     good = Q.clean_lines(judged).withColumn("domain", Q.clean_label("domain"))
     added = stored(C.with_city(good, city_directory(spark, data_dir)).select(*CLEAN_COLUMNS), "added-lines")
-    new_totals = stored(city_grain(added), "added-totals")
+    new_totals = stored(C.city_grain(added), "added-totals")
     bad = Q.quarantine(judged)
     tables = {
         "clean_ledger": added if base is None else base.unionByName(added),

@@ -47,17 +47,11 @@ def publish_clean_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> di
     clean = lines.join(places, "location", "left").select(*CLEAN_COLUMNS)
     write_all({"quarantine": Q.quarantine(judged), "clean_ledger": clean}, paths)
 
-    grain = stored(city_grain(spark.read.parquet(paths["clean_ledger"])), "clean-totals")
+    grain = stored(C.city_grain(spark.read.parquet(paths["clean_ledger"])), "clean-totals")
     write_all(R.reports_from_grain(grain, sort=False), paths)
     return paths
 
 
-def city_grain(clean: DataFrame) -> DataFrame:
-    """The sums of the clean ledger from which the seven reports are made, with
-    directory cities as locations."""
-    return R.grain_totals(clean.withColumn("location", F.col("city")))
-
-
 def clean_ledger_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the clean ledger under the session's checkpoint folder and return
     it as written."""

@@ -5,8 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 from ledgerlens.operators import reports as R
+from ledgerlens.operators.clean_ledger import city_grain
 from ledgerlens.plans import intake
-from ledgerlens.plans.publishing import city_grain
 
 HEAD = "Date,Domain,Location,Value,Transaction_count\n"
 
