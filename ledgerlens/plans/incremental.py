@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.typing import type_ledger
-from ledgerlens.session import scratch_path
+from ledgerlens.session import scratch_path, stored
 from ledgerlens.sources.ledger import ledger_rows, ledger_uploads
 
 TYPED_TABLE = "typed_ledger"
@@ -32,6 +32,8 @@ REPORT_TABLE = "daily_domain_report"
 REPORT_KEYS = ["txn_date", "domain"]
 # A report is read from at most so many runs.
 RUNS_PER_SNAPSHOT = 16
+# A backlog of files is taken in at most so many runs.
+RUNS_PER_BACKLOG = 10
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
@@ -58,15 +60,25 @@ def next_run(spark: SparkSession, root: str, table: str) -> int:
 
 def pending_files(
     spark: SparkSession, data_dir: str, root: str, table: str, max_files: int
-) -> list[str]:
-    """Names of at most ``max_files`` files not yet recorded for ``table``,
-    earliest landed first.  Only this bounded list reaches the driver."""
+) -> DataFrame:
+    """``src_file`` and ``landed_at`` of at most ``max_files`` files not yet recorded
+    for ``table``, earliest landed first; written as a table."""
     uploads = ledger_uploads(spark, data_dir)
     log = committed_runs(spark, root, table)
     if log is not None:
         uploads = uploads.join(log.select("src_file"), "src_file", "left_anti")
-    first = uploads.orderBy("landed_at", "src_file").limit(max_files)
-    return [r[0] for r in first.select("src_file").collect()]
+    first = uploads.select("src_file", "landed_at").orderBy("landed_at", "src_file").limit(max_files)
+    return stored(first, "pending-files")
+
+
+def backlog_share(spark: SparkSession, data_dir: str, least: int = 8) -> int:
+    """How many files a run takes so that all uploads need at most
+    ``RUNS_PER_BACKLOG`` runs, and ``least`` at any rate.
+
+    Each run has a cost of its own, and adds to what later runs list and read, so
+    the number of runs must not grow with the backlog.
+    """
+    return max(least, -(-ledger_uploads(spark, data_dir).count() // RUNS_PER_BACKLOG))
 
 
 def _run_folder(root: str, table: str, run: int, attempt: str) -> str:
@@ -74,21 +86,16 @@ def _run_folder(root: str, table: str, run: int, attempt: str) -> str:
 
 
 def commit_run(
-    spark: SparkSession, data_dir: str, root: str, table: str, run: int, attempt: str,
-    files: list[str], whole: bool = False,
+    spark: SparkSession, root: str, table: str, run: int, attempt: str,
+    files: DataFrame, whole: bool = False,
 ) -> None:
     """Record ``files`` as loaded by ``run``; written last, as one file.
 
     ``whole`` says that the run wrote all there is to know, so that readers can
     leave out the runs before it.
     """
-    entries = (
-        ledger_uploads(spark, data_dir)
-        .where(F.col("src_file").isin(files))
-        .select("src_file", "landed_at", F.lit(whole).alias("whole"))
-        .coalesce(1)
-    )
-    entries.write.parquet(_run_folder(root, f"{table}_log", run, attempt))
+    entries = files.select("src_file", "landed_at", F.lit(whole).alias("whole"))
+    entries.coalesce(1).write.parquet(_run_folder(root, f"{table}_log", run, attempt))
 
 
 def committed_rows(spark: SparkSession, root: str, table: str) -> DataFrame | None:
@@ -105,35 +112,32 @@ def committed_rows(spark: SparkSession, root: str, table: str) -> DataFrame | No
 # --- The typed ledger, appended run by run ---------------------------------
 
 
-def new_lines(spark: SparkSession, data_dir: str, files: list[str]) -> DataFrame:
+def new_lines(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFrame:
     """Typed lines of the given files.
 
     Files are loaded in the order they landed, so the range of their landing
     times, which reaches the Parquet scan, skips the parts of the ledger that
     other runs read.
     """
-    first, last = (
-        ledger_uploads(spark, data_dir)
-        .where(F.col("src_file").isin(files))
-        .agg(F.min("landed_at"), F.max("landed_at"))
-        .first()
-    )
+    first, last = files.agg(F.min("landed_at"), F.max("landed_at")).first()
     landed = F.col("landed_at").between(
         F.lit(first).cast("timestamp_ntz"), F.lit(last).cast("timestamp_ntz")
     )
-    return type_ledger(ledger_rows(spark, data_dir).where(landed & F.col("src_file").isin(files)))
+    lines = ledger_rows(spark, data_dir).where(landed)
+    return type_ledger(lines.join(files.select("src_file"), "src_file", "left_semi"))
 
 
 def load_run(spark: SparkSession, data_dir: str, root: str, max_files: int = 64) -> int:
     """Append the next files to the typed ledger; return how many were
     loaded (0 when none is pending)."""
     files = pending_files(spark, data_dir, root, TYPED_TABLE, max_files)
-    if not files:
+    number = files.count()
+    if not number:
         return 0
     run, attempt = next_run(spark, root, TYPED_TABLE), f"a{uuid.uuid4().hex}"
     new_lines(spark, data_dir, files).write.parquet(_run_folder(root, TYPED_TABLE, run, attempt))
-    commit_run(spark, data_dir, root, TYPED_TABLE, run, attempt, files)
-    return len(files)
+    commit_run(spark, root, TYPED_TABLE, run, attempt, files)
+    return number
 
 
 def typed_ledger_table(spark: SparkSession, root: str) -> DataFrame:
@@ -198,7 +202,8 @@ def upsert_run(spark: SparkSession, data_dir: str, root: str, max_files: int = 6
     ``RUNS_PER_SNAPSHOT``-th run, which writes the whole report.
     """
     files = pending_files(spark, data_dir, root, REPORT_TABLE, max_files)
-    if not files:
+    number = files.count()
+    if not number:
         return 0
     run, attempt = next_run(spark, root, REPORT_TABLE), f"a{uuid.uuid4().hex}"
     delta = new_lines(spark, data_dir, files).groupBy(*REPORT_KEYS).agg(
@@ -216,8 +221,8 @@ def upsert_run(spark: SparkSession, data_dir: str, root: str, max_files: int = 6
         F.sum("value_lines").cast("bigint").alias("value_lines"),
     )
     restated.write.parquet(_run_folder(root, REPORT_TABLE, run, attempt))
-    commit_run(spark, data_dir, root, REPORT_TABLE, run, attempt, files, whole)
-    return len(files)
+    commit_run(spark, root, REPORT_TABLE, run, attempt, files, whole)
+    return number
 
 
 def upsert_all(spark: SparkSession, data_dir: str, root: str, files_per_run: int = 64) -> int:
@@ -232,7 +237,7 @@ def daily_domain_report_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every upload file, run by run, into a report kept in a new
     warehouse folder and return the stored report."""
     root = scratch_path(spark, "report")
-    upsert_all(spark, data_dir, root, files_per_run=8)
+    upsert_all(spark, data_dir, root, backlog_share(spark, data_dir))
     report = current_report(spark, root)
     if report is None:
         raise ValueError("no upload files to merge")

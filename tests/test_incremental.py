@@ -85,3 +85,13 @@ def test_report_is_read_from_the_last_whole_run(spark, small_dir, scratch_dir, m
         rows.where(F.col("run") < last), rows.where(F.col("run") == last)
     ))
     assert before <= whole
+
+
+def test_a_backlog_needs_few_runs(spark, medium_dir, scratch_dir, monkeypatch):
+    monkeypatch.setattr(I, "RUNS_PER_BACKLOG", 2)
+    share = I.backlog_share(spark, medium_dir, least=1)
+    root = os.path.join(scratch_dir, "backlog")
+    assert I.load_all(spark, medium_dir, root, share) == 2
+    assert I.upsert_all(spark, medium_dir, root, share) == 2
+    assert _rows(I.typed_ledger_table(spark, root)) == _rows(typed_ledger(spark, medium_dir))
+    assert I.backlog_share(spark, medium_dir, least=1000) == 1000
