@@ -160,7 +160,7 @@ def ledger_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every upload file run by run into a new warehouse folder and
     return the typed ledger it holds."""
     root = scratch_path(spark, "warehouse")
-    load_all(spark, data_dir, root, files_per_run=8)
+    load_all(spark, data_dir, root, backlog_share(spark, data_dir))
     return typed_ledger_table(spark, root)
 
 
