@@ -115,6 +115,24 @@ def clean_lines(judged: DataFrame) -> DataFrame:
     )
 
 
+# Line numbers are counted in blocks of 2^6, the bits of one bigint: a group for each
+# block takes far less memory than one for each line.
+_BLOCK_BITS = 6
+
+
+def _line_block() -> Column:
+    return F.shiftright("line_no", _BLOCK_BITS)
+
+
+def _line_place() -> Column:
+    """The place of a line in its block, from 0."""
+    return F.col("line_no").bitwiseAND((1 << _BLOCK_BITS) - 1).cast("int")
+
+
+def _line_bit() -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _line_place())
+
+
 def header_ok(header: Column) -> Column:
     """True when the header names date, domain, location, value and
     transaction_count, each once, in any order and case."""
@@ -125,9 +143,12 @@ def header_ok(header: Column) -> Column:
 
 def manifest_check(uploads: DataFrame, rows: DataFrame) -> DataFrame:
     """Each uploaded file against its manifest and the expected header."""
-    per_file = rows.groupBy("src_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_distinct("line_no").alias("distinct_lines"),
+    blocks = rows.groupBy("src_file", _line_block().alias("_block")).agg(
+        F.count(F.lit(1)).alias("_lines"), F.bit_or(_line_bit()).alias("_present")
+    )
+    per_file = blocks.groupBy("src_file").agg(
+        F.sum("_lines").alias("lines"),
+        F.sum(F.bit_count("_present")).alias("distinct_lines"),
     )
     joined = uploads.join(per_file, "src_file", "left").fillna(
         0, subset=["lines", "distinct_lines"]
