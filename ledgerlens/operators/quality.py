@@ -176,10 +176,14 @@ def manifest_check(uploads: DataFrame, rows: DataFrame) -> DataFrame:
 
 def duplicate_lines(rows: DataFrame) -> DataFrame:
     """(file, line) pairs read more than once, with how often."""
+    # Lines without a number are counted at the first place of their own block.
+    place = F.coalesce(_line_place(), F.lit(0))
+    counts = [F.count_if(place == i) for i in range(1 << _BLOCK_BITS)]
+    blocks = rows.groupBy("src_file", _line_block().alias("_block")).agg(F.array(*counts).alias("_counts"))
     return (
-        rows.groupBy("src_file", "line_no")
-        .agg(F.count(F.lit(1)).alias("occurrences"))
+        blocks.select("src_file", "_block", F.posexplode("_counts").alias("_place", "occurrences"))
         .where(F.col("occurrences") > 1)
+        .select("src_file", (F.shiftleft("_block", _BLOCK_BITS) + F.col("_place")).alias("line_no"), "occurrences")
     )
 
 

@@ -4,6 +4,7 @@ resent files.  All files and lines are made up for the test."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from ledgerlens.operators import quality as Q
 
@@ -97,3 +98,19 @@ def test_write_ledger_split_writes_both_tables_once(spark, small_dir, scratch_di
     bad_keys = {(r.src_file, r.line_no) for r in quarantined.collect()}
     typed = typed_ledger(spark, small_dir).collect()
     assert clean.count() == sum(1 for r in typed if (r.src_file, r.line_no) not in bad_keys)
+
+
+def test_lines_are_counted_in_blocks(spark):
+    numbers = [-1, -1, 0, 63, 64, 64, 64, 130, None, None]
+    rows = spark.createDataFrame([("a", n) for n in numbers], "src_file string, line_no long")
+    uploads = spark.createDataFrame(
+        [("a", dt.datetime(2022, 1, 1), "Date", 6)],
+        "src_file string, landed_at timestamp_ntz, header string, declared_rows long",
+    )
+    repeated, checked = Q.duplicate_lines(rows), Q.manifest_check(uploads, rows)
+    assert {tuple(r) for r in repeated.collect()} == {("a", -1, 2), ("a", 64, 3), ("a", None, 2)}
+    assert [(r.lines, r.distinct_lines) for r in checked.collect()] == [(10, 5)]
+    # No task holds a group for each line.
+    for found in (repeated, checked):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"keys=\[[^\]]*line_no#\d+L?[,\]]", plan)
