@@ -200,20 +200,31 @@ def _line_hash(seed_cols: list[Column]) -> Column:
 def file_contents(rows: DataFrame) -> DataFrame:
     """One row per file that stands for its content, the set of its different
     lines: their number and the sums of two hashes of each.  ``lines`` counts its
-    line numbers."""
+    line numbers.
+
+    Hashes are moved once, by blocks of lines, and each block is summed where it
+    lies."""
     hashed = rows.select(
         "src_file",
         "landed_at",
         "line_no",
+        _line_block().alias("_block"),
         _line_hash([F.lit("a")]).alias("_h1"),
         _line_hash([F.lit("b")]).alias("_h2"),
-    ).distinct()
-    return hashed.groupBy("src_file").agg(
+    )
+    blocks = hashed.repartition("src_file", "_block").distinct().groupBy("src_file", "_block").agg(
+        F.min("landed_at").alias("landed_at"),
+        F.count(F.lit(1)).alias("_n"),
+        F.bit_or(_line_bit()).alias("_present"),
+        F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_s1"),
+        F.sum(F.col("_h2").cast("decimal(38,0)")).alias("_s2"),
+    )
+    return blocks.groupBy("src_file").agg(
         F.min("landed_at").alias("landed_at"),
-        F.count(F.lit(1)).alias("distinct_lines"),
-        F.count_distinct("line_no").alias("lines"),
-        F.sum(F.col("_h1").cast("decimal(38,0)")).alias("first_sum"),
-        F.sum(F.col("_h2").cast("decimal(38,0)")).alias("second_sum"),
+        F.sum("_n").alias("distinct_lines"),
+        F.coalesce(F.sum(F.bit_count("_present")), F.lit(0)).alias("lines"),
+        F.sum("_s1").alias("first_sum"),
+        F.sum("_s2").alias("second_sum"),
     )
 
 

@@ -201,12 +201,14 @@ def update_quarantine(
     lines: DataFrame, codes: DataFrame, out_dir: str, checkpoint: str
 ) -> None:
     """Judge newly landed lines one by one: bad lines go to the quarantine,
-    valid lines, typed, to the clean ledger."""
+    valid lines, typed, to the clean ledger.
+
+    Each line is judged once; judged lines are kept in a table, not in memory."""
     quarantine_sink = _batch_writer(out_dir, "quarantine")
     clean_sink = _batch_writer(out_dir, "clean_ledger")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        judged = Q.judge_lines(batch, codes).persist()
+        judged = stored(Q.judge_lines(batch, codes), "judged-lines")
         quarantine_sink(
             judged.where(F.col("reason").isNotNull()).select(
                 "src_file", "line_no", "reason", "txn_date", "domain", "location", "value",
@@ -215,7 +217,6 @@ def update_quarantine(
             batch_id,
         )
         clean_sink(Q.clean_lines(judged), batch_id)
-        judged.unpersist()
 
     _run(lines.writeStream.foreachBatch(route), checkpoint, outputs_update=False)
 
@@ -267,12 +268,13 @@ def pass_lines_once(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
     line_sink, file_sink = _batch_writer(out_dir, "passed_lines"), _batch_writer(out_dir, "seen_files")
 
     def route(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
         earlier = _earlier_rows(batch, batch_id, out_dir, "seen_files", _FILE_SCHEMA)
         files = stored(Q.file_contents(batch).select("src_file", "landed_at", *CONTENT), "landed-files")
         first = files.groupBy(*CONTENT).agg(F.min(F.struct("landed_at", "src_file")).alias("first"))
         fresh = first.join(earlier, CONTENT, "left_anti").select("first.src_file")
-        passing = type_ledger(batch.join(fresh, "src_file", "left_semi")).dropDuplicates(["src_file", "line_no"])
+        new = type_ledger(batch.join(fresh, "src_file", "left_semi"))
+        # Moved first, so that lines are sorted once and not by the tasks that read them as well.
+        passing = new.repartition("src_file", "line_no").dropDuplicates(["src_file", "line_no"])
         known = earlier.select("src_file").join(files, "src_file", "left_semi")
         if not known.isEmpty():
             # Files that go on, or are read again: their lines are looked up one by one.
@@ -280,7 +282,6 @@ def pass_lines_once(lines: DataFrame, out_dir: str, checkpoint: str) -> None:
             passing = passing.join(passed.join(known, "src_file", "left_semi"), ["src_file", "line_no"], "left_anti")
         line_sink(passing, batch_id)
         file_sink(files, batch_id)
-        batch.unpersist()
 
     _run(lines.writeStream.foreachBatch(route), checkpoint, outputs_update=False)
 
