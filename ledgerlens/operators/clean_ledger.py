@@ -18,9 +18,9 @@ def usable_lines(valid: DataFrame, resent: DataFrame) -> DataFrame:
     ``resent`` and repeated reads of a line are left out.
     """
     first_sent = valid.join(resent.select("src_file"), "src_file", "left_anti")
-    return first_sent.dropDuplicates(["src_file", "line_no"]).withColumn(
-        "domain", clean_label("domain")
-    )
+    # Moved first, so that lines are sorted once and not by the tasks that read them as well.
+    dealt = first_sent.repartition("src_file", "line_no")
+    return dealt.dropDuplicates(["src_file", "line_no"]).withColumn("domain", clean_label("domain"))
 
 
 def known_places(texts: DataFrame, directory: DataFrame) -> DataFrame:
