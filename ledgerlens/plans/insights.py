@@ -35,15 +35,15 @@ REPORTS = [
 ]
 
 
-def write_all(tables: dict[str, DataFrame], paths: dict[str, str]) -> None:
-    """Write several tables as concurrent Spark jobs.
+def write_all(tables: dict[str, DataFrame], paths: dict[str, str], mode: str = "errorifexists") -> None:
+    """Write several tables as concurrent Spark jobs; ``mode`` is Spark's save mode.
 
     The jobs are independent, so the scheduler can run their tasks side by
     side instead of leaving executors idle between small jobs; an error in
     any of them is raised here.
     """
     with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
-        futures = [pool.submit(df.write.parquet, paths[name]) for name, df in tables.items()]
+        futures = [pool.submit(df.write.mode(mode).parquet, paths[name]) for name, df in tables.items()]
         for f in futures:
             f.result()
 

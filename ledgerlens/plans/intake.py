@@ -9,6 +9,7 @@ Layout under a folder ``root``; every table has one part for each run::
     taken_files     one row for each file taken: the record
     clean_ledger    the published ledger (first run), then the lines added
     quarantine      bad lines with their reasons
+    resent_files    the files that the published ledger leaves out (first run)
     contents        what tells a file sent again
     totals          sums of the clean ledger, enough for the reports
     <report>        the seven reports on the whole clean ledger, as of the run
@@ -27,8 +28,8 @@ from ledgerlens.operators import clean_ledger as C
 from ledgerlens.operators import quality as Q
 from ledgerlens.operators import reports as R
 from ledgerlens.plans.insights import write_all
-from ledgerlens.plans.publishing import CLEAN_COLUMNS, publish_clean_ledger
-from ledgerlens.session import scratch_path, stored
+from ledgerlens.plans.publishing import CLEAN_COLUMNS, LEDGER_TABLES, write_clean_ledger
+from ledgerlens.session import stored
 from ledgerlens.sources.landing import landed_lines
 from ledgerlens.sources.ledger import RAW_TEXT_COLUMNS, city_directory, domain_codes, ledger_rows
 
@@ -104,14 +105,13 @@ def take_in(spark: SparkSession, data_dir: str, files: DataFrame, root: str) ->
     lines = stored(landed_lines(files), "landed-lines")
     contents = stored(_contents(lines), "landed-contents")
 
+    names = [*LEDGER_TABLES, "contents", *R.REPORT_ORDER]
+    paths = {name: _run_path(root, name, run, attempt) for name in names}
     if before is None:
-        published = publish_clean_ledger(spark, data_dir, scratch_path(spark, "published-ledger"))
-        base = spark.read.parquet(published["clean_ledger"])
-        held, totals = stored(_contents(ledger_rows(spark, data_dir)), "ledger-contents"), C.city_grain(base)
-        quarantined = spark.read.parquet(published["quarantine"])
+        write_clean_ledger(spark, data_dir, paths)
+        held = stored(_contents(ledger_rows(spark, data_dir)), "ledger-contents")
     else:
-        base = quarantined = None
-        held, totals = read_taken(spark, root, "contents"), read_taken(spark, root, "totals").drop("run")
+        held = read_taken(spark, root, "contents")
     copies = stored(sent_before(contents, held), "landed-copies")
 
     judged = stored(
@@ -119,16 +119,18 @@ def take_in(spark: SparkSession, data_dir: str, files: DataFrame, root: str) ->
     )
     good = Q.clean_lines(judged).withColumn("domain", Q.clean_label("domain"))
     added = stored(C.with_city(good, city_directory(spark, data_dir)).select(*CLEAN_COLUMNS), "added-lines")
-    new_totals = stored(C.city_grain(added), "added-totals")
-    bad = Q.quarantine(judged)
     tables = {
-        "clean_ledger": added if base is None else base.unionByName(added),
-        "quarantine": bad if quarantined is None else quarantined.unionByName(bad),
+        "clean_ledger": added,
+        "quarantine": Q.quarantine(judged),
         "contents": contents if before is not None else held.unionByName(contents),
-        "totals": new_totals if before is not None else totals.unionByName(new_totals),
-        **R.reports_from_grain(totals.unionByName(new_totals), sort=False),
+        "totals": C.city_grain(added),
     }
-    write_all(tables, {name: _run_path(root, name, run, attempt) for name in tables})
+    # In the first run they join what was published.
+    write_all(tables, paths, mode="append")
+    totals = spark.read.parquet(paths["totals"])
+    if before is not None:
+        totals = totals.unionByName(read_taken(spark, root, "totals").drop("run"))
+    write_all(R.reports_from_grain(totals, sort=False), paths)
 
     counted = lines.groupBy("src_file").agg(F.count("*").alias("lines"))
     judged_files = judged.groupBy("src_file").agg(

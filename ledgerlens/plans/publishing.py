@@ -29,15 +29,16 @@ CLEAN_COLUMNS = [
 ]
 
 
-def publish_clean_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the clean ledger, what was left out of it, and the seven reports
-    made from it as new tables under ``out_dir``; return their paths by name.
+LEDGER_TABLES = ["quarantine", "resent_files", "clean_ledger", "totals"]
+
+
+def write_clean_ledger(spark: SparkSession, data_dir: str, paths: dict[str, str]) -> None:
+    """Write the clean ledger, what was left out of it, and its sums as new tables.
 
     ``quarantine`` has the unusable lines with their reasons, ``resent_files``
-    the files that repeat an earlier one.
+    the files that repeat an earlier one, ``totals`` the sums that the seven reports
+    are made from.
     """
-    names = ["quarantine", "resent_files", "clean_ledger", *R.REPORT_ORDER]
-    paths = {name: os.path.join(out_dir, name) for name in names}
     raw = ledger_rows(spark, data_dir)
     Q.resent_files(raw).write.parquet(paths["resent_files"])
 
@@ -47,8 +48,15 @@ def publish_clean_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> di
     clean = lines.join(places, "location", "left").select(*CLEAN_COLUMNS)
     write_all({"quarantine": Q.quarantine(judged), "clean_ledger": clean}, paths)
 
-    grain = stored(C.city_grain(spark.read.parquet(paths["clean_ledger"])), "clean-totals")
-    write_all(R.reports_from_grain(grain, sort=False), paths)
+    C.city_grain(spark.read.parquet(paths["clean_ledger"])).write.parquet(paths["totals"])
+
+
+def publish_clean_ledger(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+    """Write the tables of :func:`write_clean_ledger` and the seven reports made from
+    the clean ledger under ``out_dir``; return their paths by name."""
+    paths = {name: os.path.join(out_dir, name) for name in [*LEDGER_TABLES, *R.REPORT_ORDER]}
+    write_clean_ledger(spark, data_dir, paths)
+    write_all(R.reports_from_grain(spark.read.parquet(paths["totals"]), sort=False), paths)
     return paths
 
 
