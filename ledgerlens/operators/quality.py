@@ -228,18 +228,38 @@ def file_contents(rows: DataFrame) -> DataFrame:
     )
 
 
+def possible_copies(rows: DataFrame) -> DataFrame:
+    """``src_file`` of every file that may hold the same lines as another; written as
+    a table.
+
+    Files with the same lines have the same smallest and largest hash of a line,
+    however often a line was read.  So each task sends one row for each file, and no
+    lines are moved.
+    """
+    hashed = rows.select("src_file", _line_hash([F.lit("a")]).alias("_hash"))
+    # One row per file, written once: it is joined with itself below.
+    ends = stored(
+        hashed.groupBy("src_file").agg(F.min("_hash").alias("_least"), F.max("_hash").alias("_most")), "hash-ranges"
+    )
+    shared = ends.groupBy("_least", "_most").agg(F.count(F.lit(1)).alias("_files")).where(F.col("_files") > 1)
+    return stored(ends.join(shared, ["_least", "_most"], "left_semi").select("src_file"), "possible-copies")
+
+
 def resent_files(rows: DataFrame) -> DataFrame:
     """Files whose distinct lines repeat an earlier-landed file exactly.
 
     A file's content is the set of its distinct (line_no, raw texts) rows.
-    Each row is reduced to two independent 64-bit hashes before anything
-    moves, and files are grouped by a fingerprint made of the number of
+    Only files that may have a copy are looked into (see
+    :func:`possible_copies`).  Each of their rows is reduced to two
+    independent 64-bit hashes before anything moves, and files are grouped
+    by a fingerprint made of the number of
     distinct rows and the two hash sums; the first file of a group is the
     earliest landed (then the smaller name).  Each later file is then
     confirmed against its first file by a null-safe join of the actual rows
     of those two files only, so a fingerprint collision cannot report a
     false copy and no group is expanded into pairs.
     """
+    rows = rows.join(possible_copies(rows), "src_file", "left_semi")
     # One row per file, written once: it is joined with itself below.
     files = stored(
         file_contents(rows).withColumnsRenamed(

@@ -114,3 +114,17 @@ def test_lines_are_counted_in_blocks(spark):
     for found in (repeated, checked):
         plan = found._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"keys=\[[^\]]*line_no#\d+L?[,\]]", plan)
+
+
+def test_possible_copies_are_few_and_miss_none(spark):
+    def lines(name, landed, values):
+        return [(name, i + 2, landed, "2022-01-01", "FUEL", "A", str(v), "1") for i, v in enumerate(values)]
+
+    first, mended = list(range(50)), [*range(25), 99, *range(26, 50)]
+    rows = lines("a", T1, first) + lines("b", T1, range(100, 150)) + lines("c", T1, range(200, 203))
+    # One file is sent again with a line changed, and that one once more, partly read twice.
+    rows += lines("a2", T2, mended) + lines("a3", T3, mended) + lines("a3", T3, mended[:20])
+    raw = _raw(spark, rows)
+    found = {r.src_file for r in Q.possible_copies(raw).collect()}
+    assert {"a2", "a3"} <= found <= {"a", "a2", "a3"}
+    assert [(r.src_file, r.first_file, r.lines) for r in Q.resent_files(raw).collect()] == [("a3", "a2", 50)]
