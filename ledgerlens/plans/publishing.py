@@ -70,7 +70,8 @@ def clean_ledger_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def _usable_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = ledger_rows(spark, data_dir)
     valid = Q.clean_lines(Q.judge_lines(raw, domain_codes(spark, data_dir)))
-    return C.usable_lines(valid, Q.resent_files(raw))
+    # Written, so that Spark knows how short the list is and moves no lines to meet it.
+    return C.usable_lines(valid, stored(Q.resent_files(raw), "resent-files"))
 
 
 def monthly_value_restatements(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ import os
 from ledgerlens.operators import branches
 from ledgerlens.operators import clean_ledger as C
 from ledgerlens.operators import reports as R
-from ledgerlens.plans.publishing import publish_clean_ledger
+from ledgerlens.plans.publishing import monthly_value_restatements, publish_clean_ledger
 
 
 def _rows(df):
@@ -76,3 +76,9 @@ def test_publishing_writes_what_is_kept_and_what_is_left_out(spark, small_dir, s
     totals = spark.read.parquet(paths["location_totals"])
     assert set(R.REPORT_ORDER) <= set(paths)
     assert totals.agg({"total_value": "sum"}).first() == kept.agg({"value": "sum"}).first()
+
+
+def test_lines_are_moved_once_to_drop_repeats(spark, small_dir):
+    plan = monthly_value_restatements(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    # The list of resent files comes to the lines.
+    assert "SortMergeJoin" not in plan
