@@ -250,3 +250,9 @@ def test_csv_scan_reads_headers_by_the_rules_of_data(spark, tmp_path):
         ("quoted.csv", "d2", "7,5"),
         ("same.csv", "d4", "1"),
     ]
+
+
+def test_csv_scan_parses_each_line_once(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("Date,Domain,Location,Value,Transaction_count\n2022-01-05,FUEL,A,1,2\n")
+    plan = csv_scan(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_csv(") == 1
