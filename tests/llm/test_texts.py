@@ -94,6 +94,17 @@ def test_repeated_passages(documents, nothing, monkeypatch, sorted_bytes):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_anchors_of_any_size_stand_for_many_strings():
+    text = np.random.default_rng(5).integers(0, 256, 20_000, dtype=np.uint8)
+    for run, most in ((67, 200), (317, 800), (400, 20_000)):
+        _, place, first, last = repeats.anchors(text, np.array([0, len(text)]), 400, run)
+        assert len(first) < most
+        # Every string has one anchor, which lies inside it.
+        assert first[0] == 0 and last[-1] == len(text) - 400
+        assert (first[1:] == last[:-1] + 1).all()
+        assert (place >= last).all() and (place + run <= first + 400).all()
+
+
 def test_lattice_sums_all_spellings():
     pieces = ["▁".encode(), b"a", b"b", b"ab", "▁a".encode()]
     shares = np.array([0.3, 0.2, 0.1, 0.15, 0.25])
